@@ -129,3 +129,17 @@ def test_row_ids_are_distinct_across_partitions(spark):
     rows = out.agg(F.count("*"), F.count_distinct("rid"), F.min("rid"), F.max("rid")).first()
     assert tuple(rows) == (1000, 1000, 0, 999)
     assert dict(out.dtypes)["rid"] == "int"
+
+
+def test_calendar_ignores_session_time_zone(spark):
+    # A trip across the spring clock change in New York: two wall-clock hours.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 1, 30), dt.datetime(2026, 3, 8, 3, 30))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        row = df.select(cal.duration_minutes(F.col("a"), F.col("b")), cal.pickup_hour(F.col("a")),
+                        cal.pickup_day_name(F.col("a")), cal.pickup_date(F.col("a"))).first()
+        assert tuple(row) == (Decimal("120.00"), 1, "Sunday   ", dt.date(2026, 3, 8))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

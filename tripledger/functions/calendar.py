@@ -19,6 +19,8 @@ DAY_PARTS = (
 )
 NIGHT = "Night"
 
+# English weekday names in Spark's dayofweek order (1 = Sunday ... 7 = Saturday).
+WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 # Weekday names are padded to nine characters, the width of the longest name.
 DAY_NAME_WIDTH = 9
 
@@ -45,13 +47,18 @@ def pickup_hour(ts: Column) -> Column:
 
 
 def pickup_day_name(ts: Column) -> Column:
-    """English weekday name, blank-padded on the right to nine characters."""
-    return F.rpad(F.date_format(ts, "EEEE"), DAY_NAME_WIDTH, " ")
+    """English weekday name, blank-padded on the right to nine characters.
+
+    Looked up from the calendar date, so neither the session time zone nor
+    the session locale can change it.
+    """
+    names = F.array(*[F.lit(n.ljust(DAY_NAME_WIDTH)) for n in WEEKDAY_NAMES])
+    return F.element_at(names, F.dayofweek(F.to_date(ts)))
 
 
 def is_weekend(ts: Column) -> Column:
     """True on Saturday and Sunday (Spark numbers Sunday 1 and Saturday 7)."""
-    return F.dayofweek(ts).isin(1, 7)
+    return F.dayofweek(F.to_date(ts)).isin(1, 7)
 
 
 def time_period(hour: Column) -> Column:
@@ -63,11 +70,19 @@ def time_period(hour: Column) -> Column:
     return expr.otherwise(NIGHT)
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Exact wall-clock seconds from start to end, microseconds included, as decimal(20,6).
+
+    Zone-less times are subtracted as they are (an interval), so no time zone
+    or daylight-saving rule takes part.
+    """
+    return (end - start).cast("interval second").cast("decimal(20,6)")
+
+
 def duration_minutes(start: Column, end: Column) -> Column:
     """Minutes from start to end, fractions of seconds included, as decimal(10,2).
 
-    The microsecond difference is divided exactly and rounded half away from
-    zero; a result too wide for decimal(10,2) fails the job.
+    The exact seconds are divided by 60 and rounded half away from zero; a
+    result too wide for decimal(10,2) fails the job.
     """
-    micros = F.timestamp_diff("MICROSECOND", start, end).cast("decimal(20,0)")
-    return F.round(micros / F.lit(60_000_000).cast("decimal(20,0)"), 2).cast("decimal(10,2)")
+    return F.round(seconds_between(start, end) / F.lit(60), 2).cast("decimal(10,2)")

@@ -10,9 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INT_MAX = 2**31 - 1
-
-
 def _fail(message: str, value: Column) -> Column:
     return F.raise_error(F.concat(F.lit(message), F.coalesce(value.cast("string"), F.lit("NULL"))))
 
@@ -21,21 +18,18 @@ def integer_from_float(c: Column, name: str) -> Column:
     """Float holding an integer back to a nullable int.
 
     NULL and NaN become NULL; a fraction, an infinity or a value outside the
-    int range fails the job.
+    int range fails the job.  The cast is evaluated once per value.
     """
-    return (
-        F.when(c.isNull() | F.isnan(c), F.lit(None).cast("int"))
-        .when(F.abs(c) > float(INT_MAX), _fail(f"{name}: value outside the int range: ", c))
-        .when(c != F.floor(c), _fail(f"{name}: not an integer: ", c))
-        .otherwise(c.cast("int"))
+    as_int = c.try_cast("int")
+    kept = F.when(as_int == c, as_int)
+    return F.when(F.isnan(c), F.lit(None).cast("int")).otherwise(
+        F.coalesce(kept, F.when(c.isNotNull(), _fail(f"{name}: not an integer in the int range: ", c)))
     )
 
 
 def integer_exact(c: Column, name: str) -> Column:
     """Any integral or text value to int, failing instead of overflowing."""
-    converted = c.try_cast("int")
-    return F.when(c.isNotNull() & converted.isNull(),
-                  _fail(f"{name}: not a valid int: ", c)).otherwise(converted)
+    return F.coalesce(c.try_cast("int"), F.when(c.isNotNull(), _fail(f"{name}: not a valid int: ", c)))
 
 
 def decimal_from_float(c: Column, dtype: T.DecimalType, name: str) -> Column:
@@ -44,19 +38,14 @@ def decimal_from_float(c: Column, dtype: T.DecimalType, name: str) -> Column:
     NaN becomes NULL (a missing measure); an infinity or a value beyond the
     precision fails the job.  10.005 gives 10.01 at scale 2.
     """
-    converted = c.try_cast(dtype)
-    return (
-        F.when(c.isNull() | F.isnan(c), F.lit(None).cast(dtype))
-        .when(converted.isNull(), _fail(f"{name}: value does not fit {dtype.simpleString()}: ", c))
-        .otherwise(converted)
-    )
+    fail = F.when(c.isNotNull(), _fail(f"{name}: value does not fit {dtype.simpleString()}: ", c))
+    return F.when(F.isnan(c), F.lit(None).cast(dtype)).otherwise(F.coalesce(c.try_cast(dtype), fail))
 
 
 def decimal_exact(c: Column, dtype: T.DecimalType, name: str) -> Column:
     """Decimal or integer to another decimal, rounding half away from zero, failing on overflow."""
-    converted = c.try_cast(dtype)
-    return F.when(c.isNotNull() & converted.isNull(),
-                  _fail(f"{name}: value does not fit {dtype.simpleString()}: ", c)).otherwise(converted)
+    fail = F.when(c.isNotNull(), _fail(f"{name}: value does not fit {dtype.simpleString()}: ", c))
+    return F.coalesce(c.try_cast(dtype), fail)
 
 
 def round_half_up(c: Column, scale: int = 2) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.functions.calendar import seconds_between
+
 SUCCESS, FAILED, STARTED = "SUCCESS", "FAILED", "STARTED"
 STATUSES = (STARTED, SUCCESS, FAILED)
 DEFAULT_SUCCESS_MESSAGE = "Stage execution completed successfully"
@@ -85,7 +87,7 @@ def run_report(audit: DataFrame, time_zone: str = REPORT_TIME_ZONE) -> DataFrame
         F.to_date(local("start_utc")).alias("run_date"),
         local("start_utc").alias("run_start"),
         local("end_utc").alias("run_end"),
-        F.timestamp_diff("SECOND", F.col("start_utc"), F.col("end_utc")).cast("long").alias("duration_seconds"),
+        F.floor(seconds_between(F.col("start_utc"), F.col("end_utc"))).cast("long").alias("duration_seconds"),
         F.col("stages").cast("long").alias("stages"),
         F.when(F.col("ok"), SUCCESS).otherwise(FAILED).alias("status"),
     )

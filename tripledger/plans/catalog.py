@@ -50,7 +50,7 @@ class Sources:
 
     @cached_property
     def raw_trips(self) -> DataFrame:
-        return files.parquet_scan(self.spark, self.path("taxi_trips"))
+        return files.spread(files.parquet_scan(self.spark, self.path("taxi_trips")))
 
     @cached_property
     def raw_zones(self) -> DataFrame:

@@ -21,7 +21,7 @@ from tripledger.operators import marts as M
 from tripledger.operators import quality as Q
 from tripledger.operators import silver as SV
 from tripledger.operators.staging import fill_unknown, snake_case_columns
-from tripledger.sources.files import csv_scan, parquet_scan, save_frame
+from tripledger.sources.files import csv_scan, parquet_scan, save_frame, spread
 from tripledger.sources.warehouse import Attempt, Warehouse, utc_now
 
 BRONZE_LOAD = "bronze_load"
@@ -82,7 +82,7 @@ def stage_sources(spark: SparkSession, zones_path: str, trips_path: str,
     paths and one summary row per file (rows written, staged column names).
     """
     zones = fill_unknown(snake_case_columns(read_zones_source(spark, zones_path)))
-    trips = snake_case_columns(parquet_scan(spark, trips_path))
+    trips = snake_case_columns(spread(parquet_scan(spark, trips_path)))
     folder = f"{staging_dir.rstrip('/')}/staged-{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     staged = StagedSources(folder, f"{folder}/taxi_zones.csv", f"{folder}/taxi_trips.parquet")
     counts = {}
@@ -135,31 +135,43 @@ def bronze_load(warehouse: Warehouse, zones_path: str, trips_path: str, run_id:
     spark = warehouse.spark
     with audited(warehouse, run_id, BRONZE_LOAD, S.BRONZE_TRIPS.name) as attempt:
         counts = load_bronze(warehouse, read_zones_source(spark, zones_path),
-                             parquet_scan(spark, trips_path), mode)
+                             spread(parquet_scan(spark, trips_path)), mode)
         attempt.rows_affected = counts[S.BRONZE_TRIPS.name]
         attempt.message = f"{BRONZE_LOAD} finished for {S.BRONZE_TRIPS.name}"
     return _summary(spark, counts)
 
 
 def silver_constraints(frames: Mapping[str, DataFrame]) -> None:
-    """Declared silver constraints; raise listing every failed one."""
+    """Declared silver constraints; raise listing every failed one.
+
+    Clean trips are scanned twice in all: one aggregation counts NULLs in
+    required columns, values wider than their column and broken value rules,
+    and one anti join against the broadcast zone keys finds unknown zones.
+    Trip and issue ids are distinct by construction, so only NULL ids are
+    counted; the zone key is checked for repeats.
+    """
     zones = frames[S.SILVER_ZONES.name]
     clean = frames[S.CLEAN_TRIPS.name]
     issues = frames[S.QUALITY_ISSUES.name]
+    spec = S.CLEAN_TRIPS
+    counts = {f"not null {c}": F.count_if(F.col(c).isNull()) for c in (*spec.required, "trip_id")}
+    counts.update({f"width {c}": F.count_if(F.length(F.col(c)) > n) for c, n in spec.widths.items()})
+    counts.update({f"check {n}": F.count_if(~r) for n, r in Q.trip_value_rules("pickup_datetime")})
     results = [
-        Q.constraint_primary_key({S.SILVER_ZONES.name: zones, S.CLEAN_TRIPS.name: clean,
-                                  S.QUALITY_ISSUES.name: issues})
+        Q.table_checks(clean, spec.name, counts).select("table_name", F.col("check_name").alias("check"),
+                                                        "violations"),
+        Q.table_checks(issues, S.QUALITY_ISSUES.name,
+                       {"not null issue_id": F.count_if(F.col("issue_id").isNull())})
+        .select("table_name", F.col("check_name").alias("check"), "violations"),
+        Q.constraint_primary_key({S.SILVER_ZONES.name: zones})
         .select("table_name", F.concat(F.lit("primary key "), "key_columns").alias("check"),
                 (F.col("duplicate_keys") + F.col("null_keys")).alias("violations")),
-        Q.constraint_not_null({S.SILVER_ZONES.name: zones, S.CLEAN_TRIPS.name: clean})
+        Q.constraint_not_null({S.SILVER_ZONES.name: zones})
         .select("table_name", F.concat(F.lit("not null "), "column_name").alias("check"), "violations"),
-        Q.constraint_foreign_key(zones, [(S.CLEAN_TRIPS.name, clean, ["pulocation_id", "dolocation_id"])])
-        .select("table_name", F.concat(F.lit("foreign key "), "column_name").alias("check"), "violations"),
-        Q.constraint_width({S.SILVER_ZONES.name: zones, S.CLEAN_TRIPS.name: clean})
+        Q.constraint_width({S.SILVER_ZONES.name: zones})
         .select("table_name", F.concat(F.lit("width "), "column_name").alias("check"), "violations"),
-        Q.table_checks(clean, S.CLEAN_TRIPS.name,
-                       {n: F.count_if(~r) for n, r in Q.trip_value_rules("pickup_datetime")})
-        .select("table_name", F.concat(F.lit("check "), "check_name").alias("check"), "violations"),
+        Q.constraint_foreign_key(zones, [(spec.name, clean, ["pulocation_id", "dolocation_id"])])
+        .select("table_name", F.concat(F.lit("foreign key "), "column_name").alias("check"), "violations"),
     ]
     _raise_on_violations(results)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
@@ -31,6 +32,10 @@ _POINTER_SCHEMA = T.StructType([
 ])
 
 
+# Tables of one publish written at the same time, at most.
+MAX_CONCURRENT_WRITES = 8
+
+
 def utc_now() -> dt.datetime:
     """Current UTC time without zone, the form stored in the warehouse."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -108,13 +113,22 @@ class Warehouse:
         current = self.current()
         written: dict[str, list[str]] = {}
         counts: dict[str, int] = {}
-        for name, df in frames.items():
-            path = self.version_path(name, version)
+
+        def write(name: str, df: DataFrame) -> int:
             seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-            df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-            counts[name] = int(seen.get["rows"])
+            df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
+                self.version_path(name, version))
+            return int(seen.get["rows"])
+
+        # The tables of one step are independent jobs; submitting them together
+        # lets small tables share the cluster instead of running one after another.
+        with ThreadPoolExecutor(max_workers=max(1, min(len(frames), MAX_CONCURRENT_WRITES))) as pool:
+            futures = {name: pool.submit(write, name, df) for name, df in frames.items()}
+            for name, future in futures.items():
+                counts[name] = future.result()
+        for name in frames:
             earlier = current.get(name, []) if name in append else []
-            written[name] = [*earlier, path]
+            written[name] = [*earlier, self.version_path(name, version)]
         if checks is not None:
             checks({name: self.spark.read.parquet(*p) for name, p in written.items()})
         self._commit(written)
@@ -135,12 +149,15 @@ class Warehouse:
         self._current = current
 
     def ensure_tables(self, specs, reset: bool = False) -> list[str]:
-        """Publish an empty version of each declared table that is missing, or of all when reset."""
-        missing = {s.name: self.spark.createDataFrame([], s.schema)
-                   for s in specs if reset or not self.has(s.name)}
-        if missing:
-            self.publish(missing, tag="init")
-        return sorted(missing)
+        """Declared tables are readable (empty) before their first publish; ``reset`` empties them.
+
+        Without ``reset`` nothing is written: kept tables stay as they are.
+        """
+        if not reset:
+            return []
+        empty = {s.name: self.spark.createDataFrame([], s.schema) for s in specs}
+        self.publish(empty, tag="init")
+        return sorted(empty)
 
     @property
     def audit(self) -> AuditLog:
