@@ -42,6 +42,8 @@ QUERIES = {
     "recent_audit": C.recent_audit,
     "run_report": C.run_report,
     "stage_retry_summary": C.stage_retry_summary,
+    "stage_durations": C.stage_durations,
+    "zone_outcome_rates": C.zone_outcome_rates,
     "daily_trip_summary": C.daily_trip_summary,
     "hourly_demand_summary": C.hourly_demand_summary,
     "zone_performance_summary": C.zone_performance_summary,

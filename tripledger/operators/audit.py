@@ -109,3 +109,20 @@ def stage_retry_summary(audit: DataFrame) -> DataFrame:
         F.sum("unfinished").cast("long").alias("unfinished"),
         F.count_if(F.col("attempts") > 1).cast("long").alias("retried_runs"),
     )
+
+
+def stage_durations(audit: DataFrame) -> DataFrame:
+    """Per stage: successful attempts and the least, mean and greatest duration in whole seconds.
+
+    Slow stages and drifting run times show here before a schedule is missed.
+    """
+    from tripledger.functions.numeric import exact_mean
+
+    done = audit.filter((F.col("status") == SUCCESS) & F.col("finished_at").isNotNull()).select(
+        "stage", F.floor(seconds_between(F.col("started_at"), F.col("finished_at"))).cast("long").alias("s"))
+    return done.groupBy("stage").agg(
+        F.count(F.lit(1)).cast("long").alias("successes"),
+        F.min("s").alias("min_seconds"),
+        exact_mean(F.sum("s"), F.count("s"), dtype="decimal(12,2)").alias("avg_seconds"),
+        F.max("s").alias("max_seconds"),
+    )

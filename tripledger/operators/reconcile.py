@@ -54,6 +54,30 @@ def daily_outcome_counts(bronze: DataFrame, period=None) -> DataFrame:
     )
 
 
+def zone_outcome_rates(bronze: DataFrame, zones: DataFrame, period=None) -> DataFrame:
+    """Per pickup zone of bronze trips (NULL included): rows by outcome and the share kept out of silver.
+
+    A zone whose trips are often quarantined or undecided points at faulty
+    meters or a bad delivery in that area.  One partial aggregation by zone;
+    the zone name comes from a left join of the few aggregated rows.
+    """
+    o = outcome(period)
+    per_zone = bronze.select(F.col("pu_location_id").alias("location_id"), o.alias("o")).groupBy(
+        "location_id").agg(
+        F.count(F.lit(1)).cast("long").alias("bronze_rows"),
+        F.count_if(F.col("o") == CLEAN).cast("long").alias("clean_rows"),
+        F.count_if(F.col("o") == QUARANTINED).cast("long").alias("quarantined_rows"),
+        F.count_if(F.col("o") == UNDECIDED).cast("long").alias("undecided_rows"),
+    )
+    from tripledger.functions.numeric import share_pct
+
+    names = zones.select("location_id", "borough", "zone")
+    return per_zone.join(names, "location_id", "left").select(
+        "location_id", "borough", "zone", "bronze_rows", "clean_rows", "quarantined_rows", "undecided_rows",
+        share_pct(F.col("quarantined_rows") + F.col("undecided_rows"), F.col("bronze_rows")).alias("not_clean_pct"),
+    )
+
+
 def duplicate_trip_rows(raw: DataFrame) -> DataFrame:
     """How many delivered rows exactly repeat another (NULL matches NULL, NaN matches NaN).
 

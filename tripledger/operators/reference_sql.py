@@ -380,6 +380,31 @@ SELECT stage, CAST(sum(attempts) AS BIGINT) AS attempts, count(*) AS runs,
   CAST(sum(unfinished) AS BIGINT) AS unfinished, count(*) FILTER (WHERE attempts > 1) AS retried_runs
 FROM per_run GROUP BY 1"""
 
+ZONE_OUTCOME_RATES_SQL = WITH_BRONZE + f""", o AS (
+  SELECT pu_location_id AS location_id,
+    CASE WHEN {VALID} THEN 'clean' WHEN NOT {VALID} THEN 'quarantined' ELSE 'undecided' END AS outcome
+  FROM bronze),
+per_zone AS (
+  SELECT location_id, count(*) AS bronze_rows,
+    count(*) FILTER (WHERE outcome = 'clean') AS clean_rows,
+    count(*) FILTER (WHERE outcome = 'quarantined') AS quarantined_rows,
+    count(*) FILTER (WHERE outcome = 'undecided') AS undecided_rows
+  FROM o GROUP BY location_id)
+SELECT p.location_id,
+  CASE WHEN z.Borough IS NULL OR z.Borough IN ({TOKEN_LIST}) THEN 'Unknown' ELSE z.Borough END AS borough,
+  CASE WHEN z.Zone IS NULL OR z.Zone IN ({TOKEN_LIST}) THEN 'Unknown' ELSE z.Zone END AS zone,
+  bronze_rows, clean_rows, quarantined_rows, undecided_rows,
+  {_share('quarantined_rows + undecided_rows', 'bronze_rows')} AS not_clean_pct
+FROM per_zone p LEFT JOIN taxi_zones z ON z.LocationID = p.location_id"""
+
+STAGE_DURATIONS_SQL = WITH_AUDIT + """, d AS (
+  SELECT stage, (epoch_us(finished_at) - epoch_us(started_at)) // 1000000 AS s
+  FROM cur WHERE status = 'SUCCESS' AND finished_at IS NOT NULL)
+SELECT stage, count(*) AS successes, min(s) AS min_seconds,
+  CAST(CAST((2 * sum(s) * 100 + count(*)) // (2 * count(*)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(12,2)) AS avg_seconds,
+  max(s) AS max_seconds
+FROM d GROUP BY stage"""
+
 # Statements by the query they state; marts carry run timestamps and are compared without them.
 REFERENCE_SQL: dict[str, str] = {
     "valid_trips": VALID_TRIPS_SQL,
@@ -414,6 +439,8 @@ REFERENCE_SQL: dict[str, str] = {
     "recent_audit": RECENT_AUDIT_SQL,
     "run_report": RUN_REPORT_SQL,
     "stage_retry_summary": STAGE_RETRY_SUMMARY_SQL,
+    "stage_durations": STAGE_DURATIONS_SQL,
+    "zone_outcome_rates": ZONE_OUTCOME_RATES_SQL,
 }
 
 # Statements of the gold marts without their run timestamp column.

@@ -156,6 +156,11 @@ def daily_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     return RC.daily_outcome_counts(_src(spark, folder).bronze)
 
 
+def zone_outcome_rates(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return RC.zone_outcome_rates(s.bronze, s.zones)
+
+
 def duplicate_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
     return RC.duplicate_trip_rows(_src(spark, folder).raw_trips)
 
@@ -385,6 +390,10 @@ def stage_retry_summary(spark: SparkSession, folder: str) -> DataFrame:
     return A.stage_retry_summary(_src(spark, folder).audit)
 
 
+def stage_durations(spark: SparkSession, folder: str) -> DataFrame:
+    return A.stage_durations(_src(spark, folder).audit)
+
+
 # Staging and sources.
 
 def snake_case_columns(spark: SparkSession, folder: str) -> DataFrame:
