@@ -39,44 +39,51 @@ def run_uuid_of(name: str | None, namespace: uuid.UUID = RUN_ID_NAMESPACE) -> st
 
 # monotonically_increasing_id() puts the partition index above bit 33.
 _LOCAL_BITS = (1 << 33) - 1
-# Offsets are broadcast when the input has at most this many partitions.
-MAX_BROADCAST_PARTITIONS = 2_000_000
+_PART, _LOCAL = "_rid_part", "_rid_local"
 
 
-def with_row_ids(df: DataFrame, name: str, dtype: str = "int") -> DataFrame:
-    """Append a column of distinct ids 0, 1, 2, ... in no promised order.
+def partition_offsets(df: DataFrame, flags: dict[str, Column]) -> DataFrame:
+    """Per input partition, the id offset of each flagged subset: rows flagged in earlier partitions.
 
-    One pass counts rows per input partition; a second pass adds each row's
-    index within its partition to that partition's offset.  The input must
-    produce the same rows per partition when recomputed, as a file scan with
-    narrow transformations does.  An id beyond ``dtype`` fails the job rather
-    than wrap.
+    One pass over ``df`` counts every subset at once.  The result has one row
+    per input partition, so it stays small at any data size and is always
+    broadcast; the window that sums it runs over those few rows only.
     """
-    tagged = df.withColumn("_rid_part", F.spark_partition_id()).withColumn(
-        "_rid_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS))
-    )
-    counts = tagged.groupBy("_rid_part").agg(F.count(F.lit(1)).alias("_rid_rows"))
-    # One row per input partition: a window over it stays small at any data size.
-    offsets = counts.select(
-        "_rid_part",
-        F.coalesce(
-            F.sum("_rid_rows").over(
-                Window.orderBy("_rid_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_rid_offset"),
-    )
-    if df.rdd.getNumPartitions() <= MAX_BROADCAST_PARTITIONS:
-        offsets = F.broadcast(offsets)
-    rid = (F.col("_rid_offset") + F.col("_rid_local")).cast("decimal(20,0)")
+    counts = df.select(F.spark_partition_id().alias(_PART), *[c.alias(n) for n, c in flags.items()]).groupBy(
+        _PART).agg(*[F.count_if(F.col(n)).alias(n) for n in flags])
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(_PART, *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(n) for n in flags])
+
+
+def assign_ids(rows: DataFrame, offsets: DataFrame, subset: str, name: str, dtype: str = "int") -> DataFrame:
+    """Add ``name``: the partition's offset for ``subset`` plus the row's index within its partition.
+
+    ``rows`` must be ``df`` of :func:`partition_offsets` filtered to that
+    subset with narrow transformations only, so partitions line up, and must
+    produce the same rows per partition when recomputed, as a file scan does.
+    An id beyond ``dtype`` fails the job rather than wrap.
+    """
+    tagged = rows.withColumn(_PART, F.spark_partition_id()).withColumn(
+        _LOCAL, F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)))
+    rid = (F.col(subset) + F.col(_LOCAL)).cast("decimal(20,0)")
     if dtype == "int":
         rid = F.when(rid <= 2**31 - 1, rid.cast("int")).otherwise(
-            F.raise_error(F.lit(f"{name}: more rows than an int id can number"))
-        )
+            F.raise_error(F.lit(f"{name}: more rows than an int id can number")))
     else:
         rid = rid.cast(dtype)
     return (
-        tagged.join(offsets, "_rid_part", "inner")
+        tagged.join(F.broadcast(offsets.select(_PART, subset)), _PART, "inner")
         .withColumn(name, rid)
-        .drop("_rid_part", "_rid_local", "_rid_offset")
+        .drop(_PART, _LOCAL, subset)
     )
+
+
+def with_row_ids(df: DataFrame, name: str, dtype: str = "int") -> DataFrame:
+    """Append a column of distinct ids 0, 1, 2, ... in no promised order.
+
+    One pass counts rows per input partition; a second pass adds each row's
+    index within its partition to that partition's offset, so no global sort
+    or single-partition window touches the rows.
+    """
+    offsets = partition_offsets(df, {"_rid_all": F.lit(True)})
+    return assign_ids(df, offsets, "_rid_all", name, dtype)

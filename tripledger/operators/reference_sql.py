@@ -391,8 +391,10 @@ per_zone AS (
     count(*) FILTER (WHERE outcome = 'undecided') AS undecided_rows
   FROM o GROUP BY location_id)
 SELECT p.location_id,
-  CASE WHEN z.Borough IS NULL OR z.Borough IN ({TOKEN_LIST}) THEN 'Unknown' ELSE z.Borough END AS borough,
-  CASE WHEN z.Zone IS NULL OR z.Zone IN ({TOKEN_LIST}) THEN 'Unknown' ELSE z.Zone END AS zone,
+  CASE WHEN z.LocationID IS NULL THEN NULL
+       WHEN z.Borough IS NULL OR z.Borough IN ({TOKEN_LIST}) THEN 'Unknown' ELSE z.Borough END AS borough,
+  CASE WHEN z.LocationID IS NULL THEN NULL
+       WHEN z.Zone IS NULL OR z.Zone IN ({TOKEN_LIST}) THEN 'Unknown' ELSE z.Zone END AS zone,
   bronze_rows, clean_rows, quarantined_rows, undecided_rows,
   {_share('quarantined_rows + undecided_rows', 'bronze_rows')} AS not_clean_pct
 FROM per_zone p LEFT JOIN taxi_zones z ON z.LocationID = p.location_id"""

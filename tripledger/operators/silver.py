@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripledger import schemas as S
 from tripledger.functions import calendar as cal
 from tripledger.functions.codes import payment_type_label
-from tripledger.functions.ids import with_row_ids
+from tripledger.functions.ids import assign_ids, partition_offsets, with_row_ids
 from tripledger.functions.numeric import decimal_exact
 from tripledger.functions.text import row_to_json
 from tripledger.operators import rules as R
@@ -123,6 +123,24 @@ def quarantine_trips(bronze: DataFrame, period=None, updated_at: dt.datetime | N
     return with_row_ids(rows, "issue_id").select(*S.ISSUE_SCHEMA.fieldNames())
 
 
+def split_silver(bronze: DataFrame, period=None, updated_at: dt.datetime | None = None
+                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clean trips and quarantine records of one bronze table, with ids from one counting pass.
+
+    Returns (clean trips, quarantine records, id offsets).  The offsets are a
+    small table (one row per bronze partition) shared by both outputs; cache it
+    when both are written, so bronze is counted once.
+    """
+    rules = R.trip_rules(period)
+    ok = R.valid(rules)
+    offsets = partition_offsets(bronze, {"_clean_offset": ok, "_issue_offset": ~ok})
+    clean = assign_ids(valid_trips(bronze, period).select(*clean_columns(updated_at)), offsets,
+                       "_clean_offset", "trip_id").select(*S.CLEAN_TRIP_SCHEMA.fieldNames())
+    issues = assign_ids(quarantine_trips(bronze, period, updated_at, with_ids=False), offsets,
+                        "_issue_offset", "issue_id").select(*S.ISSUE_SCHEMA.fieldNames())
+    return clean, issues, offsets
+
+
 def parse_raw_data(issues: DataFrame) -> DataFrame:
     """Bronze rows restored from quarantine JSON."""
     parsed = F.from_json("raw_data", S.BRONZE_TRIP_SCHEMA, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"})

@@ -68,14 +68,27 @@ def gold_checks(warehouse: Warehouse, min_trips: int = DEFAULT_MIN_ROUTE_TRIPS)
     return _stack(frames)
 
 
-def run_gate(warehouse: Warehouse, run_id: str, stage: str, object_name: str,
-             checks: DataFrame, rows_affected: int) -> DataFrame:
-    """Evaluate a gate's checks once, audit the outcome, and raise on the first failed check."""
+ROW_COUNT = "_rows"
+
+
+def row_count(df: DataFrame, table_name: str) -> DataFrame:
+    """A table's row count as a check row, for the gate's audit record; it never fails."""
+    return df.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
+        F.lit(ROW_COUNT).alias("check_name"), F.lit(table_name).alias("table_name"), "violations",
+        F.lit(True).alias("passed"))
+
+
+def run_gate(warehouse: Warehouse, run_id: str, stage: str, object_name: str, checks: DataFrame) -> DataFrame:
+    """Evaluate a gate's checks in one job, audit the outcome, and raise on the first failed check.
+
+    The audited row count is the sum of the ``_rows`` entries of the checks.
+    """
     spark = warehouse.spark
     with audited(warehouse, run_id, stage, object_name) as attempt:
         # One row per check: a bounded result.
-        rows = checks.collect()
-        attempt.rows_affected = rows_affected
+        collected = checks.collect()
+        attempt.rows_affected = sum(r["violations"] for r in collected if r["check_name"] == ROW_COUNT)
+        rows = [r for r in collected if r["check_name"] != ROW_COUNT]
         for r in rows:
             if not r["passed"]:
                 raise GateFailed(f"{stage}: check {r['check_name']} on {r['table_name']} "
@@ -84,15 +97,21 @@ def run_gate(warehouse: Warehouse, run_id: str, stage: str, object_name: str,
 
 
 def bronze_gate(warehouse: Warehouse, run_id: str) -> DataFrame:
-    rows = warehouse.read(S.BRONZE_TRIPS.name).count()
-    return run_gate(warehouse, run_id, BRONZE_VALIDATION, S.BRONZE_TRIPS.name, bronze_checks(warehouse), rows)
+    """Gate before silver, audited as ``bronze_validation`` with the bronze trip count."""
+    checks = bronze_checks(warehouse).unionByName(
+        row_count(warehouse.read(S.BRONZE_TRIPS.name), S.BRONZE_TRIPS.name))
+    return run_gate(warehouse, run_id, BRONZE_VALIDATION, S.BRONZE_TRIPS.name, checks)
 
 
 def silver_gate(warehouse: Warehouse, run_id: str) -> DataFrame:
-    rows = warehouse.read(S.CLEAN_TRIPS.name).count()
-    return run_gate(warehouse, run_id, SILVER_VALIDATION, S.CLEAN_TRIPS.name, silver_checks(warehouse), rows)
+    """Gate before gold, audited as ``silver_validation`` with the clean trip count."""
+    checks = silver_checks(warehouse).unionByName(
+        row_count(warehouse.read(S.CLEAN_TRIPS.name), S.CLEAN_TRIPS.name))
+    return run_gate(warehouse, run_id, SILVER_VALIDATION, S.CLEAN_TRIPS.name, checks)
 
 
 def gold_gate(warehouse: Warehouse, run_id: str, min_trips: int = DEFAULT_MIN_ROUTE_TRIPS) -> DataFrame:
-    rows = sum(warehouse.read(t.name).count() for t in S.GOLD_TABLES)
-    return run_gate(warehouse, run_id, GOLD_VALIDATION, "gold.*", gold_checks(warehouse, min_trips), rows)
+    """Gate after gold, audited as ``gold_validation`` with the sum of the mart row counts."""
+    checks = _stack([gold_checks(warehouse, min_trips),
+                     *[row_count(warehouse.read(t.name), t.name) for t in S.GOLD_TABLES]])
+    return run_gate(warehouse, run_id, GOLD_VALIDATION, "gold.*", checks)

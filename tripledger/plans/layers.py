@@ -205,12 +205,18 @@ def build_silver(warehouse: Warehouse, period=None, updated_at: dt.datetime | No
     """Zone dimension, clean trips and quarantine from bronze, checked and published together."""
     stamp_at = updated_at or utc_now()
     bronze_t = warehouse.read(S.BRONZE_TRIPS.name)
-    frames = {
-        S.SILVER_ZONES.name: SV.zone_dimension(warehouse.read(S.BRONZE_ZONES.name), stamp_at),
-        S.CLEAN_TRIPS.name: SV.clean_trips(bronze_t, period, stamp_at),
-        S.QUALITY_ISSUES.name: SV.quarantine_trips(bronze_t, period, stamp_at),
-    }
-    return warehouse.publish(frames, tag="silver", checks=silver_constraints)
+    clean, issues, offsets = SV.split_silver(bronze_t, period, stamp_at)
+    # One counting pass over bronze serves the ids of both outputs.
+    offsets.cache().count()
+    try:
+        frames = {
+            S.SILVER_ZONES.name: SV.zone_dimension(warehouse.read(S.BRONZE_ZONES.name), stamp_at),
+            S.CLEAN_TRIPS.name: clean,
+            S.QUALITY_ISSUES.name: issues,
+        }
+        return warehouse.publish(frames, tag="silver", checks=silver_constraints)
+    finally:
+        offsets.unpersist()
 
 
 def silver_transform(warehouse: Warehouse, run_id: str, period=None,

@@ -56,7 +56,9 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str = "warehouse") -> Warehouse:
         """A new, empty warehouse below the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, purpose))
+        warehouse = cls(spark, scratch_folder(spark, purpose))
+        warehouse._current = {}
+        return warehouse
 
     @property
     def pointer_path(self) -> str:

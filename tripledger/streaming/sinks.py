@@ -39,6 +39,8 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def rows_before(spark: SparkSession, path: str, batch_id: int) -> int:
     """Rows that batches before ``batch_id`` wrote: the id offset of this batch."""
+    if batch_id == 0:
+        return 0
     try:
         earlier = spark.read.parquet(path).filter(F.col(BATCH_COLUMN) < batch_id)
     except AnalysisException:
