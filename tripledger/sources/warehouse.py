@@ -45,6 +45,22 @@ def _new_id() -> int:
     return uuid.uuid4().int >> 65
 
 
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A few driver-side rows as a one-partition DataFrame built from literals on the JVM.
+
+    Written out, it becomes exactly one file, which makes a small append
+    (an audit event, a pointer commit) a single-file, all-or-nothing write.
+    """
+    def value(v, dtype: T.DataType):
+        if isinstance(dtype, T.ArrayType):
+            return F.array(*[F.lit(x) for x in v]).cast(dtype) if v else F.array().cast(dtype)
+        return F.lit(v).cast(dtype)
+
+    structs = [F.struct(*[value(v, f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 class Warehouse:
     """Tables named ``layer.table`` stored as versioned Parquet under ``root``."""
 
@@ -140,12 +156,7 @@ class Warehouse:
         now = utc_now()
         commit = uuid.uuid4().hex
         rows = [(name, list(paths), now, commit) for name, paths in written.items()]
-        (
-            self.spark.createDataFrame(rows, _POINTER_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(self.pointer_path)
-        )
+        literal_rows(self.spark, rows, _POINTER_SCHEMA).write.mode("append").parquet(self.pointer_path)
         current = self.current()
         current.update(written)
         self._current = current
@@ -189,12 +200,7 @@ class AuditLog:
                 at: dt.datetime | None = None) -> None:
         row = (_new_id(), attempt.audit_id, attempt.run_id, attempt.stage, attempt.object_name,
                status, rows, message, at or utc_now())
-        (
-            self.spark.createDataFrame([row], S.AUDIT_EVENT_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(self.path)
-        )
+        literal_rows(self.spark, [row], S.AUDIT_EVENT_SCHEMA).write.mode("append").parquet(self.path)
 
     def start(self, run_id: str, stage: str, object_name: str) -> Attempt:
         """Record a STARTED event for a new attempt; a retry gets a new audit id."""

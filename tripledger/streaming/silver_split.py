@@ -1,22 +1,23 @@
 """Continuous silver split: arriving bronze trips go to clean trips, the quarantine, or neither.
 
 Each micro-batch applies the same rule set as the batch silver build.  Ids
-continue from the rows earlier batches wrote, so they stay distinct across
-batches and are reproduced exactly when a batch is replayed.
+continue from the rows earlier batches wrote, read from a one-row-per-batch
+ledger, so they stay distinct across batches and are reproduced exactly when a
+batch is replayed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger import schemas as S
 from tripledger.operators import silver as SV
 from tripledger.sources.warehouse import utc_now
-from tripledger.streaming.sinks import read_batches, rows_before, write_batch
+from tripledger.streaming.sinks import read_batches, record_rows, rows_before, write_batch
 
 
 def _offset_ids(df: DataFrame, name: str, offset: int) -> DataFrame:
@@ -34,12 +35,13 @@ def start_silver_split(spark: SparkSession, bronze_source: str, clean_dir: str,
         # reads on the same rows without a second scan of its files.
         batch = batch.persist()
         try:
-            clean = SV.clean_trips(batch, period, stamp_at)
-            issues = SV.quarantine_trips(batch, period, stamp_at)
-            write_batch(_offset_ids(clean, "trip_id", rows_before(spark, clean_dir, batch_id)),
-                        clean_dir, batch_id)
-            write_batch(_offset_ids(issues, "issue_id", rows_before(spark, issues_dir, batch_id)),
-                        issues_dir, batch_id)
+            clean, issues, _ = SV.split_silver(batch, period, stamp_at)
+            for df, out, id_col in ((clean, clean_dir, "trip_id"), (issues, issues_dir, "issue_id")):
+                ledger = f"{out}/_ledger"
+                seen = Observation(f"rows_{id_col}_{batch_id}")
+                shifted = _offset_ids(df, id_col, rows_before(spark, ledger, batch_id))
+                write_batch(shifted.observe(seen, F.count(F.lit(1)).alias("n")), out, batch_id)
+                record_rows(spark, ledger, batch_id, seen.get["n"])
         finally:
             batch.unpersist()
 

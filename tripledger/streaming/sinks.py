@@ -37,12 +37,26 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def rows_before(spark: SparkSession, path: str, batch_id: int) -> int:
-    """Rows that batches before ``batch_id`` wrote: the id offset of this batch."""
+LEDGER_SCHEMA = T.StructType([T.StructField("rows", T.LongType())])
+
+
+def record_rows(spark: SparkSession, ledger: str, batch_id: int, rows: int) -> None:
+    """Record how many rows a batch wrote; a replayed batch replaces its own entry."""
+    from tripledger.sources.warehouse import literal_rows
+
+    write_batch(literal_rows(spark, [(int(rows),)], LEDGER_SCHEMA), ledger, batch_id)
+
+
+def rows_before(spark: SparkSession, ledger: str, batch_id: int) -> int:
+    """Rows that batches before ``batch_id`` wrote: the id offset of this batch.
+
+    Read from the ledger, one tiny row per batch, so the cost does not grow
+    with the rows the stream has written.
+    """
     if batch_id == 0:
         return 0
     try:
-        earlier = spark.read.parquet(path).filter(F.col(BATCH_COLUMN) < batch_id)
+        earlier = spark.read.parquet(ledger).filter(F.col(BATCH_COLUMN) < batch_id)
     except AnalysisException:
         return 0
-    return int(earlier.count())
+    return int(earlier.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
