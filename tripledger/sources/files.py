@@ -88,14 +88,16 @@ def _check_extension(path: str) -> str:
 
 
 def save_frame(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write a frame to a ``.parquet`` or ``.csv`` path, replacing what was there.
+    """Write a frame to a new ``.parquet`` or ``.csv`` path; an existing path is an error.
 
-    CSV gets a header, double-quote quoting with doubled inner quotes, and no
-    trimming.  ``single_file`` writes one part file, for small lookups only.
+    Nothing already at the path is deleted: a newer output goes to a new
+    path (the staging job names one per run).  CSV gets a header,
+    double-quote quoting with doubled inner quotes, and no trimming.
+    ``single_file`` writes one part file, for small lookups only.
     """
     fmt = _check_extension(path)
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     if fmt == "parquet":
         writer.parquet(path)
     else:
@@ -113,13 +115,13 @@ def save_frame(df: DataFrame, path: str, single_file: bool = False) -> str:
 
 
 def parquet_sink(df: DataFrame, path: str) -> DataFrame:
-    """Write Parquet into a folder, replacing its content, and return the rows read back."""
+    """Write Parquet into a new folder and return the rows read back."""
     save_frame(df, path)
     return df.sparkSession.read.parquet(path)
 
 
 def csv_sink(df: DataFrame, path: str) -> DataFrame:
-    """Write a headed CSV, replacing it, and return the rows read back typed as the input."""
+    """Write a headed CSV to a new path and return the rows read back typed as the input."""
     save_frame(df, path, single_file=True)
     return csv_scan(df.sparkSession, path, schema=df.schema)
 
@@ -127,7 +129,7 @@ def csv_sink(df: DataFrame, path: str) -> DataFrame:
 def delimited_export(df: DataFrame, path: str, delimiter: str = "\t", null_marker: str = "\\N") -> None:
     """Write headerless delimited text: NULL as the marker, decimals plain, times to the microsecond."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", False)
         .option("sep", delimiter)
         .option("nullValue", null_marker)

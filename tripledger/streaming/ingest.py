@@ -1,8 +1,8 @@
 """Continuous bronze load: trip files arriving in a folder are converted and appended to bronze.
 
 The stream's checkpoint records which files each micro-batch took, and each
-batch's rows land in their own batch partition, so a restart neither skips
-nor repeats a file.  A file with the wrong column count stops the stream
+batch's rows are committed once through the batch ledger, so a restart
+neither skips nor repeats a file.  A file with the wrong column count stops the stream
 before any of its rows are written.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripledger import schemas as S
 from tripledger.operators.silver import bronze_trips
 from tripledger.sources.conform import SchemaMismatch
-from tripledger.streaming.sinks import read_batches, write_batch
+from tripledger.streaming.sinks import BatchTable
 
 DEFAULT_FILES_PER_BATCH = 64
 
@@ -35,9 +35,11 @@ def start_bronze_ingest(spark: SparkSession, landing_dir: str, bronze_dir: str,
     """Start the stream; with ``available_now`` it processes what has arrived and stops."""
     expected = len(S.RAW_TRIP_SCHEMA.fields)
 
+    out = BatchTable(spark, bronze_dir)
+
     def load(batch: DataFrame, batch_id: int) -> None:
         _check_files(spark, batch, expected)
-        write_batch(bronze_trips(batch), bronze_dir, batch_id)
+        out.write(bronze_trips(batch), batch_id)
 
     stream = (
         spark.readStream.schema(S.RAW_TRIP_SCHEMA)
@@ -51,4 +53,4 @@ def start_bronze_ingest(spark: SparkSession, landing_dir: str, bronze_dir: str,
 
 def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Bronze trips written by the stream."""
-    return read_batches(spark, bronze_dir, S.BRONZE_TRIP_SCHEMA)
+    return BatchTable(spark, bronze_dir).read(S.BRONZE_TRIP_SCHEMA)

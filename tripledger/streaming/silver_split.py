@@ -1,23 +1,23 @@
 """Continuous silver split: arriving bronze trips go to clean trips, the quarantine, or neither.
 
 Each micro-batch applies the same rule set as the batch silver build.  Ids
-continue from the rows earlier batches wrote, read from a one-row-per-batch
-ledger, so they stay distinct across batches and are reproduced exactly when a
-batch is replayed.
+continue from the rows earlier batches committed, read from the batch ledger,
+so they stay distinct across batches and are reproduced exactly when a batch
+is replayed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger import schemas as S
 from tripledger.operators import silver as SV
 from tripledger.sources.warehouse import utc_now
-from tripledger.streaming.sinks import read_batches, record_rows, rows_before, write_batch
+from tripledger.streaming.sinks import BatchTable
 
 
 def _offset_ids(df: DataFrame, name: str, offset: int) -> DataFrame:
@@ -29,6 +29,8 @@ def start_silver_split(spark: SparkSession, bronze_source: str, clean_dir: str,
                        available_now: bool = True, updated_at: dt.datetime | None = None) -> StreamingQuery:
     """Start the split of a bronze trip stream (Parquet files in a folder)."""
 
+    clean_out, issues_out = BatchTable(spark, clean_dir), BatchTable(spark, issues_dir)
+
     def split(batch: DataFrame, batch_id: int) -> None:
         stamp_at = updated_at or utc_now()
         # The batch is read twice (clean and quarantine); persisting it keeps both
@@ -36,12 +38,8 @@ def start_silver_split(spark: SparkSession, bronze_source: str, clean_dir: str,
         batch = batch.persist()
         try:
             clean, issues, _ = SV.split_silver(batch, period, stamp_at)
-            for df, out, id_col in ((clean, clean_dir, "trip_id"), (issues, issues_dir, "issue_id")):
-                ledger = f"{out}/_ledger"
-                seen = Observation(f"rows_{id_col}_{batch_id}")
-                shifted = _offset_ids(df, id_col, rows_before(spark, ledger, batch_id))
-                write_batch(shifted.observe(seen, F.count(F.lit(1)).alias("n")), out, batch_id)
-                record_rows(spark, ledger, batch_id, seen.get["n"])
+            for df, out, id_col in ((clean, clean_out, "trip_id"), (issues, issues_out, "issue_id")):
+                out.write(_offset_ids(df, id_col, out.rows_before(batch_id)), batch_id)
         finally:
             batch.unpersist()
 
@@ -56,8 +54,8 @@ def start_silver_split(spark: SparkSession, bronze_source: str, clean_dir: str,
 
 
 def read_clean(spark: SparkSession, clean_dir: str) -> DataFrame:
-    return read_batches(spark, clean_dir, S.CLEAN_TRIP_SCHEMA)
+    return BatchTable(spark, clean_dir).read(S.CLEAN_TRIP_SCHEMA)
 
 
 def read_issues(spark: SparkSession, issues_dir: str) -> DataFrame:
-    return read_batches(spark, issues_dir, S.ISSUE_SCHEMA)
+    return BatchTable(spark, issues_dir).read(S.ISSUE_SCHEMA)
