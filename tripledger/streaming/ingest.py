@@ -20,11 +20,23 @@ from tripledger.streaming.sinks import BatchTable
 DEFAULT_FILES_PER_BATCH = 64
 
 
+def column_count(spark: SparkSession, name: str) -> int:
+    """Columns of one Parquet file, from its footer; no row is read."""
+    try:
+        import pyarrow.parquet as pq
+        from pyarrow import fs
+
+        filesystem, path = fs.FileSystem.from_uri(name)
+        return len(pq.read_schema(path, filesystem=filesystem).names)
+    except (ImportError, OSError, ValueError):
+        return len(spark.read.parquet(name).columns)
+
+
 def _check_files(spark: SparkSession, batch: DataFrame, expected: int) -> None:
     # One name per file of this batch, bounded by the files-per-batch limit.
     names = [r[0] for r in batch.select(F.input_file_name()).distinct().collect()]
     for name in names:
-        found = len(spark.read.parquet(name).columns)
+        found = column_count(spark, name)
         if found != expected:
             raise SchemaMismatch(f"{name}: expected {expected} columns, found {found}")
 
