@@ -49,7 +49,33 @@ QUERIES = {
     "zone_performance_summary": C.zone_performance_summary,
     "payment_behavior_summary": C.payment_behavior_summary,
     "route_performance_summary": C.route_performance_summary,
+    "trip_parquet_scan": C.trip_parquet_scan,
+    "conform_schema": C.conform_trips,
+    "decode_binary": C.decode_binary_trips,
+    "nullable_integers": C.nullable_integer_trips,
+    "check_percentage_range": C.check_percentage_range,
+    "constraint_foreign_key": C.constraint_foreign_key,
+    "mart_consistency": C.mart_consistency,
+    "parquet_sink": C.parquet_sink,
+    "csv_sink": C.csv_sink,
+    "delimited_export": C.delimited_export,
+    "source_row_count": C.source_row_count,
+    "stage_sources": C.stage_sources,
+    "load_trips_parquet": C.load_trips_parquet,
+    "bronze_load": C.bronze_load,
+    "bronze_gate": C.bronze_gate,
+    "silver_transform": C.silver_transform,
+    "silver_gate": C.silver_gate,
+    "trip_surrogate_keys": C.trip_surrogate_keys,
+    "gold_build": C.gold_build,
+    "gold_gate": C.gold_gate,
+    "column_defaults": C.column_defaults,
+    "medallion_run": C.medallion_run,
 }
+# Queries that run the layer jobs into a new warehouse; compared on one scale to keep the suite short.
+JOBS = {"parquet_sink", "csv_sink", "delimited_export", "source_row_count", "stage_sources", "load_trips_parquet",
+        "bronze_load", "bronze_gate", "silver_transform", "silver_gate", "trip_surrogate_keys", "gold_build",
+        "gold_gate", "column_defaults", "medallion_run"}
 # Columns a statement cannot state: run timestamps and generated ids.
 UNSTATED = ("updated_at", "route_id")
 STATEMENTS = {**R.REFERENCE_SQL, **R.MART_SQL}
@@ -65,6 +91,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_query_equals_statement(spark, data_dir, name, scale):
+    if scale == "odd" and name in JOBS:
+        pytest.skip("layer jobs are compared on sf0.01; their failure paths are tested on built rows")
     folder = f"{data_dir}/{scale}"
     df = QUERIES[name](spark, folder)
     df = df.drop(*[c for c in UNSTATED if c in df.columns])

@@ -147,7 +147,7 @@ def mart_consistency(clean: DataFrame, marts: Mapping[str, DataFrame]) -> DataFr
     stacked = figures[0]
     for f in figures[1:]:
         stacked = stacked.unionByName(f)
-    # Ten rows: the reference figure per measure is a window over a handful of rows.
+    # Ten rows: the clean-trip figure of each measure is a window over a handful of rows.
     from pyspark.sql import Window
 
     ref = F.max(F.when(F.col("source") == "clean_trips", F.col("value"))).over(Window.partitionBy("measure"))

@@ -407,6 +407,142 @@ SELECT stage, count(*) AS successes, min(s) AS min_seconds,
   max(s) AS max_seconds
 FROM d GROUP BY stage"""
 
+STAGED_TRIPS_SQL = """SELECT VendorID AS vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
+  trip_distance, RatecodeID AS ratecode_id, store_and_fwd_flag, PULocationID AS pulocation_id,
+  DOLocationID AS dolocation_id, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+  improvement_surcharge, total_amount, congestion_surcharge, Airport_fee AS airport_fee, cbd_congestion_fee
+FROM taxi_trips"""
+
+STAGED_ZONES_SQL = f"""SELECT LocationID AS location_id,
+  CASE WHEN Borough IS NULL OR Borough IN ({TOKEN_LIST}) THEN 'Unknown' ELSE Borough END AS borough,
+  CASE WHEN Zone IS NULL OR Zone IN ({TOKEN_LIST}) THEN 'Unknown' ELSE Zone END AS zone,
+  CASE WHEN service_zone IS NULL OR service_zone IN ({TOKEN_LIST}) THEN 'Unknown' ELSE service_zone END
+    AS service_zone
+FROM taxi_zones"""
+
+DECODED_TRIPS_SQL = """SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+  RatecodeID,
+  CASE WHEN store_and_fwd_flag IS NULL THEN NULL
+       ELSE COALESCE(TRY(decode(store_and_fwd_flag)), '�') END AS store_and_fwd_flag,
+  PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+  improvement_surcharge, total_amount, congestion_surcharge, Airport_fee, cbd_congestion_fee
+FROM taxi_trips"""
+
+NULLABLE_INTEGER_TRIPS_SQL = f"""SELECT CAST(VendorID AS INTEGER) AS vendor_id, tpep_pickup_datetime,
+  tpep_dropoff_datetime, {_integer('passenger_count')} AS passenger_count, trip_distance,
+  {_integer('RatecodeID')} AS ratecode_id, store_and_fwd_flag, CAST(PULocationID AS INTEGER) AS pulocation_id,
+  CAST(DOLocationID AS INTEGER) AS dolocation_id, CAST(payment_type AS INTEGER) AS payment_type, fare_amount,
+  extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge,
+  Airport_fee AS airport_fee, cbd_congestion_fee
+FROM taxi_trips"""
+
+SOURCE_ROW_COUNT_SQL = """SELECT 'bronze.raw_taxi_trips' AS table_name, count(*) AS source_rows, count(*) AS rows_loaded
+FROM taxi_trips"""
+
+STAGE_SOURCES_SQL = """SELECT 'taxi_zones' AS table_name, count(*) AS rows_written,
+  'location_id,borough,zone,service_zone' AS column_names FROM taxi_zones
+UNION ALL SELECT 'taxi_trips', count(*), 'vendor_id,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,'
+  || 'trip_distance,ratecode_id,store_and_fwd_flag,pulocation_id,dolocation_id,payment_type,fare_amount,extra,'
+  || 'mta_tax,tip_amount,tolls_amount,improvement_surcharge,total_amount,congestion_surcharge,airport_fee,'
+  || 'cbd_congestion_fee' FROM taxi_trips"""
+
+BRONZE_LOAD_SQL = """SELECT 'bronze.raw_taxi_zones' AS table_name, count(*) AS rows_written FROM taxi_zones
+UNION ALL SELECT 'bronze.raw_taxi_trips', count(*) FROM taxi_trips"""
+
+SILVER_TRANSFORM_SQL = WITH_CLEAN + f"""SELECT 'silver.taxi_zones' AS table_name, count(*) AS rows_written FROM taxi_zones
+UNION ALL SELECT 'silver.taxi_trips_cleaned', count(*) FROM clean
+UNION ALL SELECT 'silver.data_quality_issues', count(*) FROM bronze WHERE NOT {VALID}"""
+
+GOLD_BUILD_SQL = WITH_CLEAN + f"""SELECT table_name, n AS rows_written FROM ({_MART_COUNTS})"""
+
+BRONZE_GATE_SQL = """SELECT 'not_empty' AS check_name, 'bronze.raw_taxi_zones' AS table_name,
+  CAST(CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS BIGINT) AS violations, count(*) > 0 AS passed FROM taxi_zones
+UNION ALL SELECT 'not_empty', 'bronze.raw_taxi_trips', CAST(CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS BIGINT),
+  count(*) > 0 FROM taxi_trips
+UNION ALL SELECT 'null_timestamps', 'bronze.raw_taxi_trips',
+  count(*) FILTER (WHERE tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL),
+  count(*) FILTER (WHERE tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL) = 0 FROM taxi_trips"""
+
+SILVER_GATE_SQL = WITH_CLEAN + """SELECT 'not_empty' AS check_name, 'silver.taxi_trips_cleaned' AS table_name,
+  CAST(CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS BIGINT) AS violations, count(*) > 0 AS passed FROM clean
+UNION ALL SELECT 'negative_total_amount', 'silver.taxi_trips_cleaned', count(*) FILTER (WHERE total_amount < 0),
+  count(*) FILTER (WHERE total_amount < 0) = 0 FROM clean
+UNION ALL SELECT 'negative_trip_distance', 'silver.taxi_trips_cleaned', count(*) FILTER (WHERE trip_distance < 0),
+  count(*) FILTER (WHERE trip_distance < 0) = 0 FROM clean
+UNION ALL SELECT 'not_empty', 'silver.taxi_zones', CAST(CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS BIGINT),
+  count(*) > 0 FROM taxi_zones
+UNION ALL SELECT 'duplicate_keys', 'silver.taxi_zones', count(*), count(*) = 0 FROM (
+  SELECT LocationID FROM taxi_zones GROUP BY 1 HAVING count(*) > 1)"""
+
+GOLD_GATE_SQL = WITH_CLEAN + f""", m AS ({_MART_COUNTS}),
+pay AS (SELECT {_share('count(*)', '(SELECT count(*) FROM clean)')} AS pct FROM clean GROUP BY payment_type_label)
+SELECT 'not_empty' AS check_name, table_name, CAST(CASE WHEN n = 0 THEN 1 ELSE 0 END AS BIGINT) AS violations,
+  n > 0 AS passed FROM m
+UNION ALL SELECT 'percentage_range', 'gold.payment_behavior_summary', count(*) FILTER (WHERE pct < 0 OR pct > 100),
+  count(*) FILTER (WHERE pct < 0 OR pct > 100) = 0 FROM pay
+UNION ALL SELECT 'route_support', 'gold.route_performance_summary', count(*) FILTER (WHERE n < 10),
+  count(*) FILTER (WHERE n < 10) = 0 FROM (
+  SELECT count(*) AS n FROM clean GROUP BY pulocation_id, dolocation_id HAVING count(*) >= 10)
+UNION ALL SELECT 'duplicate_keys', 'gold.daily_trip_summary', count(*), count(*) = 0 FROM (
+  SELECT d FROM (SELECT pickup_date AS d FROM clean GROUP BY 1) GROUP BY d HAVING count(*) > 1)
+UNION ALL SELECT 'duplicate_keys', 'gold.hourly_demand_summary', count(*), count(*) = 0 FROM (
+  SELECT h FROM (SELECT pickup_hour AS h FROM clean GROUP BY 1) GROUP BY h HAVING count(*) > 1)"""
+
+MEDALLION_RUN_SQL = WITH_CLEAN + f"""SELECT 'bronze_load' AS stage, 'SUCCESS' AS status, count(*) AS rows_affected
+FROM taxi_trips
+UNION ALL SELECT 'bronze_validation', 'SUCCESS', count(*) FROM taxi_trips
+UNION ALL SELECT 'silver_transform', 'SUCCESS', count(*) FROM clean
+UNION ALL SELECT 'silver_validation', 'SUCCESS', count(*) FROM clean
+UNION ALL SELECT 'gold_build', 'SUCCESS', CAST(sum(n) AS BIGINT) FROM ({_MART_COUNTS})
+UNION ALL SELECT 'gold_validation', 'SUCCESS', CAST(sum(n) AS BIGINT) FROM ({_MART_COUNTS})"""
+
+TRIP_SURROGATE_KEYS_SQL = WITH_CLEAN + f"""SELECT 'silver.taxi_trips_cleaned' AS table_name, count(*) AS rows,
+  count(*) AS distinct_ids, CAST(0 AS BIGINT) AS null_ids FROM clean
+UNION ALL SELECT 'silver.data_quality_issues', count(*), count(*), CAST(0 AS BIGINT) FROM bronze WHERE NOT {VALID}"""
+
+COLUMN_DEFAULTS_SQL = WITH_CLEAN + f"""SELECT 'silver.taxi_zones' AS table_name, count(*) AS rows,
+  CAST(1 AS BIGINT) AS distinct_stamps, CAST(0 AS BIGINT) AS null_stamps FROM taxi_zones
+UNION ALL SELECT 'silver.taxi_trips_cleaned', count(*), 1, 0 FROM clean
+UNION ALL SELECT 'silver.data_quality_issues', count(*), 1, 0 FROM bronze WHERE NOT {VALID}
+UNION ALL SELECT table_name, n, 1, 0 FROM ({_MART_COUNTS})"""
+
+CHECK_PERCENTAGE_RANGE_SQL = WITH_CLEAN + f""", pay AS (
+  SELECT {_share('count(*)', '(SELECT count(*) FROM clean)')} AS pct FROM clean GROUP BY payment_type_label)
+SELECT 'gold.payment_behavior_summary' AS table_name, count(*) FILTER (WHERE pct < 0 OR pct > 100) AS violations,
+  count(*) FILTER (WHERE pct < 0 OR pct > 100) = 0 AS passed FROM pay"""
+
+CONSTRAINT_FOREIGN_KEY_SQL = WITH_CLEAN + """, routes AS (
+  SELECT pulocation_id, dolocation_id FROM clean GROUP BY 1, 2 HAVING count(*) >= 10)
+SELECT 'silver.taxi_trips_cleaned' AS table_name, 'pulocation_id' AS column_name,
+  count(*) FILTER (WHERE pulocation_id NOT IN (SELECT LocationID FROM taxi_zones)) AS violations FROM clean
+UNION ALL SELECT 'silver.taxi_trips_cleaned', 'dolocation_id',
+  count(*) FILTER (WHERE dolocation_id NOT IN (SELECT LocationID FROM taxi_zones)) FROM clean
+UNION ALL SELECT 'gold.zone_performance_summary', 'location_id',
+  count(*) FILTER (WHERE LocationID NOT IN (SELECT LocationID FROM taxi_zones)) FROM taxi_zones
+UNION ALL SELECT 'gold.route_performance_summary', 'pickup_zone_id',
+  count(*) FILTER (WHERE pulocation_id NOT IN (SELECT LocationID FROM taxi_zones)) FROM routes
+UNION ALL SELECT 'gold.route_performance_summary', 'dropoff_zone_id',
+  count(*) FILTER (WHERE dolocation_id NOT IN (SELECT LocationID FROM taxi_zones)) FROM routes"""
+CONSTRAINT_FOREIGN_KEY_SQL = ("SELECT table_name, column_name, violations, violations = 0 AS passed FROM (\n"
+                              + CONSTRAINT_FOREIGN_KEY_SQL + "\n)")
+
+MART_CONSISTENCY_SQL = WITH_CLEAN + """, t AS (SELECT CAST(count(*) AS DECIMAL(20,2)) AS n,
+  CAST(sum(total_amount) AS DECIMAL(20,2)) AS r FROM clean),
+z AS (SELECT CAST(count(*) FILTER (WHERE pulocation_id IN (SELECT LocationID FROM taxi_zones)) AS DECIMAL(20,2)) AS p,
+  CAST(count(*) FILTER (WHERE dolocation_id IN (SELECT LocationID FROM taxi_zones)) AS DECIMAL(20,2)) AS d,
+  CAST(COALESCE(sum(total_amount) FILTER (WHERE pulocation_id IN (SELECT LocationID FROM taxi_zones)), 0)
+    AS DECIMAL(20,2)) AS r FROM clean)
+SELECT 'trips' AS measure, 'clean_trips' AS source, n AS value, true AS agrees FROM t
+UNION ALL SELECT 'trips', 'daily', n, true FROM t
+UNION ALL SELECT 'trips', 'zone_pickups', p, p = (SELECT n FROM t) FROM z
+UNION ALL SELECT 'trips', 'zone_dropoffs', d, d = (SELECT n FROM t) FROM z
+UNION ALL SELECT 'trips', 'payment', n, true FROM t
+UNION ALL SELECT 'revenue', 'clean_trips', r, true FROM t
+UNION ALL SELECT 'revenue', 'daily', r, true FROM t
+UNION ALL SELECT 'revenue', 'hourly', r, true FROM t
+UNION ALL SELECT 'revenue', 'zone', z.r, z.r = (SELECT r FROM t) FROM z
+UNION ALL SELECT 'revenue', 'payment', r, true FROM t"""
+
 # Statements by the query they state; marts carry run timestamps and are compared without them.
 REFERENCE_SQL: dict[str, str] = {
     "valid_trips": VALID_TRIPS_SQL,
@@ -443,6 +579,28 @@ REFERENCE_SQL: dict[str, str] = {
     "stage_retry_summary": STAGE_RETRY_SUMMARY_SQL,
     "stage_durations": STAGE_DURATIONS_SQL,
     "zone_outcome_rates": ZONE_OUTCOME_RATES_SQL,
+    "trip_parquet_scan": "SELECT * FROM taxi_trips",
+    "conform_schema": BRONZE_TRIPS_SQL,
+    "load_trips_parquet": BRONZE_TRIPS_SQL,
+    "delimited_export": BRONZE_TRIPS_SQL,
+    "decode_binary": DECODED_TRIPS_SQL,
+    "nullable_integers": NULLABLE_INTEGER_TRIPS_SQL,
+    "parquet_sink": STAGED_TRIPS_SQL,
+    "csv_sink": STAGED_ZONES_SQL,
+    "source_row_count": SOURCE_ROW_COUNT_SQL,
+    "stage_sources": STAGE_SOURCES_SQL,
+    "bronze_load": BRONZE_LOAD_SQL,
+    "silver_transform": SILVER_TRANSFORM_SQL,
+    "gold_build": GOLD_BUILD_SQL,
+    "bronze_gate": BRONZE_GATE_SQL,
+    "silver_gate": SILVER_GATE_SQL,
+    "gold_gate": GOLD_GATE_SQL,
+    "medallion_run": MEDALLION_RUN_SQL,
+    "trip_surrogate_keys": TRIP_SURROGATE_KEYS_SQL,
+    "column_defaults": COLUMN_DEFAULTS_SQL,
+    "check_percentage_range": CHECK_PERCENTAGE_RANGE_SQL,
+    "constraint_foreign_key": CONSTRAINT_FOREIGN_KEY_SQL,
+    "mart_consistency": MART_CONSISTENCY_SQL,
 }
 
 # Statements of the gold marts without their run timestamp column.

@@ -21,7 +21,7 @@ from tripledger.operators import marts as M
 from tripledger.operators import quality as Q
 from tripledger.operators import silver as SV
 from tripledger.operators.staging import fill_unknown, snake_case_columns
-from tripledger.sources.files import csv_scan, parquet_scan, save_frame, spread
+from tripledger.sources.files import csv_scan, parquet_scan, save_frame, source_row_count, spread
 from tripledger.sources.warehouse import Attempt, Warehouse, utc_now
 
 BRONZE_LOAD = "bronze_load"
@@ -136,8 +136,10 @@ def bronze_load(warehouse: Warehouse, zones_path: str, trips_path: str, run_id:
     with audited(warehouse, run_id, BRONZE_LOAD, S.BRONZE_TRIPS.name) as attempt:
         counts = load_bronze(warehouse, read_zones_source(spark, zones_path),
                              spread(parquet_scan(spark, trips_path)), mode)
-        attempt.rows_affected = counts[S.BRONZE_TRIPS.name]
-        attempt.message = f"{BRONZE_LOAD} finished for {S.BRONZE_TRIPS.name}"
+        loaded = counts[S.BRONZE_TRIPS.name]
+        source = source_row_count(spark, trips_path)
+        attempt.rows_affected = loaded
+        attempt.message = f"{BRONZE_LOAD} loaded {loaded} of {source} source rows into {S.BRONZE_TRIPS.name}"
     return _summary(spark, counts)
 
 

@@ -9,6 +9,7 @@ rows, and a failed stage leaves the last good tables readable.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -24,6 +25,7 @@ from tripledger.plans import gates, layers
 from tripledger.sources.warehouse import Warehouse, utc_now
 
 StageHook = Callable[[str], None]
+LOG = logging.getLogger("tripledger")
 
 
 @dataclass
@@ -79,6 +81,7 @@ def medallion_run(warehouse: Warehouse, config: RunConfig, staging_dir: str | No
         if before_stage is not None:
             _hooked(warehouse, run_id, stage, before_stage)
         work()
+    log_report(warehouse, config.run_name)
     return run_summary(warehouse, run_id)
 
 
@@ -99,6 +102,16 @@ def run_summary(warehouse: Warehouse, run_id: str) -> DataFrame:
     return last.select("stage", F.col("a.status").alias("status"), F.col("a.rows_affected").alias("rows_affected"))
 
 
+def log_report(warehouse: Warehouse, run_name: str | None) -> None:
+    """Log the run's report line: id, date, start and end in report time, duration, status."""
+    if not LOG.isEnabledFor(logging.INFO):
+        return
+    # One row for one run.
+    for row in report(warehouse, run_name).collect():
+        LOG.info("run %s on %s: %s to %s, %s s, %s stages, %s", row["run_id"], row["run_date"],
+                 row["run_start"], row["run_end"], row["duration_seconds"], row["stages"], row["status"])
+
+
 def report(warehouse: Warehouse, run_name: str | None = None) -> DataFrame:
     """Run report from the audit trail, for one run or all runs."""
     events = warehouse.audit.events()
@@ -107,11 +120,16 @@ def report(warehouse: Warehouse, run_name: str | None = None) -> DataFrame:
     return run_report(audit_current_state(events))
 
 
+def manual_run_name() -> str:
+    """Run name for a run started by hand rather than by a scheduler."""
+    return f"manual__{utc_now():%Y-%m-%dT%H:%M:%S}"
+
+
 def run_from_files(spark: SparkSession, zones_path: str, trips_path: str, warehouse_root: str,
                    run_name: str | None = None, period=None, min_trips: int = DEFAULT_MIN_ROUTE_TRIPS,
                    resume: bool = False) -> DataFrame:
     """Convenience entry point: run the whole pipeline into the warehouse at ``warehouse_root``."""
-    config = RunConfig(zones_path, trips_path, run_name or f"manual__{utc_now():%Y-%m-%dT%H:%M:%S}",
+    config = RunConfig(zones_path, trips_path, run_name or manual_run_name(),
                        Period.of(period), min_trips)
     return medallion_run(Warehouse(spark, warehouse_root), config, resume=resume)
 

@@ -46,7 +46,7 @@ def _new_id() -> int:
 
 
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    """A few driver-side rows as a one-partition DataFrame built from literals on the JVM.
+    """A few rows held by the Spark driver as a one-partition DataFrame of JVM literals.
 
     Written out, it becomes exactly one file, which makes a small append
     (an audit event, a pointer commit) a single-file, all-or-nothing write.
