@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from tripledger.operators import marts as M
 from tripledger.plans import catalog as C
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
@@ -20,10 +21,14 @@ def plan(df) -> str:
     return out.getvalue()
 
 
+def lazy_marts(spark, folder):
+    s = C.Sources(spark, folder)
+    return M.build_marts(s.zones, s.clean)
+
+
 @pytest.mark.parametrize("name", [
-    "daily_trip_summary", "hourly_demand_summary", "zone_performance_summary", "payment_behavior_summary",
-    "route_performance_summary", "zone_trip_join", "conditional_aggregates", "constraint_foreign_key",
-    "mart_consistency", "bronze_reconciliation", "clean_trips", "quarantine_trips", "duplicate_trip_rows",
+    "zone_trip_join", "conditional_aggregates", "constraint_foreign_key", "mart_consistency",
+    "bronze_reconciliation", "clean_trips", "duplicate_trip_rows", "zone_outcome_rates",
 ])
 def test_no_pairwise_join_or_python(spark, sf0001, name):
     text = plan(getattr(C, name)(spark, sf0001))
@@ -31,6 +36,13 @@ def test_no_pairwise_join_or_python(spark, sf0001, name):
         assert op not in text, f"{name} plans {op}"
 
 
+def test_marts_plan_no_pairwise_join_or_python(spark, sf0001):
+    for name, df in lazy_marts(spark, sf0001).items():
+        text = plan(df)
+        for op in FORBIDDEN:
+            assert op not in text, f"{name} plans {op}"
+
+
 def test_period_and_null_tests_reach_the_scan(spark, sf0001):
     text = plan(C.valid_trips(spark, sf0001))
     assert "PushedFilters: [IsNotNull(tpep_pickup_datetime)" in text
@@ -39,7 +51,7 @@ def test_period_and_null_tests_reach_the_scan(spark, sf0001):
 
 
 def test_marts_read_only_the_columns_they_use(spark, sf0001):
-    text = plan(C.daily_trip_summary(spark, sf0001))
+    text = plan(lazy_marts(spark, sf0001)["gold.daily_trip_summary"])
     scan = [line for line in text.splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert scan, text
     joined = " ".join(scan)
@@ -48,5 +60,5 @@ def test_marts_read_only_the_columns_they_use(spark, sf0001):
 
 
 def test_hot_keys_are_pre_aggregated(spark, sf0001):
-    text = plan(C.zone_performance_summary(spark, sf0001))
+    text = plan(lazy_marts(spark, sf0001)["gold.zone_performance_summary"])
     assert "partial_count" in text or "partial_sum" in text

@@ -33,7 +33,8 @@ from tripledger.sources.warehouse import Warehouse, utc_now
 
 INTEGER_COLUMNS = ("vendor_id", "passenger_count", "ratecode_id", "payment_type", "pulocation_id",
                    "dolocation_id")
-DEMO_RUN_NAME = "scheduled__2026-02-01T00:00:00+00:00"
+# Run name under which the job reports below audit their stage attempts.
+REPORT_RUN_NAME = "scheduled__2026-02-01T00:00:00+00:00"
 
 
 class Sources:
@@ -109,6 +110,13 @@ def _src(spark: SparkSession, folder: str) -> Sources:
     return Sources(spark, folder)
 
 
+def _written(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
+    """Publish ``df`` as ``table`` in a new warehouse and return the table as written."""
+    warehouse = Warehouse.scratch(spark, table.replace(".", "-"))
+    warehouse.publish({table: df}, tag="report")
+    return warehouse.read(table)
+
+
 # Bronze and silver splits.
 
 def valid_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +140,7 @@ def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return _src(spark, folder).issues
+    return _written(spark, S.QUALITY_ISSUES.name, _src(spark, folder).issues)
 
 
 def issue_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,27 +247,27 @@ def time_period(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
-    return M.daily_trip_summary(s.clean, s.updated_at)
+    return _written(spark, S.DAILY_MART.name, M.daily_trip_summary(s.clean, s.updated_at))
 
 
 def hourly_demand_summary(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
-    return M.hourly_demand_summary(s.clean, s.updated_at)
+    return _written(spark, S.HOURLY_MART.name, M.hourly_demand_summary(s.clean, s.updated_at))
 
 
 def zone_performance_summary(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
-    return M.zone_performance_summary(s.zones, s.clean, s.updated_at)
+    return _written(spark, S.ZONE_MART.name, M.zone_performance_summary(s.zones, s.clean, s.updated_at))
 
 
 def payment_behavior_summary(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
-    return M.payment_behavior_summary(s.clean, s.updated_at)
+    return _written(spark, S.PAYMENT_MART.name, M.payment_behavior_summary(s.clean, s.updated_at))
 
 
 def route_performance_summary(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
-    return M.route_performance_summary(s.clean, s.updated_at)
+    return _written(spark, S.ROUTE_MART.name, M.route_performance_summary(s.clean, s.updated_at))
 
 
 def distinct_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -443,7 +451,8 @@ def delimited_export(spark: SparkSession, folder: str) -> DataFrame:
 def zone_upsert(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     updates = ST.snake_case_columns(s.zone_updates)
-    return upsert(s.zones, updates, ["location_id"], ["borough", "zone", "service_zone"])
+    merged = upsert(s.zones, updates, ["location_id"], ["borough", "zone", "service_zone"])
+    return _written(spark, S.SILVER_ZONES.name, merged)
 
 
 # Jobs run into a new warehouse below the shared folder.
@@ -460,7 +469,7 @@ def _staged(wh: Warehouse, s: Sources) -> layers.StagedSources:
 def _run_id() -> str:
     from tripledger.functions.ids import run_uuid_of
 
-    return run_uuid_of(DEMO_RUN_NAME)
+    return run_uuid_of(REPORT_RUN_NAME)
 
 
 def stage_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -568,6 +577,6 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def medallion_run(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     wh = _warehouse(spark, "medallion")
-    config = medallion.RunConfig(s.path("taxi_zones"), s.path("taxi_trips"), DEMO_RUN_NAME)
+    config = medallion.RunConfig(s.path("taxi_zones"), s.path("taxi_trips"), REPORT_RUN_NAME)
     return medallion.medallion_run(wh, config)
 
