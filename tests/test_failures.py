@@ -24,6 +24,7 @@ def raw_trips(spark, rows):
 
 
 def raw_row(**changes):
+    # A made-up delivered trip for the test; tests corrupt single fields of it.
     row = {"VendorID": 1, "tpep_pickup_datetime": dt.datetime(2026, 1, 5, 8),
            "tpep_dropoff_datetime": dt.datetime(2026, 1, 5, 8, 10), "passenger_count": 1.0,
            "trip_distance": 2.0, "RatecodeID": 1.0, "store_and_fwd_flag": b"N", "PULocationID": 1,
@@ -147,3 +148,9 @@ def test_gold_gate_catches_planted_rows(spark):
 def test_bronze_row_helper_matches_schema():
     assert len(bronze_row()) == len(S.BRONZE_TRIP_COLUMNS)
     assert M.DEFAULT_MIN_ROUTE_TRIPS == 10
+
+
+def test_published_tables_are_queryable_with_sql(spark):
+    wh = load(spark, [raw_row()] * 2, purpose="test-views")
+    assert "bronze_raw_taxi_trips" in wh.register_views()
+    assert spark.sql("SELECT count(*) AS n FROM bronze_raw_taxi_trips").first()["n"] == 2

@@ -119,6 +119,7 @@ def test_payment_labels(spark):
 
 
 def test_decode_utf8_replaces_invalid_bytes(spark):
+    # Deliberately corrupted bytes, made up for the test.
     df = spark.createDataFrame([(b"N",), (b"\xff",), (None,), (b"Y\xc3",)], "b binary")
     assert [r[0] for r in df.select(decode_utf8(F.col("b"))).collect()] == ["N", "�", None, "Y�"]
 

@@ -19,6 +19,7 @@ from tripledger.streaming.sinks import BatchTable
 
 
 def raw(spark, n, day=5, extra_column=False):
+    # Made-up delivered trips for the test; the extra column makes a malformed file.
     rows = [(1, dt.datetime(2026, 1, day, 8, i % 60), dt.datetime(2026, 1, day, 9, i % 60), 1.0, 2.0, 1.0, b"N",
              1 + i % 3, 2, 1, 10.0, 0.0, 0.5, 1.0, 0.0, 1.0, 14.0, 2.5, None, 0.0) for i in range(n)]
     df = spark.createDataFrame(rows, S.RAW_TRIP_SCHEMA)

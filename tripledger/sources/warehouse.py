@@ -110,6 +110,19 @@ class Warehouse:
             return self.spark.createDataFrame([], spec.schema)
         return self.spark.read.parquet(*paths)
 
+    def register_views(self) -> list[str]:
+        """Register each published table as a temporary view named ``layer_table``, for SQL users.
+
+        ``spark.sql("SELECT * FROM gold_daily_trip_summary")`` then reads the
+        current version; call again after a publish to follow it.
+        """
+        names = []
+        for table in sorted(self.current()):
+            view = table.replace(".", "_")
+            self.read(table).createOrReplaceTempView(view)
+            names.append(view)
+        return names
+
     def version_path(self, table: str, version: str) -> str:
         return f"{self.root}/{table.replace('.', '/')}/{version}"
 
