@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tripledger.llm.cleaning import clean_lines, line_fault
+from tripledger.llm.cleaning import clean_documents, clean_lines, line_fault
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 PROSE = "The river rises in the hills and runs past three small towns before it meets the sea"
@@ -42,6 +42,9 @@ def test_figures_and_verdicts(documents):
     assert [i for i, r in sorted(rows.items()) if r.kept] == [6, 7]
     assert rows[6].clean_text == rows[7].clean_text == story
     assert rows[11].n_repeat_words == 20000
+    cleaned = clean_documents(documents(texts))
+    assert cleaned.schema == documents(texts).schema
+    assert sorted((r.doc_id, r.text, r.lang) for r in cleaned.collect()) == [(6, story, "en"), (7, story, "en")]
 
 
 def test_no_documents(documents):

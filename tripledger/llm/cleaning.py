@@ -138,3 +138,18 @@ def clean_lines(docs: DataFrame, rules: CleaningRules = CleaningRules()) -> Data
         F.col("n_repeat_words") > rules.most_repeated_share * F.col("n_words"))
     return found.withColumn("base_failed", failed).withColumn(
         "kept", ~failed & (F.col("n_kept_words") >= rules.least_kept_share * F.col("n_words")))
+
+
+def clean_documents(docs: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The documents that ``clean_lines`` keeps, with only the lines that passed; all other columns stay."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, block in text_blocks(batch):
+                found = _clean_block(block, rules)
+                n, repeated, good = (np.asarray(found[c]) for c in ("n_words", "n_repeat_words", "n_kept_words"))
+                kept = ((n >= rules.least_words) & (repeated <= rules.most_repeated_share * n)
+                        & (good >= rules.least_kept_share * n))
+                at = rows.schema.get_field_index("text")
+                yield rows.set_column(at, "text", pa.array(found["clean_text"], pa.string())).filter(pa.array(kept))
+
+    return docs.mapInArrow(run, docs.schema)
