@@ -42,7 +42,6 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="tripledger-")
-        spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
     return "/".join([base.rstrip("/"), *parts])
 
