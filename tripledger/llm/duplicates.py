@@ -31,6 +31,8 @@ MANTISSA_BITS = 10
 BAND_REGISTERS = 6
 EMPTY = 0xFFFF
 _VALUE_BITS = 64 - 8
+# For each bucket, the order in which it looks at the others when it is empty.
+_LENDERS = np.argsort(np.argsort(mix(np.arange(1, BUCKETS ** 2 + 1, dtype=np.uint64)).reshape(BUCKETS, BUCKETS), axis=1), axis=1)
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -48,6 +50,20 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def lent(sketch: np.ndarray) -> np.ndarray:
+    """The sketch with each empty register lent from a filled one, so that bands of short texts are full too.
+
+    Two texts look in the same order, so lent registers are equal as often as others. Without this, one line
+    that many short texts share would put them all in one bucket.
+    """
+    filled, empty = np.flatnonzero(sketch != EMPTY), np.flatnonzero(sketch == EMPTY)
+    if not len(filled) or not len(empty):
+        return sketch
+    out = sketch.copy()
+    out[empty] = sketch[filled[_LENDERS[np.ix_(empty, filled)].argmin(axis=1)]]
+    return out
+
+
 def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Jaccard estimates of pairs of sketches (one per row) and the registers each rests on.
 
@@ -78,11 +94,14 @@ def _shingled(docs: DataFrame, words: int, full: bool) -> DataFrame:
                     for name, key in (("digest_a", 1), ("digest_b", 2)):
                         sums = [mix(s ^ np.uint64(key)).sum(dtype=np.uint64) for s in sets]
                         columns[name] = pa.array(np.array(sums, np.uint64).view(np.int64))
-                    columns["sketch"] = pa.array([registers(s).tobytes() for s in sets], pa.binary())
+                    sketches = [registers(s) for s in sets]
+                    columns["filled"] = pa.array([np.packbits(r != EMPTY).tobytes() for r in sketches], pa.binary())
+                    columns["sketch"] = pa.array([lent(r).tobytes() for r in sketches], pa.binary())
                 yield pa.record_batch(columns)
 
     own = [("shingles", T.BinaryType())] if full else [
-        ("digest_a", T.LongType()), ("digest_b", T.LongType()), ("sketch", T.BinaryType())]
+        ("digest_a", T.LongType()), ("digest_b", T.LongType()), ("filled", T.BinaryType()),
+        ("sketch", T.BinaryType())]
     schema = T.StructType([docs.schema["doc_id"], T.StructField("n_shingles", T.LongType()),
                            *[T.StructField(*c) for c in own]])
     return docs.select("doc_id", "text").mapInArrow(run, schema)
@@ -95,13 +114,15 @@ def _close_sketches(pairs: DataFrame, percent: int) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, BUCKETS) for c in ("sketch_a", "sketch_b"))
+            whole = lambda c, kind: np.frombuffer(b"".join(batch.column(c).to_pylist()), kind).reshape(batch.num_rows, -1)
+            a, b = (np.where(np.unpackbits(whole(f"filled_{end}", np.uint8), axis=1), whole(f"sketch_{end}", np.uint16), EMPTY)
+                    for end in "ab")
             estimate, used = estimated_similarity(a, b, *(batch.column(c).to_numpy() for c in ("n_a", "n_b")))
             limit = percent / 100
             close = estimate >= limit - 6 * np.sqrt(limit * (1 - limit) / np.maximum(used, 1))
             yield batch.select(["a", "b"]).filter(pa.array(close))
 
-    return pairs.select("a", "b", "sketch_a", "sketch_b", "n_a", "n_b").mapInArrow(run, pairs.select("a", "b").schema)
+    return pairs.select("a", "b", "sketch_a", "sketch_b", "filled_a", "filled_b", "n_a", "n_b").mapInArrow(run, pairs.select("a", "b").schema)
 
 
 def _equal_enough(pairs: DataFrame, percent: int) -> DataFrame:
@@ -126,13 +147,33 @@ def _with_both(pairs: DataFrame, table: DataFrame, columns: dict[str, str]) -> D
     return pairs
 
 
+def _shared_shingles(sets: DataFrame, among: DataFrame) -> DataFrame:
+    """doc_id and common: how many of its shingles also stand in another of the documents in ``among``.
+
+    Two sets share no more than the smaller of these numbers, which rules out most pairs that are merely close.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, value in enumerate(batch.column("shingles")):
+                shingles = np.frombuffer(value.as_buffer(), np.int64)
+                yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(np.full(len(shingles), i))),
+                                       "shingle": pa.array(shingles)})
+
+    own = sets.join(among.select("doc_id").distinct(), "doc_id", "left_semi")
+    single = own.select("doc_id", "shingles").mapInArrow(run, T.StructType([
+        sets.schema["doc_id"], T.StructField("shingle", T.LongType())])).groupBy("shingle").agg(
+        F.count("*").alias("documents"), F.min("doc_id").alias("doc_id")).where("documents = 1")
+    alone = single.groupBy("doc_id").agg(F.count("*").alias("alone"))
+    return own.join(alone, "doc_id", "left").select(
+        "doc_id", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common"))
+
+
 def _links(docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame | None:
     """Node and component of classes that are linked with another class; None if there are no links."""
     width = 2 * BAND_REGISTERS
     bands = -(-BUCKETS // BAND_REGISTERS)
     band = lambda i: F.substring("sketch", i * width + 1, width)
-    keys = F.filter(F.array(*[F.when(F.ltrim(F.hex(band(i)), F.lit("F")) != "", F.xxhash64(F.lit(i), band(i)))
-                              for i in range(bands)]), F.isnotnull)
+    keys = F.array(*[F.xxhash64(F.lit(i), band(i)) for i in range(bands)])
     rows = sketches.select("doc_id", "n_shingles", F.explode(keys).alias("key"))
     shared = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     buckets = written(rows.join(shared, "key"), "buckets")
@@ -141,6 +182,7 @@ def _links(docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> Da
     buckets = written(buckets.join(company, "doc_id"), "buckets")
     sets = written(_shingled(docs.join(company, "doc_id", "left_semi"), words, True).dropDuplicates(["doc_id"]), "sets")
 
+    buckets = buckets.withColumn("common", F.col("n_shingles"))
     links, components, step = None, None, 0
     while True:
         if components is None:
@@ -150,25 +192,28 @@ def _links(docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> Da
             state = state.withColumn("component", F.coalesce("component", "doc_id"))
         mixed = state.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.max(F.struct("company", "doc_id", "component", "n_shingles")).alias("middle")).where("low != high")
+            F.max(F.struct("company", "doc_id")).alias("middle")).where("low != high")
+        state = state.join(mixed.select("key", F.col("middle.doc_id").alias("middle")), "key")
         if step == 0:
-            chosen = mixed.select("key", F.col("middle.doc_id").alias("b"), F.col("middle.component").alias("other"),
-                                  F.col("middle.n_shingles").alias("n"))
-            state = written(state.join(chosen, "key"), "state")
-            pairs, buckets = state, state.where("doc_id != b").select(*buckets.columns)
+            leads = F.col("doc_id") == F.col("middle")
         else:
             # Several documents at a time, four times as many in each step, so that few steps are needed.
-            state = written(state.join(mixed.select("key"), "key", "left_semi").withColumn(
-                "leads", F.pmod(F.xxhash64(F.lit(step), "key", "doc_id"), F.col("size")) < 4 ** step), "state")
-            chosen = state.where("leads").select("key", F.col("doc_id").alias("b"), F.col("component").alias("other"),
-                                                 F.col("n_shingles").alias("n"))
-            pairs, buckets = state.join(chosen, "key"), state.where("not leads").select(*buckets.columns)
-            if state.isEmpty():
-                return components
-        alike = 100 * F.least("n", "n_shingles") >= percent * F.greatest("n", "n_shingles")
-        pairs = pairs.where((F.col("component") != F.col("other")) & alike).select(
-            F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
-        close = written(_close_sketches(_with_both(pairs, sketches, {"sketch": "sketch", "n_shingles": "n"}), percent), "close")
+            leads = F.pmod(F.xxhash64(F.lit(step), "key", "doc_id"), F.col("size")) < 4 ** step
+        if step == 1:
+            state = written(state.drop("common"), "state")
+            state = state.join(_shared_shingles(sets, state), "doc_id")
+        state = written(state.withColumn("leads", leads), "state")
+        if state.isEmpty():
+            return components
+        buckets = state.where("not leads").select(*buckets.columns)
+        facts = ["doc_id", "component", "n_shingles", "common"]
+        pairs = state.select("key", "leads", *facts).join(
+            state.where("leads").select("key", *[F.col(c).alias(f"lead_{c}") for c in facts]), "key")
+        shared = F.least("common", "lead_common")
+        able = 100 * shared >= percent * (F.col("n_shingles") + F.col("lead_n_shingles") - shared)
+        pairs = pairs.where((F.col("component") != F.col("lead_component")) & able).select(
+            F.least("doc_id", "lead_doc_id").alias("a"), F.greatest("doc_id", "lead_doc_id").alias("b")).distinct()
+        close = written(_close_sketches(_with_both(pairs, sketches, {"sketch": "sketch", "filled": "filled", "n_shingles": "n"}), percent), "close")
         found = written(_equal_enough(_with_both(close, sets, {"shingles": "set"}), percent), "found")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)

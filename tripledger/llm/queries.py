@@ -22,6 +22,7 @@ from tripledger.llm.packing import pack, token_pieces
 from tripledger.llm.personal import personal_data, spans_as_text
 from tripledger.llm.tables import written
 from tripledger.llm.tokens import read_vocabulary
+from tripledger.session import share_package
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -32,6 +33,8 @@ def vocabulary(spark: SparkSession) -> str:
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the folder's tables, in a session whose workers can import the operators."""
+    share_package(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
