@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset
@@ -53,3 +54,30 @@ def test_run_rerun_and_restart(spark, sf0001):
     assert {r["status"]: r["count"] for r in attempts.collect()} == {"STARTED": 2, "FAILED": 1, "SUCCESS": 1}
     report = medallion.report(other, NAME).first()
     assert report["status"] == "SUCCESS" and report["stages"] == 6
+
+
+def test_resume_after_a_changed_delivery(spark, sf0001, tmp_path):
+    """A rerun on a smaller file that stops, then resumes, ends like an uninterrupted run on that file."""
+    smaller = str(tmp_path / "taxi_trips.parquet")
+    spark.read.parquet(f"{sf0001}/taxi_trips.parquet").limit(3000).write.parquet(smaller)
+    changed = medallion.RunConfig(f"{sf0001}/taxi_zones.parquet", smaller, NAME, min_trips=1)
+    whole = Warehouse.scratch(spark, "test-resume-whole")
+    medallion.medallion_run(whole, changed)
+    for stop in (layers.BRONZE_LOAD, layers.SILVER_TRANSFORM):
+        wh = Warehouse.scratch(spark, "test-resume")
+        medallion.medallion_run(wh, config(sf0001))
+
+        def outage(stage, stop=stop):
+            if stage == stop:
+                raise RuntimeError("injected outage for the test")
+
+        with pytest.raises(RuntimeError):
+            medallion.medallion_run(wh, changed, before_stage=outage)
+        medallion.medallion_run(wh, changed, resume=True)
+        for table in (S.CLEAN_TRIPS, S.DAILY_MART, S.ROUTE_MART):
+            assert contents(wh, table.name) == contents(whole, table.name)
+    setup = {r.table_name: r for r in layers.init_tables(wh).collect()}
+    assert setup[S.BRONZE_TRIPS.name].rows_after == setup[S.BRONZE_TRIPS.name].rows_before == 3000
+    assert setup[S.AUDIT_TABLE.name].rows_after == setup[S.AUDIT_TABLE.name].rows_before > 6
+    assert setup[S.CLEAN_TRIPS.name].rows_before > setup[S.CLEAN_TRIPS.name].rows_after == 0
+    assert len(setup) == 11

@@ -51,6 +51,15 @@ def test_ingest_restarts_without_repeats(spark):
     assert as_multiset(ingest.read_bronze(spark, bronze).collect()) == as_multiset(expected.collect())
 
 
+def test_ingest_binds_by_position(spark):
+    base = scratch_folder(spark, "test-ingest-names")
+    renamed = raw(spark, 6).toDF(*[f"c{i}" for i in range(len(S.RAW_TRIP_SCHEMA))]).withColumn("c7", F.col("c7").cast("long"))
+    renamed.coalesce(1).write.parquet(f"{base}/landing")
+    ingest.start_bronze_ingest(spark, f"{base}/landing", f"{base}/bronze", f"{base}/checkpoint").awaitTermination()
+    got = ingest.read_bronze(spark, f"{base}/bronze")
+    assert as_multiset(got.collect()) == as_multiset(SV.bronze_trips(raw(spark, 6)).collect())
+
+
 def test_ingest_rejects_wrong_column_count(spark):
     base = scratch_folder(spark, "test-ingest-bad")
     landing, bronze, ckpt = f"{base}/landing", f"{base}/bronze", f"{base}/checkpoint"

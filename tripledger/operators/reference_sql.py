@@ -228,14 +228,19 @@ ZONE_PICKUP_REVENUE_SQL = WITH_CLEAN + """SELECT z.LocationID AS location_id,
   CAST(COALESCE(sum(c.total_amount), 0) AS DECIMAL(20,2)) AS pickup_revenue
 FROM taxi_zones z LEFT JOIN clean c ON c.pulocation_id = z.LocationID GROUP BY 1"""
 
-CONDITIONAL_AGGREGATES_SQL = WITH_CLEAN + """SELECT z.LocationID AS location_id,
-  count(CASE WHEN c.pulocation_id = z.LocationID THEN 1 END) AS pickups,
-  count(CASE WHEN c.dolocation_id = z.LocationID THEN 1 END) AS dropoffs,
-  CAST(sum(CASE WHEN c.pulocation_id = z.LocationID THEN c.total_amount END) AS DECIMAL(20,2)) AS pickup_revenue,
-  CAST(sum(CASE WHEN c.pulocation_id = z.LocationID THEN c.fare_amount END) AS DECIMAL(20,2)) AS pickup_fare_sum,
-  count(CASE WHEN c.pulocation_id = z.LocationID THEN c.tip_amount END) AS pickup_tips
-FROM taxi_zones z LEFT JOIN clean c ON c.pulocation_id = z.LocationID OR c.dolocation_id = z.LocationID
-GROUP BY 1"""
+# Trips summed by the zone where they start, and counted by the zone where they end.
+WITH_ENDS = WITH_CLEAN + f""", starts AS (
+  SELECT pulocation_id AS id, count(*) AS trips, sum(total_amount) AS revenue, sum(fare_amount) AS fares,
+    count(tip_amount) AS tips, {_mean('fare_amount')} AS mean_fare, {_mean('tip_amount')} AS mean_tip
+  FROM clean GROUP BY pulocation_id), finishes AS (
+  SELECT dolocation_id AS id, count(*) AS trips FROM clean GROUP BY dolocation_id)
+"""
+
+CONDITIONAL_AGGREGATES_SQL = WITH_ENDS + """SELECT LocationID AS location_id,
+  COALESCE(starts.trips, 0) AS pickups, COALESCE(finishes.trips, 0) AS dropoffs,
+  CAST(revenue AS DECIMAL(20,2)) AS pickup_revenue, CAST(fares AS DECIMAL(20,2)) AS pickup_fare_sum,
+  COALESCE(tips, 0) AS pickup_tips
+FROM taxi_zones LEFT JOIN starts ON starts.id = LocationID LEFT JOIN finishes ON finishes.id = LocationID"""
 
 DAILY_TRIP_SUMMARY_SQL = WITH_CLEAN + f"""SELECT pickup_date AS summary_date, count(*) AS total_trips,
   CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
@@ -254,17 +259,13 @@ SELECT pickup_hour AS hour_slot,
   CAST(sum(revenue) AS DECIMAL(20,2)) AS total_revenue
 FROM per_date GROUP BY 1"""
 
-ZONE_PERFORMANCE_SUMMARY_SQL = WITH_CLEAN + f"""SELECT z.LocationID AS location_id,
-  CASE WHEN z.Borough IS NULL OR z.Borough IN ({TOKEN_LIST}) THEN 'Unknown' ELSE z.Borough END AS borough,
-  CASE WHEN z.Zone IS NULL OR z.Zone IN ({TOKEN_LIST}) THEN 'Unknown' ELSE z.Zone END AS zone,
-  count(CASE WHEN c.pulocation_id = z.LocationID THEN 1 END) AS total_pickups,
-  count(CASE WHEN c.dolocation_id = z.LocationID THEN 1 END) AS total_dropoffs,
-  CAST(COALESCE(sum(CASE WHEN c.pulocation_id = z.LocationID THEN c.total_amount END), 0) AS DECIMAL(20,2))
-    AS total_revenue,
-  COALESCE({_mean('CASE WHEN c.pulocation_id = z.LocationID THEN c.fare_amount END')}, 0) AS avg_fare,
-  COALESCE({_mean('CASE WHEN c.pulocation_id = z.LocationID THEN c.tip_amount END')}, 0) AS avg_tip
-FROM taxi_zones z LEFT JOIN clean c ON c.pulocation_id = z.LocationID OR c.dolocation_id = z.LocationID
-GROUP BY z.LocationID, z.Borough, z.Zone"""
+ZONE_PERFORMANCE_SUMMARY_SQL = WITH_ENDS + f"""SELECT LocationID AS location_id,
+  CASE WHEN Borough IN ({TOKEN_LIST}) THEN 'Unknown' ELSE COALESCE(Borough, 'Unknown') END AS borough,
+  CASE WHEN Zone IN ({TOKEN_LIST}) THEN 'Unknown' ELSE COALESCE(Zone, 'Unknown') END AS zone,
+  COALESCE(starts.trips, 0) AS total_pickups, COALESCE(finishes.trips, 0) AS total_dropoffs,
+  CAST(COALESCE(revenue, 0) AS DECIMAL(20,2)) AS total_revenue,
+  COALESCE(mean_fare, 0) AS avg_fare, COALESCE(mean_tip, 0) AS avg_tip
+FROM taxi_zones LEFT JOIN starts ON starts.id = LocationID LEFT JOIN finishes ON finishes.id = LocationID"""
 
 PAYMENT_BEHAVIOR_SUMMARY_SQL = WITH_CLEAN + f"""SELECT payment_type_label, count(*) AS total_trips,
   CAST(COALESCE(sum(total_amount), 0) AS DECIMAL(20,2)) AS total_revenue,

@@ -51,7 +51,7 @@ class Sources:
 
     @cached_property
     def raw_trips(self) -> DataFrame:
-        return files.spread(files.parquet_scan(self.spark, self.path("taxi_trips")))
+        return files.parquet_scan(self.spark, self.path("taxi_trips"))
 
     @cached_property
     def raw_zones(self) -> DataFrame:
@@ -181,7 +181,10 @@ def raw_row_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return _src(spark, folder).zones
+    """The silver zone dimension; a repeated or missing value or a too long text fails the job."""
+    zones = _src(spark, folder).zones
+    layers.check_zones(zones)
+    return zones
 
 
 # Row-level functions, reported per distinct value.
@@ -550,6 +553,12 @@ def gold_gate(spark: SparkSession, folder: str) -> DataFrame:
     return gates.gold_gate(wh, _run_id())
 
 
+def init_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Set up a filled warehouse again: bronze and audit rows stay, silver and gold end empty."""
+    wh, _ = _gold(spark, folder, "init-tables")
+    return layers.init_tables(wh)
+
+
 def column_defaults(spark: SparkSession, folder: str) -> DataFrame:
     wh, _ = _gold(spark, folder, "column-defaults")
     frames = [

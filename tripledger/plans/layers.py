@@ -20,6 +20,7 @@ from tripledger import schemas as S
 from tripledger.operators import marts as M
 from tripledger.operators import quality as Q
 from tripledger.operators import silver as SV
+from tripledger.operators.audit import audit_current_state
 from tripledger.operators.staging import fill_unknown, snake_case_columns
 from tripledger.sources.files import csv_scan, parquet_scan, save_frame, source_row_count, spread
 from tripledger.sources.warehouse import Attempt, Warehouse, utc_now
@@ -72,17 +73,20 @@ class StagedSources:
     trips: str
 
 
-def stage_sources(spark: SparkSession, zones_path: str, trips_path: str,
-                  staging_dir: str) -> tuple[StagedSources, DataFrame]:
+def stage_sources(spark: SparkSession, zones_path: str, trips_path: str, staging_dir: str,
+                  trip_partitions: int | None = None) -> tuple[StagedSources, DataFrame]:
     """Stage delivered files: snake-case names, zone gaps filled with ``Unknown``.
 
     Each run writes a new folder below ``staging_dir``, so earlier staged files
     are superseded without being deleted.  Both sources are opened before
-    anything is written, so a missing file writes nothing.  Returns the staged
+    anything is written, so a missing file writes nothing.  ``trip_partitions``
+    spreads a trip file that Spark can't split over so many tasks.  Returns the staged
     paths and one summary row per file (rows written, staged column names).
     """
     zones = fill_unknown(snake_case_columns(read_zones_source(spark, zones_path)))
-    trips = snake_case_columns(spread(parquet_scan(spark, trips_path)))
+    trips = snake_case_columns(parquet_scan(spark, trips_path))
+    if trip_partitions:
+        trips = spread(trips, trip_partitions)
     folder = f"{staging_dir.rstrip('/')}/staged-{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     staged = StagedSources(folder, f"{folder}/taxi_zones.csv", f"{folder}/taxi_trips.parquet")
     counts = {}
@@ -130,12 +134,20 @@ def load_bronze(warehouse: Warehouse, zones: DataFrame | None, trips: DataFrame
 
 
 def bronze_load(warehouse: Warehouse, zones_path: str, trips_path: str, run_id: str,
-                mode: str = "replace") -> DataFrame:
-    """Load staged zones (CSV or Parquet) and trips (Parquet) into bronze, audited as ``bronze_load``."""
+                mode: str = "replace", staging_dir: str | None = None,
+                trip_partitions: int | None = None) -> DataFrame:
+    """Load zones (CSV or Parquet) and trips (Parquet) into bronze, audited as ``bronze_load``.
+
+    The files are staged ones; with ``staging_dir`` they are delivered ones and are staged first, as
+    part of the audited attempt, so that a failure in staging leaves a trace as well.
+    """
     spark = warehouse.spark
     with audited(warehouse, run_id, BRONZE_LOAD, S.BRONZE_TRIPS.name) as attempt:
+        if staging_dir:
+            staged, _ = stage_sources(spark, zones_path, trips_path, staging_dir, trip_partitions)
+            zones_path, trips_path = staged.zones, staged.trips
         counts = load_bronze(warehouse, read_zones_source(spark, zones_path),
-                             spread(parquet_scan(spark, trips_path)), mode)
+                             parquet_scan(spark, trips_path), mode)
         loaded = counts[S.BRONZE_TRIPS.name]
         source = source_row_count(spark, trips_path)
         attempt.rows_affected = loaded
@@ -143,6 +155,43 @@ def bronze_load(warehouse: Warehouse, zones_path: str, trips_path: str, run_id:
     return _summary(spark, counts)
 
 
+def _zone_checks(zones: DataFrame) -> list[DataFrame]:
+    """Violations of the zone dimension's key, required columns and text widths."""
+    frames = {S.SILVER_ZONES.name: zones}
+    return [
+        Q.constraint_primary_key(frames)
+        .select("table_name", F.concat(F.lit("primary key "), "key_columns").alias("check"),
+                (F.col("duplicate_keys") + F.col("null_keys")).alias("violations")),
+        Q.constraint_not_null(frames)
+        .select("table_name", F.concat(F.lit("not null "), "column_name").alias("check"), "violations"),
+        Q.constraint_width(frames)
+        .select("table_name", F.concat(F.lit("width "), "column_name").alias("check"), "violations"),
+    ]
+
+
+def check_zones(zones: DataFrame) -> None:
+    """Raise unless the zone dimension keeps its declared constraints."""
+    _raise_on_violations(_zone_checks(zones))
+
+
+def init_tables(warehouse: Warehouse) -> DataFrame:
+    """Set up the warehouse: create missing tables, keep bronze and audit rows, empty silver and gold.
+
+    One row per table: table_name, column_names, rows_before and rows_after.
+    """
+    def rows() -> dict[str, int]:
+        counted = {t.name: warehouse.read(t.name).count() for t in S.DATA_TABLES}
+        return counted | {S.AUDIT_TABLE.name: audit_current_state(warehouse.audit.events()).count()}
+
+    before = rows()
+    missing = [t for t in S.DATA_TABLES if not warehouse.has(t.name)]
+    warehouse.ensure_tables({t.name: t for t in (*missing, *S.SILVER_TABLES, *S.GOLD_TABLES)}.values(), reset=True)
+    after = rows()
+    return warehouse.spark.createDataFrame(
+        [(name, ",".join(S.TABLES[name].schema.fieldNames()), before[name], after[name]) for name in before],
+        "table_name string, column_names string, rows_before bigint, rows_after bigint")
+
+
 def silver_constraints(frames: Mapping[str, DataFrame]) -> None:
     """Declared silver constraints; raise listing every failed one.
 
@@ -165,13 +214,7 @@ def silver_constraints(frames: Mapping[str, DataFrame]) -> None:
         Q.table_checks(issues, S.QUALITY_ISSUES.name,
                        {"not null issue_id": F.count_if(F.col("issue_id").isNull())})
         .select("table_name", F.col("check_name").alias("check"), "violations"),
-        Q.constraint_primary_key({S.SILVER_ZONES.name: zones})
-        .select("table_name", F.concat(F.lit("primary key "), "key_columns").alias("check"),
-                (F.col("duplicate_keys") + F.col("null_keys")).alias("violations")),
-        Q.constraint_not_null({S.SILVER_ZONES.name: zones})
-        .select("table_name", F.concat(F.lit("not null "), "column_name").alias("check"), "violations"),
-        Q.constraint_width({S.SILVER_ZONES.name: zones})
-        .select("table_name", F.concat(F.lit("width "), "column_name").alias("check"), "violations"),
+        *_zone_checks(zones),
         Q.constraint_foreign_key(zones, [(spec.name, clean, ["pulocation_id", "dolocation_id"])])
         .select("table_name", F.concat(F.lit("foreign key "), "column_name").alias("check"), "violations"),
     ]

@@ -38,37 +38,49 @@ class RunConfig:
     period: Period = field(default_factory=Period)
     min_trips: int = DEFAULT_MIN_ROUTE_TRIPS
     reset_tables: bool = False
+    trip_partitions: int | None = None
 
 
 def completed_stages(warehouse: Warehouse, run_id: str) -> set[str]:
-    """Stages whose last attempt under this run id succeeded."""
+    """The stages that the latest start of this run finished, up to the first that it didn't.
+
+    A success counts only if the stage's last attempt succeeded and began after the stage before it: an
+    earlier start's success says nothing about tables that were loaded again since.
+    """
     audit = audit_current_state(warehouse.audit.events().filter(F.col("run_id") == run_id))
-    last = audit.groupBy("stage").agg(F.max_by("status", F.struct("started_at", "audit_id")).alias("s"))
+    order = F.struct("started_at", "audit_id")
+    last = audit.groupBy("stage").agg(F.max_by(F.struct("status", "started_at"), order).alias("a"))
     # One row per stage: a bounded result.
-    return {r["stage"] for r in last.collect() if r["s"] == SUCCESS}
+    attempts = {r["stage"]: r["a"] for r in last.collect()}
+    done, previous = set(), None
+    for stage in layers.STAGES:
+        attempt = attempts.get(stage)
+        if attempt is None or attempt["status"] != SUCCESS or (previous and attempt["started_at"] < previous):
+            break
+        done.add(stage)
+        previous = attempt["started_at"]
+    return done
 
 
 def medallion_run(warehouse: Warehouse, config: RunConfig, staging_dir: str | None = None,
                   resume: bool = False, before_stage: StageHook | None = None) -> DataFrame:
     """Run every stage for one named run; raise at the first failed stage.
 
-    With ``resume``, stages whose last attempt under the same run id
-    succeeded are skipped, so a restart continues where the run stopped.
+    With ``resume``, the stages that the run's latest start finished are
+    skipped; the first unfinished stage and all after it run.
     ``before_stage`` is called with each stage name before it starts, for
     monitoring; an exception it raises fails that stage.  Returns the last
     attempt of each audited stage of the run.
     """
-    spark = warehouse.spark
     run_id = run_uuid_of(config.run_name)
     done = completed_stages(warehouse, run_id) if resume else set()
     staging = staging_dir or f"{warehouse.root}/staging"
 
-    staged = None
-    if layers.BRONZE_LOAD not in done:
-        staged, _ = layers.stage_sources(spark, config.zones_path, config.trips_path, staging)
-    warehouse.ensure_tables(S.DATA_TABLES, reset=config.reset_tables)
+    warehouse.ensure_tables((*S.SILVER_TABLES, *S.GOLD_TABLES), reset=config.reset_tables and not done)
     stages: list[tuple[str, Callable[[], object]]] = [
-        (layers.BRONZE_LOAD, lambda: layers.bronze_load(warehouse, staged.zones, staged.trips, run_id)),
+        (layers.BRONZE_LOAD, lambda: layers.bronze_load(
+            warehouse, config.zones_path, config.trips_path, run_id, staging_dir=staging,
+            trip_partitions=config.trip_partitions)),
         (layers.BRONZE_VALIDATION, lambda: gates.bronze_gate(warehouse, run_id)),
         (layers.SILVER_TRANSFORM, lambda: layers.silver_transform(warehouse, run_id, config.period)),
         (layers.SILVER_VALIDATION, lambda: gates.silver_gate(warehouse, run_id)),
@@ -104,8 +116,6 @@ def run_summary(warehouse: Warehouse, run_id: str) -> DataFrame:
 
 def log_report(warehouse: Warehouse, run_name: str | None) -> None:
     """Log the run's report line: id, date, start and end in report time, duration, status."""
-    if not LOG.isEnabledFor(logging.INFO):
-        return
     # One row for one run.
     for row in report(warehouse, run_name).collect():
         LOG.info("run %s on %s: %s to %s, %s s, %s stages, %s", row["run_id"], row["run_date"],

@@ -23,19 +23,13 @@ def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when a scan yields fewer splits than the cluster has cores.
-
-    A delivered file written as one Parquet row group is read by one task
-    whatever its size; a round-robin repartition lets the conversion that
-    follows use every core.  Inputs with at least as many splits as cores,
-    as any large dataset has, are returned unchanged, so no shuffle is added
-    at scale.
+def spread(df: DataFrame, partitions: int) -> DataFrame:
+    """Deal the rows of a file that Spark can't split out over ``partitions`` tasks.
+
+    A file written as one Parquet row group is read by one task whatever its size. This shuffles
+    every row, so use it once, when such a file is staged; other inputs are split by the scan itself.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(partitions)
 
 
 def csv_scan(

@@ -29,6 +29,7 @@ _POINTER_SCHEMA = T.StructType([
     T.StructField("paths", T.ArrayType(T.StringType())),
     T.StructField("published_at", T.TimestampNTZType()),
     T.StructField("commit_id", T.StringType()),
+    T.StructField("commit_number", T.LongType()),
 ])
 
 
@@ -41,6 +42,11 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def nothing_there(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing was written to its path yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def _new_id() -> int:
     return uuid.uuid4().int >> 65
 
@@ -67,7 +73,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._current: dict[str, str] | None = None
+        self._current: dict[str, list[str]] | None = None
+        # Versions are ordered by a rising number, so a machine whose clock lags can publish too.
+        self._commits = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str = "warehouse") -> Warehouse:
@@ -84,12 +92,15 @@ class Warehouse:
         try:
             log = self.spark.read.schema(_POINTER_SCHEMA).parquet(self.pointer_path)
             latest = log.groupBy("table_name").agg(
-                F.max_by("paths", F.struct("published_at", "commit_id")).alias("paths")
-            )
-            # One row per table: a bounded result.
-            return {r["table_name"]: list(r["paths"]) for r in latest.collect()}
-        except AnalysisException:
+                F.max_by("paths", F.struct("commit_number", "published_at", "commit_id")).alias("paths"),
+                F.max("commit_number").alias("commit_number"),
+            ).collect()  # One row per table: a bounded result.
+        except AnalysisException as error:
+            if not nothing_there(error):
+                raise
             return {}
+        self._commits = max([r["commit_number"] or 0 for r in latest], default=0)
+        return {r["table_name"]: list(r["paths"]) for r in latest}
 
     def current(self) -> dict[str, list[str]]:
         """Table name to the folders of its published version."""
@@ -168,9 +179,10 @@ class Warehouse:
     def _commit(self, written: Mapping[str, list[str]]) -> None:
         now = utc_now()
         commit = uuid.uuid4().hex
-        rows = [(name, list(paths), now, commit) for name, paths in written.items()]
-        literal_rows(self.spark, rows, _POINTER_SCHEMA).write.mode("append").parquet(self.pointer_path)
         current = self.current()
+        self._commits += 1
+        rows = [(name, list(paths), now, commit, self._commits) for name, paths in written.items()]
+        literal_rows(self.spark, rows, _POINTER_SCHEMA).write.mode("append").parquet(self.pointer_path)
         current.update(written)
         self._current = current
 
@@ -230,5 +242,7 @@ class AuditLog:
     def events(self) -> DataFrame:
         try:
             return self.spark.read.schema(S.AUDIT_EVENT_SCHEMA).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not nothing_there(error):
+                raise
             return self.spark.createDataFrame([], S.AUDIT_EVENT_SCHEMA)

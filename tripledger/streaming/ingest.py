@@ -8,50 +8,35 @@ before any of its rows are written.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger import schemas as S
 from tripledger.operators.silver import bronze_trips
-from tripledger.sources.conform import SchemaMismatch
 from tripledger.streaming.sinks import BatchTable
 
 DEFAULT_FILES_PER_BATCH = 64
 
 
-def column_count(spark: SparkSession, name: str) -> int:
-    """Columns of one Parquet file, from its footer; no row is read."""
-    try:
-        import pyarrow.parquet as pq
-        from pyarrow import fs
-
-        filesystem, path = fs.FileSystem.from_uri(name)
-        return len(pq.read_schema(path, filesystem=filesystem).names)
-    except (ImportError, OSError, ValueError):
-        return len(spark.read.parquet(name).columns)
-
-
-def _check_files(spark: SparkSession, batch: DataFrame, expected: int) -> None:
+def converted_files(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Bronze trips of a batch's files, each read with its own schema and bound by column position."""
     # One name per file of this batch, bounded by the files-per-batch limit.
-    names = [r[0] for r in batch.select(F.input_file_name()).distinct().collect()]
-    for name in names:
-        found = column_count(spark, name)
-        if found != expected:
-            raise SchemaMismatch(f"{name}: expected {expected} columns, found {found}")
+    names = sorted(r[0] for r in batch.select(F.input_file_name()).distinct().collect())
+    frames = [bronze_trips(spark.read.parquet(name)) for name in names]
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], S.BRONZE_TRIP_SCHEMA)
 
 
 def start_bronze_ingest(spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str,
                         files_per_batch: int = DEFAULT_FILES_PER_BATCH,
                         available_now: bool = True) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what has arrived and stops."""
-    expected = len(S.RAW_TRIP_SCHEMA.fields)
-
     out = BatchTable(spark, bronze_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        _check_files(spark, batch, expected)
-        out.write(bronze_trips(batch), batch_id)
+        out.write(converted_files(spark, batch), batch_id)
 
     stream = (
         spark.readStream.schema(S.RAW_TRIP_SCHEMA)

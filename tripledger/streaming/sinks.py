@@ -48,9 +48,13 @@ class BatchTable:
         return rows
 
     def _latest(self) -> DataFrame | None:
+        from tripledger.sources.warehouse import nothing_there
+
         try:
             ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not nothing_there(error):
+                raise
             return None
         return ledger.groupBy("batch_id").agg(
             F.max_by(F.struct("path", "rows"), F.struct("written_at", "path")).alias("a")
