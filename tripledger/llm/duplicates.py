@@ -201,17 +201,22 @@ def _links(docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> Da
             leads = F.pmod(F.xxhash64(F.lit(step), "key", "doc_id"), F.col("size")) < 16 ** step
         if step == 1:
             state = written(state.drop("common"), "state")
-            state = state.join(_shared_shingles(sets, state), "doc_id")
+            state = state.join(_shared_shingles(sets, state), "doc_id").join(sketches.select("doc_id", keys.alias("keys")), "doc_id")
         state = written(state.withColumn("leads", leads), "state")
         if state.isEmpty():
             return components
-        buckets = state.where("not leads").select(*buckets.columns)
-        facts = ["doc_id", "component", "n_shingles", "common"]
+        buckets = state.where("not leads").drop("component", "middle", "leads")
+        facts = ["doc_id", "component", "n_shingles", "common", *(["keys"] if step else [])]
         pairs = state.select("key", "leads", *facts).join(
             state.where("leads").select("key", *[F.col(c).alias(f"lead_{c}") for c in facts]), "key")
         shared = F.least("common", "lead_common")
         able = 100 * shared >= percent * (F.col("n_shingles") + F.col("lead_n_shingles") - shared)
-        pairs = pairs.where((F.col("component") != F.col("lead_component")) & able).select(
+        pairs = pairs.where((F.col("component") != F.col("lead_component")) & able)
+        if step:
+            # Two documents meet in many buckets; the first one they share is enough.
+            pairs = pairs.where(F.when((F.col("component") != F.col("lead_component")) & able, F.element_at(
+                F.array_intersect("keys", "lead_keys"), 1) == F.col("key")))
+        pairs = pairs.select(
             F.least("doc_id", "lead_doc_id").alias("a"), F.greatest("doc_id", "lead_doc_id").alias("b")).distinct()
         close = written(_close_sketches(_with_both(pairs, sketches, {"sketch": "sketch", "filled": "filled", "n_shingles": "n"}), percent), "close")
         found = written(_equal_enough(_with_both(close, sets, {"shingles": "set"}), percent), "found")
