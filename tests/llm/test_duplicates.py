@@ -7,7 +7,7 @@ import numpy as np
 
 from tripledger.llm.blocks import mix
 from tripledger.llm.components import connected_components
-from tripledger.llm.duplicates import estimated_similarity, near_duplicates, registers
+from tripledger.llm.duplicates import estimated_similarity, filled_bins, near_duplicates, registers
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -72,3 +72,29 @@ def test_components_of_a_long_chain(spark):
     rows = [(i, i + 1) for i in range(200)] + [(500, 400), (300, 400), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(rows, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(201)} | {300: 300, 400: 300, 500: 300}
+
+
+def test_bins_never_count_a_shared_shingle():
+    rng = np.random.default_rng(7)
+    for size, changed in ((1, 0), (1, 1), (150, 20), (5000, 400)):
+        pool = np.unique(mix(rng.integers(0, 1 << 62, size + changed).astype(np.uint64)))
+        a, b = pool[:size], pool[changed:]
+        only = int(np.bitwise_count(filled_bins(a) & ~filled_bins(b)).sum())
+        assert only <= len(np.setdiff1d(a, b))
+        assert not (filled_bins(a) & ~filled_bins(a)).any()
+    assert not filled_bins(np.array([], np.uint64)).any()
+
+
+def test_many_copies_just_under_the_threshold(documents):
+    # Most of these copies are close to all others, but only some reach the threshold.
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(150):
+        copy = list(base)
+        for _ in range(rng.choice([2, 3, 4, 5])):
+            copy[rng.randrange(120)] = f"x{rng.randrange(9)}"
+        texts.append(" ".join(copy))
+    expected, _ = plain_groups(texts, 4, 80)
+    rows = {r.doc_id: r.component_id for r in near_duplicates(documents(texts), 4).collect()}
+    assert [rows[i] for i in range(len(texts))] == expected

@@ -3,7 +3,8 @@
 A sketch splits the range of shingle hashes into buckets and keeps the smallest hash of each as a short
 floating-point register: the count of leading zeros and a few mantissa bits. Bands of registers propose
 pairs. The share of equal registers, less the equal ones expected by chance, estimates their Jaccard
-similarity, and pairs that could reach the threshold are decided on their full sets.
+similarity, and pairs that could reach the threshold are decided on their full sets. Pairs whose sets fill too many different
+bins are ruled out before, without any chance of error.
 
 Texts with equal shingle sets form one class and only one of them is compared. Within a band's bucket no
 list of all pairs is made: one document is compared with the others, documents that are already connected
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +31,7 @@ BUCKETS = 256
 MANTISSA_BITS = 10
 BAND_REGISTERS = 6
 EMPTY = 0xFFFF
+BIN_BITS = 10
 _VALUE_BITS = 64 - 8
 # For each bucket, the order in which it looks at the others when it is empty.
 _LENDERS = np.argsort(np.argsort(mix(np.arange(1, BUCKETS ** 2 + 1, dtype=np.uint64)).reshape(BUCKETS, BUCKETS), axis=1), axis=1)
@@ -64,6 +66,16 @@ def lent(sketch: np.ndarray) -> np.ndarray:
     return out
 
 
+def filled_bins(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap, in 64-bit words, of the bins that hold a shingle; the top bits of a hash name its bin.
+
+    A bin that one set fills and another leaves empty holds a shingle that the two don't share.
+    """
+    filled = np.zeros(1 << BIN_BITS, bool)
+    filled[(shingles >> np.uint64(64 - BIN_BITS)).astype(np.int64)] = True
+    return np.packbits(filled).view(np.int64)
+
+
 def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Jaccard estimates of pairs of sketches (one per row) and the registers each rests on.
 
@@ -97,11 +109,12 @@ def _shingled(docs: DataFrame, words: int, full: bool) -> DataFrame:
                     sketches = [registers(s) for s in sets]
                     columns["filled"] = pa.array([np.packbits(r != EMPTY).tobytes() for r in sketches], pa.binary())
                     columns["sketch"] = pa.array([lent(r).tobytes() for r in sketches], pa.binary())
+                    columns["bins"] = pa.array([filled_bins(s) for s in sets], pa.list_(pa.int64()))
                 yield pa.record_batch(columns)
 
     own = [("shingles", T.BinaryType())] if full else [
         ("digest_a", T.LongType()), ("digest_b", T.LongType()), ("filled", T.BinaryType()),
-        ("sketch", T.BinaryType())]
+        ("sketch", T.BinaryType()), ("bins", T.ArrayType(T.LongType()))]
     schema = T.StructType([docs.schema["doc_id"], T.StructField("n_shingles", T.LongType()),
                            *[T.StructField(*c) for c in own]])
     return docs.select("doc_id", "text").mapInArrow(run, schema)
@@ -168,6 +181,12 @@ def _shared_shingles(sets: DataFrame, among: DataFrame) -> DataFrame:
         "doc_id", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common"))
 
 
+def _unshared(own: str, other: str) -> Column:
+    """At least how many shingles of one set the other lacks, by their bins."""
+    only = F.zip_with(own, other, lambda a, b: F.bit_count(a.bitwiseAND(F.bitwise_not(b))))
+    return F.aggregate(only, F.lit(0), lambda total, n: total + n)
+
+
 def _links(docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame | None:
     """Node and component of classes that are linked with another class; None if there are no links."""
     width = 2 * BAND_REGISTERS
@@ -201,21 +220,24 @@ def _links(docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> Da
             leads = F.pmod(F.xxhash64(F.lit(step), "key", "doc_id"), F.col("size")) < 16 ** step
         if step == 1:
             state = written(state.drop("common"), "state")
-            state = state.join(_shared_shingles(sets, state), "doc_id").join(sketches.select("doc_id", keys.alias("keys")), "doc_id")
+            state = state.join(_shared_shingles(sets, state), "doc_id").join(sketches.select("doc_id", "bins", keys.alias("keys")), "doc_id")
         state = written(state.withColumn("leads", leads), "state")
         if state.isEmpty():
             return components
         buckets = state.where("not leads").drop("component", "middle", "leads")
-        facts = ["doc_id", "component", "n_shingles", "common", *(["keys"] if step else [])]
+        facts = ["doc_id", "component", "n_shingles", "common", *(["keys", "bins"] if step else [])]
         pairs = state.select("key", "leads", *facts).join(
             state.where("leads").select("key", *[F.col(c).alias(f"lead_{c}") for c in facts]), "key")
-        shared = F.least("common", "lead_common")
-        able = 100 * shared >= percent * (F.col("n_shingles") + F.col("lead_n_shingles") - shared)
-        pairs = pairs.where((F.col("component") != F.col("lead_component")) & able)
+        both = F.col("n_shingles") + F.col("lead_n_shingles")
+        able = lambda shared: 100 * shared >= percent * (both - shared)
+        wanted = (F.col("component") != F.col("lead_component")) & able(F.least("common", "lead_common"))
         if step:
-            # Two documents meet in many buckets; the first one they share is enough.
-            pairs = pairs.where(F.when((F.col("component") != F.col("lead_component")) & able, F.element_at(
-                F.array_intersect("keys", "lead_keys"), 1) == F.col("key")))
+            # Two documents meet in many buckets; the first one they share is enough. Dearer tests come last.
+            first = F.element_at(F.array_intersect("keys", "lead_keys"), 1) == F.col("key")
+            most = F.least(F.col("n_shingles") - _unshared("bins", "lead_bins"),
+                           F.col("lead_n_shingles") - _unshared("lead_bins", "bins"))
+            wanted = F.when(wanted, F.when(first, able(most)))
+        pairs = pairs.where(wanted)
         pairs = pairs.select(
             F.least("doc_id", "lead_doc_id").alias("a"), F.greatest("doc_id", "lead_doc_id").alias("b")).distinct()
         close = written(_close_sketches(_with_both(pairs, sketches, {"sketch": "sketch", "filled": "filled", "n_shingles": "n"}), percent), "close")
