@@ -8,6 +8,7 @@ import io
 import pytest
 
 from tripledger.operators import marts as M
+from tripledger.operators import quality as Q
 from tripledger.plans import catalog as C
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
@@ -62,3 +63,17 @@ def test_marts_read_only_the_columns_they_use(spark, sf0001):
 def test_hot_keys_are_pre_aggregated(spark, sf0001):
     text = plan(lazy_marts(spark, sf0001)["gold.zone_performance_summary"])
     assert "partial_count" in text or "partial_sum" in text
+
+
+@pytest.mark.parametrize("name, scans", [("mart_consistency", 5), ("constraint_primary_key", 9)])
+def test_trips_are_read_once_for_each_table(spark, sf0001, name, scans):
+    tree = plan(getattr(C, name)(spark, sf0001))
+    assert 0 < sum("Location" in line and "taxi_trips" in line for line in tree.splitlines()) <= scans
+
+
+def test_primary_key_counts_repeated_values_and_null_rows(spark):
+    rows = [(1, "a"), (1, "b"), (1, "c"), (2, "d"), (3, "e"), (3, "f"), (None, "g"), (None, "h")]
+    zones = spark.createDataFrame(rows, "location_id int, zone string")
+    found = Q.constraint_primary_key({"silver.taxi_zones": zones, "bronze.raw_taxi_zones": zones.limit(0)})
+    assert {r.table_name: (r.duplicate_keys, r.null_keys) for r in found.collect()} == {
+        "silver.taxi_zones": (2, 2), "bronze.raw_taxi_zones": (0, 0)}

@@ -121,15 +121,15 @@ def check_route_support(routes: DataFrame, min_trips: int = DEFAULT_MIN_ROUTE_TR
 
 def constraint_primary_key(tables: Mapping[str, DataFrame],
                            keys: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """Per keyed table: repeated key values and rows with a NULL key."""
+    """Per keyed table, read once: repeated key values and rows with a NULL key."""
     frames = []
     for name, df in tables.items():
         key = list((keys or {}).get(name) or S.TABLES[name].key)
         any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-        nulls = df.agg(F.lit(0).alias("d"), F.count_if(any_null).alias("n"))
-        dups = repeated_keys(df, key).agg(F.count(F.lit(1)).alias("d"), F.lit(0).alias("n"))
-        frames.append(dups.unionByName(nulls).agg(
-            F.sum("d").cast("long").alias("duplicate_keys"), F.sum("n").cast("long").alias("null_keys"),
+        values = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+        frames.append(values.agg(
+            F.count_if(~any_null & (F.col("_rows") > 1)).cast("long").alias("duplicate_keys"),
+            F.coalesce(F.sum(F.when(any_null, F.col("_rows"))), F.lit(0)).cast("long").alias("null_keys"),
         ).select(F.lit(name).alias("table_name"), F.lit(",".join(key)).alias("key_columns"),
                  "duplicate_keys", "null_keys"))
     return _union(frames)

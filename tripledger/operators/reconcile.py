@@ -128,25 +128,22 @@ def mart_consistency(clean: DataFrame, marts: Mapping[str, DataFrame]) -> DataFr
         F.sum("total_trips").alias("t"), F.sum("total_revenue").alias("r"))
     base = clean.agg(F.count(F.lit(1)).alias("t"), F.sum("total_amount").alias("r"))
 
-    def figure(df: DataFrame, measure: str, source: str, col: str) -> DataFrame:
-        return df.select(F.lit(measure).alias("measure"), F.lit(source).alias("source"),
-                         F.coalesce(F.col(col).cast(S.REVENUE), F.lit(0).cast(S.REVENUE)).alias("value"))
-
-    figures = [
-        figure(base, "trips", "clean_trips", "t"),
-        figure(daily, "trips", "daily", "t"),
-        figure(zone, "trips", "zone_pickups", "p"),
-        figure(zone, "trips", "zone_dropoffs", "d"),
-        figure(payment, "trips", "payment", "t"),
-        figure(base, "revenue", "clean_trips", "r"),
-        figure(daily, "revenue", "daily", "r"),
-        figure(hourly, "revenue", "hourly", "r"),
-        figure(zone, "revenue", "zone", "r"),
-        figure(payment, "revenue", "payment", "r"),
-    ]
-    stacked = figures[0]
-    for f in figures[1:]:
-        stacked = stacked.unionByName(f)
+    def figures(df: DataFrame, source: dict[str, tuple[str, str]]) -> DataFrame:
+        """One row of sums as a row for each figure, so that its table is read once."""
+        return df.select(F.inline(F.array(*[
+            F.struct(F.lit(measure).alias("measure"), F.lit(name).alias("source"),
+                     F.coalesce(F.col(col).cast(S.REVENUE), F.lit(0).cast(S.REVENUE)).alias("value"))
+            for col, (measure, name) in source.items()
+        ])))
+
+    stacked = figures(base, {"t": ("trips", "clean_trips"), "r": ("revenue", "clean_trips")})
+    for df, source in (
+        (daily, {"t": ("trips", "daily"), "r": ("revenue", "daily")}),
+        (hourly, {"r": ("revenue", "hourly")}),
+        (zone, {"p": ("trips", "zone_pickups"), "d": ("trips", "zone_dropoffs"), "r": ("revenue", "zone")}),
+        (payment, {"t": ("trips", "payment"), "r": ("revenue", "payment")}),
+    ):
+        stacked = stacked.unionByName(figures(df, source))
     # Ten rows: the clean-trip figure of each measure is a window over a handful of rows.
     from pyspark.sql import Window
 
