@@ -216,8 +216,8 @@ def _links(docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> Da
         if step == 0:
             leads = F.col("doc_id") == F.col("middle")
         else:
-            # Several documents at a time, 16 times as many in each step, so that few steps are needed.
-            leads = F.pmod(F.xxhash64(F.lit(step), "key", "doc_id"), F.col("size")) < 16 ** step
+            # Several documents at a time, 64 times as many in each step, so that few steps are needed.
+            leads = F.pmod(F.xxhash64(F.lit(step), "key", "doc_id"), F.col("size")) < 64 ** step
         if step == 1:
             state = written(state.drop("common"), "state")
             state = state.join(_shared_shingles(sets, state), "doc_id").join(sketches.select("doc_id", "bins", keys.alias("keys")), "doc_id")
