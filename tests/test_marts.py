@@ -101,3 +101,13 @@ def test_share_of_total(fixture):
     _, clean = fixture
     assert sorted(tuple(r) for r in M.share_of_total(clean).collect()) == sorted(
         [("Credit Card", 10, D("83.33")), ("Cash", 1, D("8.33")), ("Other", 1, D("8.33"))])
+
+
+def test_marts_from_groups_equal_marts_from_trips(fixture):
+    zones, clean = fixture
+    groups = M.trip_groups(clean)
+    assert groups.count() == 3
+    from_groups = M.build_marts(zones, groups, min_trips=1)
+    for name, mart in M.build_marts(zones, clean, min_trips=1).items():
+        assert from_groups[name].dtypes == mart.dtypes
+        assert rows_of(from_groups[name]) == rows_of(mart)

@@ -65,7 +65,8 @@ def test_hot_keys_are_pre_aggregated(spark, sf0001):
     assert "partial_count" in text or "partial_sum" in text
 
 
-@pytest.mark.parametrize("name, scans", [("mart_consistency", 5), ("constraint_primary_key", 9)])
+@pytest.mark.parametrize("name, scans", [
+    ("mart_consistency", 1), ("constraint_primary_key", 4), ("table_row_counts", 3), ("check_not_empty", 2), ("layer_row_total", 2)])
 def test_trips_are_read_once_for_each_table(spark, sf0001, name, scans):
     tree = plan(getattr(C, name)(spark, sf0001))
     assert 0 < sum("Location" in line and "taxi_trips" in line for line in tree.splitlines()) <= scans

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripledger import schemas as S
 from tripledger.operators import silver as SV
+from tripledger.sources.warehouse import Warehouse
 
 T0 = dt.datetime(2026, 1, 5, 8, 0, 0)
 
@@ -118,3 +119,25 @@ def test_zone_dimension_copies_values(spark):
     out = SV.zone_dimension(zones).drop("updated_at").orderBy("location_id").collect()
     assert [tuple(r) for r in out] == [(1, " Port ", "N/A", None), (2, "B", "ÿzone", "")]
     assert SV.zone_dimension(zones).select(F.count_distinct("updated_at")).first()[0] == 1
+
+
+def test_wide_ids_are_distinct_and_need_no_counting_pass(bronze_frame):
+    bronze = bronze_frame([c for c, *_ in CASES] * 5).repartition(3)
+    clean, issues, offsets = SV.split_silver(bronze, id_type="bigint")
+    assert offsets is None
+    for wide, narrow, key in zip((clean, issues), SV.split_silver(bronze), ("trip_id", "issue_id")):
+        assert wide.columns == narrow.columns and dict(wide.dtypes)[key] == "bigint"
+        ids = [r[key] for r in wide.collect()]
+        assert len(ids) == len(set(ids)) == narrow.count() > 0
+
+
+def test_omitted_severity_gets_its_declared_default(spark):
+    table = S.QUALITY_ISSUES.name
+    issue = spark.createDataFrame([(1, "Other", "d", "{}", T0)], "issue_id int, issue_type string, description string, "
+                                                                 "raw_data string, updated_at timestamp_ntz")
+    warehouse = Warehouse.scratch(spark, "test-defaults")
+    warehouse.publish({table: issue})
+    assert warehouse.read(table).columns == S.ISSUE_SCHEMA.fieldNames()
+    assert warehouse.read(table).first()["severity"] == "MEDIUM"
+    warehouse.publish({table: issue.withColumn("severity", F.lit(None).cast("string"))})
+    assert warehouse.read(table).first()["severity"] is None

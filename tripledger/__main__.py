@@ -27,6 +27,8 @@ def parse(argv: list[str]) -> argparse.Namespace:
     run.add_argument("--period-start", default=str(DEFAULT_PERIOD[0]))
     run.add_argument("--period-end", default=str(DEFAULT_PERIOD[1]))
     run.add_argument("--min-trips", type=int, default=DEFAULT_MIN_ROUTE_TRIPS)
+    run.add_argument("--id-type", choices=("int", "bigint"), default="int",
+                     help="type of trip and issue ids; bigint for more than 2^31 trips")
     run.add_argument("--resume", action="store_true", help="skip stages that already succeeded in this run")
 
     report = sub.add_parser("report", help="per-run report from the audit trail")
@@ -51,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
         run_name = args.run_name or medallion.manual_run_name()
         summary = medallion.run_from_files(
             spark, args.zones, args.trips, args.warehouse, run_name,
-            (args.period_start, args.period_end), args.min_trips, resume=args.resume)
+            (args.period_start, args.period_end), args.min_trips, resume=args.resume, id_type=args.id_type)
         summary.show(truncate=False)
         medallion.report(Warehouse(spark, args.warehouse), run_name).show(truncate=False)
     elif args.command == "report":

@@ -79,11 +79,13 @@ def assign_ids(rows: DataFrame, offsets: DataFrame, subset: str, name: str, dtyp
 
 
 def with_row_ids(df: DataFrame, name: str, dtype: str = "int") -> DataFrame:
-    """Append a column of distinct ids 0, 1, 2, ... in no promised order.
+    """Append a column of distinct ids in no promised order: 0, 1, 2, ... or, as ``bigint``, with gaps.
 
-    One pass counts rows per input partition; a second pass adds each row's
+    ``bigint`` ids number any count of rows in a single pass.  For others, one pass counts rows per input partition; a second pass adds each row's
     index within its partition to that partition's offset, so no global sort
     or single-partition window touches the rows.
     """
+    if dtype == "bigint":
+        return df.withColumn(name, F.monotonically_increasing_id())
     offsets = partition_offsets(df, {"_rid_all": F.lit(True)})
     return assign_ids(df, offsets, "_rid_all", name, dtype)

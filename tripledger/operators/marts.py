@@ -1,16 +1,17 @@
 """Gold marts and the aggregate operators they are built from.
 
-Every mart reads silver clean trips.  Aggregations are partial on the map
-side, so a hot zone or a hot day costs one pre-aggregated row per task in the
-shuffle, never a hot partition of raw trips.  Averages are exact means rounded
-once, half away from zero.
+Every mart reads silver clean trips, or the groups that ``trip_groups`` makes
+of them: building all marts from groups reads the trips once.  Aggregations
+are partial on the map side, so a hot zone or a hot day costs one
+pre-aggregated row per task in the shuffle, never a hot partition of raw
+trips.  Averages are exact means rounded once, half away from zero.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger import schemas as S
@@ -23,8 +24,36 @@ DEFAULT_MIN_ROUTE_TRIPS = 10
 APPROX_DISTINCT_RSD = 0.01
 
 
-def _mean(col: str, out: str):
-    return exact_mean(F.sum(col), F.count(col)).alias(out)
+# What the marts group trips by, and the measures that they sum.
+GROUP_KEYS = ("pickup_date", "pickup_hour", "pulocation_id", "dolocation_id", "payment_type_label")
+MEASURES = ("total_amount", "fare_amount", "tip_amount", "trip_distance", "trip_duration_minutes")
+
+
+def trip_groups(clean: DataFrame) -> DataFrame:
+    """Clean trips summed by date, hour, zone pair and payment label; every mart follows from these rows.
+
+    Each row has its number of trips and, per measure, the sum and (``_n``) the number of non-NULL values.
+    There are never more groups than combinations of keys, however many trips there are.
+    """
+    return clean.groupBy(*GROUP_KEYS).agg(
+        F.count(F.lit(1)).alias("trips"), *[F.sum(c).alias(c) for c in MEASURES],
+        *[F.count(c).alias(f"{c}_n") for c in MEASURES])
+
+
+def _grouped(trips: DataFrame) -> DataFrame:
+    """Groups as they are; clean trips as groups of one trip each, without a shuffle."""
+    if "trips" in trips.columns:
+        return trips
+    return trips.select(*GROUP_KEYS, F.lit(1).cast("long").alias("trips"), *MEASURES,
+                        *[F.col(c).isNotNull().cast("long").alias(f"{c}_n") for c in MEASURES])
+
+
+def _total(col: str) -> Column:
+    return F.sum(col).cast(S.REVENUE)
+
+
+def _mean(col: str, out: str) -> Column:
+    return exact_mean(_total(col), F.sum(f"{col}_n")).alias(out)
 
 
 def daily_trip_summary(clean: DataFrame, updated_at: dt.datetime | None = None) -> DataFrame:
@@ -33,9 +62,9 @@ def daily_trip_summary(clean: DataFrame, updated_at: dt.datetime | None = None)
     Distinct zones are counted from per-group sets, which stay as small as
     the zone dimension whatever the number of trips.
     """
-    return clean.groupBy(F.col("pickup_date").alias("summary_date")).agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        F.sum("total_amount").cast(S.REVENUE).alias("total_revenue"),
+    return _grouped(clean).groupBy(F.col("pickup_date").alias("summary_date")).agg(
+        F.sum("trips").alias("total_trips"),
+        _total("total_amount").alias("total_revenue"),
         _mean("fare_amount", "avg_fare"),
         _mean("trip_distance", "avg_trip_distance"),
         _mean("trip_duration_minutes", "avg_duration_min"),
@@ -46,8 +75,8 @@ def daily_trip_summary(clean: DataFrame, updated_at: dt.datetime | None = None)
 
 def hourly_demand_summary(clean: DataFrame, updated_at: dt.datetime | None = None) -> DataFrame:
     """Per hour of day: mean and peak trips per date having trips in that hour, and revenue."""
-    per_date = clean.groupBy("pickup_hour", "pickup_date").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
+    per_date = _grouped(clean).groupBy("pickup_hour", "pickup_date").agg(
+        F.sum("trips").alias("trips"), _total("total_amount").alias("revenue")
     )
     return per_date.groupBy(F.col("pickup_hour").alias("hour_slot")).agg(
         exact_mean(F.sum("trips"), F.count("trips")).alias("avg_trips"),
@@ -56,28 +85,25 @@ def hourly_demand_summary(clean: DataFrame, updated_at: dt.datetime | None = Non
     ).withColumn("updated_at", stamp(updated_at))
 
 
-def zone_roles(clean: DataFrame) -> DataFrame:
-    """Each trip as a pickup row and a dropoff row keyed by zone; amounts ride on the pickup row."""
-    none = F.lit(None).cast(S.MONEY)
-    return clean.select(F.inline(F.array(
-        F.struct(F.col("pulocation_id").alias("location_id"), F.lit(True).alias("is_pickup"),
-                 F.col("total_amount"), F.col("fare_amount"), F.col("tip_amount")),
-        F.struct(F.col("dolocation_id").alias("location_id"), F.lit(False).alias("is_pickup"),
-                 none.alias("total_amount"), none.alias("fare_amount"), none.alias("tip_amount")),
-    )))
-
-
 def zone_activity(clean: DataFrame) -> DataFrame:
-    """Per zone used by a trip: pickups, dropoffs, and pickup sums and non-NULL counts, in one scan."""
-    return zone_roles(clean).groupBy("location_id").agg(
-        F.count_if(F.col("is_pickup")).alias("pickups"),
-        F.count_if(~F.col("is_pickup")).alias("dropoffs"),
-        F.sum("total_amount").alias("revenue_sum"),
-        F.count("total_amount").alias("revenue_n"),
-        F.sum("fare_amount").alias("fare_sum"),
-        F.count("fare_amount").alias("fare_n"),
-        F.sum("tip_amount").alias("tip_sum"),
-        F.count("tip_amount").alias("tip_n"),
+    """Per zone used by a trip: pickups, dropoffs, and pickup sums and non-NULL counts, in one scan.
+
+    Each row counts once for its pickup zone and once for its dropoff zone; amounts belong to the pickup.
+    """
+    measures = [c for m in ("total_amount", "fare_amount", "tip_amount") for c in (m, f"{m}_n")]
+    roles = _grouped(clean).select(F.inline(F.array(
+        F.struct(F.col("pulocation_id").alias("location_id"), F.lit(True).alias("is_pickup")),
+        F.struct(F.col("dolocation_id").alias("location_id"), F.lit(False).alias("is_pickup")),
+    )), "trips", *measures)
+    at_pickup = lambda c: F.sum(F.when(F.col("is_pickup"), F.col(c)))
+    return roles.groupBy("location_id").agg(
+        F.coalesce(at_pickup("trips"), F.lit(0)).alias("pickups"),
+        F.sum(F.when(F.col("is_pickup"), 0).otherwise(F.col("trips"))).alias("dropoffs"),
+        at_pickup("total_amount").cast(S.REVENUE).alias("revenue_sum"),
+        at_pickup("fare_amount").cast(S.REVENUE).alias("fare_sum"),
+        at_pickup("fare_amount_n").alias("fare_n"),
+        at_pickup("tip_amount").cast(S.REVENUE).alias("tip_sum"),
+        at_pickup("tip_amount_n").alias("tip_n"),
     )
 
 
@@ -151,11 +177,10 @@ def zone_trip_join(zones: DataFrame, clean: DataFrame) -> DataFrame:
 
 def payment_behavior_summary(clean: DataFrame, updated_at: dt.datetime | None = None) -> DataFrame:
     """Per payment label: trips, revenue, exact mean tip (0 when all NULL) and share of all trips."""
-    per_label = clean.groupBy("payment_type_label").agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        F.sum("total_amount").alias("revenue"),
-        F.sum("tip_amount").alias("tip_sum"),
-        F.count("tip_amount").alias("tip_n"),
+    per_label = _grouped(clean).groupBy("payment_type_label").agg(
+        F.sum("trips").alias("total_trips"),
+        _total("total_amount").alias("revenue"),
+        _mean("tip_amount", "tip_mean"),
     )
     # One row per label: the grand total is a window over a handful of rows.
     everyone = F.sum("total_trips").over(Window.partitionBy())
@@ -163,7 +188,7 @@ def payment_behavior_summary(clean: DataFrame, updated_at: dt.datetime | None =
         "payment_type_label",
         "total_trips",
         zero_if_null(F.col("revenue"), S.REVENUE).alias("total_revenue"),
-        zero_if_null(exact_mean(F.col("tip_sum"), F.col("tip_n")), S.MONEY).alias("avg_tip"),
+        zero_if_null(F.col("tip_mean"), S.MONEY).alias("avg_tip"),
         share_pct(F.col("total_trips"), everyone).alias("percentage_of_total"),
         stamp(updated_at).alias("updated_at"),
     )
@@ -178,15 +203,13 @@ def share_of_total(clean: DataFrame) -> DataFrame:
 
 
 def route_counts(clean: DataFrame) -> DataFrame:
-    """Per directed (pickup, dropoff) zone pair: trips and the sums behind the route means."""
-    return clean.groupBy(
+    """Per directed (pickup, dropoff) zone pair: trips and the route means."""
+    return _grouped(clean).groupBy(
         F.col("pulocation_id").alias("pickup_zone_id"), F.col("dolocation_id").alias("dropoff_zone_id")
     ).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.sum("fare_amount").alias("fare_sum"),
-        F.count("fare_amount").alias("fare_n"),
-        F.sum("trip_duration_minutes").alias("duration_sum"),
-        F.count("trip_duration_minutes").alias("duration_n"),
+        F.sum("trips").alias("trip_count"),
+        _mean("fare_amount", "avg_fare"),
+        _mean("trip_duration_minutes", "avg_duration"),
     )
 
 
@@ -203,8 +226,8 @@ def route_performance_summary(clean: DataFrame, updated_at: dt.datetime | None =
         "pickup_zone_id",
         "dropoff_zone_id",
         "trip_count",
-        exact_mean(F.col("fare_sum"), F.col("fare_n")).alias("avg_fare"),
-        exact_mean(F.col("duration_sum"), F.col("duration_n")).alias("avg_duration"),
+        "avg_fare",
+        "avg_duration",
         stamp(updated_at).alias("updated_at"),
     )
 
@@ -231,7 +254,7 @@ def approx_daily_zone_counts(clean: DataFrame, rsd: float = APPROX_DISTINCT_RSD)
 
 def build_marts(zones: DataFrame, clean: DataFrame, updated_at: dt.datetime | None = None,
                 min_trips: int = DEFAULT_MIN_ROUTE_TRIPS) -> dict[str, DataFrame]:
-    """The five gold marts by table name."""
+    """The five gold marts by table name; pass ``trip_groups``, written once, to read the trips only once."""
     return {
         S.DAILY_MART.name: daily_trip_summary(clean, updated_at),
         S.HOURLY_MART.name: hourly_demand_summary(clean, updated_at),

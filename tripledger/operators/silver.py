@@ -123,14 +123,19 @@ def quarantine_trips(bronze: DataFrame, period=None, updated_at: dt.datetime | N
     return with_row_ids(rows, "issue_id").select(*S.ISSUE_SCHEMA.fieldNames())
 
 
-def split_silver(bronze: DataFrame, period=None, updated_at: dt.datetime | None = None
-                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
+def split_silver(bronze: DataFrame, period=None, updated_at: dt.datetime | None = None,
+                 id_type: str = "int") -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """Clean trips and quarantine records of one bronze table, with ids from one counting pass.
 
     Returns (clean trips, quarantine records, id offsets).  The offsets are a
     small table (one row per bronze partition) shared by both outputs; cache it
-    when both are written, so bronze is counted once.
+    when both are written, so bronze is counted once.  With ``id_type``
+    ``bigint`` there is no limit of 2^31 rows, no counting pass and no offsets.
     """
+    if id_type == "bigint":
+        clean = with_row_ids(clean_trips(bronze, period, updated_at, with_ids=False), "trip_id", id_type)
+        issues = with_row_ids(quarantine_trips(bronze, period, updated_at, with_ids=False), "issue_id", id_type)
+        return clean.select(*S.CLEAN_TRIP_SCHEMA.fieldNames()), issues.select(*S.ISSUE_SCHEMA.fieldNames()), None
     rules = R.trip_rules(period)
     ok = R.valid(rules)
     offsets = partition_offsets(bronze, {"_clean_offset": ok, "_issue_offset": ~ok})

@@ -38,7 +38,7 @@ REPORT_RUN_NAME = "scheduled__2026-02-01T00:00:00+00:00"
 
 
 class Sources:
-    """The delivered tables of one folder and the layers derived from them, all lazy."""
+    """The delivered tables of one folder and the layers derived from them, lazy but for ``trip_groups``."""
 
     def __init__(self, spark: SparkSession, folder: str, period=None):
         self.spark = spark
@@ -102,8 +102,13 @@ class Sources:
     def audit(self) -> DataFrame:
         return A.audit_current_state(self.audit_events)
 
+    @cached_property
+    def trip_groups(self) -> DataFrame:
+        """Clean trips summed for the marts; written when first asked for."""
+        return layers.written_trip_groups(self.clean)
+
     def marts(self) -> dict[str, DataFrame]:
-        return M.build_marts(self.zones, self.clean, self.updated_at)
+        return M.build_marts(self.zones, self.trip_groups, self.updated_at)
 
 
 def _src(spark: SparkSession, folder: str) -> Sources:

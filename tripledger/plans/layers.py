@@ -22,6 +22,7 @@ from tripledger.operators import quality as Q
 from tripledger.operators import silver as SV
 from tripledger.operators.audit import audit_current_state
 from tripledger.operators.staging import fill_unknown, snake_case_columns
+from tripledger.session import scratch_folder
 from tripledger.sources.files import csv_scan, parquet_scan, save_frame, source_row_count, spread
 from tripledger.sources.warehouse import Attempt, Warehouse, utc_now
 
@@ -246,13 +247,18 @@ def _raise_on_violations(results: list[DataFrame]) -> None:
         raise ConstraintViolation(f"constraints violated: {detail}")
 
 
-def build_silver(warehouse: Warehouse, period=None, updated_at: dt.datetime | None = None) -> dict[str, int]:
-    """Zone dimension, clean trips and quarantine from bronze, checked and published together."""
+def build_silver(warehouse: Warehouse, period=None, updated_at: dt.datetime | None = None,
+                 id_type: str = "int") -> dict[str, int]:
+    """Zone dimension, clean trips and quarantine from bronze, checked and published together.
+
+    ``id_type`` is the type of trip and issue ids; more than 2^31 rows need ``bigint``.
+    """
     stamp_at = updated_at or utc_now()
     bronze_t = warehouse.read(S.BRONZE_TRIPS.name)
-    clean, issues, offsets = SV.split_silver(bronze_t, period, stamp_at)
+    clean, issues, offsets = SV.split_silver(bronze_t, period, stamp_at, id_type)
     # One counting pass over bronze serves the ids of both outputs.
-    offsets.cache().count()
+    if offsets is not None:
+        offsets.cache().count()
     try:
         frames = {
             S.SILVER_ZONES.name: SV.zone_dimension(warehouse.read(S.BRONZE_ZONES.name), stamp_at),
@@ -261,24 +267,32 @@ def build_silver(warehouse: Warehouse, period=None, updated_at: dt.datetime | No
         }
         return warehouse.publish(frames, tag="silver", checks=silver_constraints)
     finally:
-        offsets.unpersist()
+        if offsets is not None:
+            offsets.unpersist()
 
 
 def silver_transform(warehouse: Warehouse, run_id: str, period=None,
-                     updated_at: dt.datetime | None = None) -> DataFrame:
+                     updated_at: dt.datetime | None = None, id_type: str = "int") -> DataFrame:
     """Build silver, audited as ``silver_transform`` with the clean trip count."""
     with audited(warehouse, run_id, SILVER_TRANSFORM, S.CLEAN_TRIPS.name) as attempt:
-        counts = build_silver(warehouse, period, updated_at)
+        counts = build_silver(warehouse, period, updated_at, id_type)
         attempt.rows_affected = counts[S.CLEAN_TRIPS.name]
     return _summary(warehouse.spark, counts)
 
 
+def written_trip_groups(clean: DataFrame) -> DataFrame:
+    """The groups that all marts follow from, written once below the shared folder and read back."""
+    path = scratch_folder(clean.sparkSession, "trip-groups")
+    M.trip_groups(clean).write.parquet(path)
+    return clean.sparkSession.read.parquet(path)
+
+
 def build_gold(warehouse: Warehouse, min_trips: int = M.DEFAULT_MIN_ROUTE_TRIPS,
                updated_at: dt.datetime | None = None) -> dict[str, int]:
     """The five marts from silver, checked and published together; earlier rows never survive."""
     zones = warehouse.read(S.SILVER_ZONES.name)
-    clean = warehouse.read(S.CLEAN_TRIPS.name)
-    frames = M.build_marts(zones, clean, updated_at or utc_now(), min_trips)
+    trips = written_trip_groups(warehouse.read(S.CLEAN_TRIPS.name))
+    frames = M.build_marts(zones, trips, updated_at or utc_now(), min_trips)
     return warehouse.publish(frames, tag="gold", checks=lambda f: gold_constraints(f, zones))
 
 

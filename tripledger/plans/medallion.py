@@ -30,7 +30,7 @@ LOG = logging.getLogger("tripledger")
 
 @dataclass
 class RunConfig:
-    """Inputs of one run."""
+    """Inputs of one run; ``id_type`` must be ``bigint`` for more than 2^31 trips."""
 
     zones_path: str
     trips_path: str
@@ -39,6 +39,7 @@ class RunConfig:
     min_trips: int = DEFAULT_MIN_ROUTE_TRIPS
     reset_tables: bool = False
     trip_partitions: int | None = None
+    id_type: str = "int"
 
 
 def completed_stages(warehouse: Warehouse, run_id: str) -> set[str]:
@@ -82,7 +83,8 @@ def medallion_run(warehouse: Warehouse, config: RunConfig, staging_dir: str | No
             warehouse, config.zones_path, config.trips_path, run_id, staging_dir=staging,
             trip_partitions=config.trip_partitions)),
         (layers.BRONZE_VALIDATION, lambda: gates.bronze_gate(warehouse, run_id)),
-        (layers.SILVER_TRANSFORM, lambda: layers.silver_transform(warehouse, run_id, config.period)),
+        (layers.SILVER_TRANSFORM, lambda: layers.silver_transform(
+            warehouse, run_id, config.period, id_type=config.id_type)),
         (layers.SILVER_VALIDATION, lambda: gates.silver_gate(warehouse, run_id)),
         (layers.GOLD_BUILD, lambda: layers.gold_build(warehouse, run_id, config.min_trips)),
         (layers.GOLD_VALIDATION, lambda: gates.gold_gate(warehouse, run_id, config.min_trips)),
@@ -137,9 +139,9 @@ def manual_run_name() -> str:
 
 def run_from_files(spark: SparkSession, zones_path: str, trips_path: str, warehouse_root: str,
                    run_name: str | None = None, period=None, min_trips: int = DEFAULT_MIN_ROUTE_TRIPS,
-                   resume: bool = False) -> DataFrame:
+                   resume: bool = False, id_type: str = "int") -> DataFrame:
     """Convenience entry point: run the whole pipeline into the warehouse at ``warehouse_root``."""
     config = RunConfig(zones_path, trips_path, run_name or manual_run_name(),
-                       Period.of(period), min_trips)
+                       Period.of(period), min_trips, id_type=id_type)
     return medallion_run(Warehouse(spark, warehouse_root), config, resume=resume)
 

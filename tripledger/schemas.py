@@ -209,6 +209,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     widths: dict[str, int] = field(default_factory=dict)
     references: dict[str, str] = field(default_factory=dict)
+    defaults: dict[str, str] = field(default_factory=dict)
 
     @property
     def layer(self) -> str:
@@ -234,7 +235,8 @@ CLEAN_TRIPS = TableSpec(
 )
 QUALITY_ISSUES = TableSpec("silver.data_quality_issues", ISSUE_SCHEMA, key=("issue_id",),
                            required=("issue_id", "issue_type"),
-                           widths={"issue_type": 50, "severity": 20})
+                           widths={"issue_type": 50, "severity": 20},
+                           defaults={"severity": "MEDIUM"})
 DAILY_MART = TableSpec("gold.daily_trip_summary", DAILY_SCHEMA, key=("summary_date",),
                        required=("summary_date", "total_trips", "total_revenue"))
 HOURLY_MART = TableSpec("gold.hourly_demand_summary", HOURLY_SCHEMA, key=("hour_slot",),

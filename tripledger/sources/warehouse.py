@@ -67,6 +67,15 @@ def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -
     return spark.range(1).select(F.inline(F.array(*structs)))
 
 
+def with_defaults(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with the declared default of each column that it omits; columns that are there stay, NULLs too."""
+    spec = S.TABLES.get(table)
+    omitted = {c: F.lit(v) for c, v in (spec.defaults if spec else {}).items() if c not in df.columns}
+    if not omitted:
+        return df
+    return df.withColumns(omitted).select([c for c in spec.schema.fieldNames() if c in df.columns or c in omitted])
+
+
 class Warehouse:
     """Tables named ``layer.table`` stored as versioned Parquet under ``root``."""
 
@@ -147,7 +156,8 @@ class Warehouse:
         """Write tables as new versions, check them, then switch all of them at once.
 
         A table named in ``append`` keeps its current folders and gains the
-        new one, so appending never rewrites earlier rows.  Returns rows written
+        new one, so appending never rewrites earlier rows.  Omitted columns get
+        their declared defaults.  Returns rows written
         per table, counted while writing.  If a write or a check raises, no
         pointer moves and the previous versions stay current.
         """
@@ -162,6 +172,7 @@ class Warehouse:
                 self.version_path(name, version))
             return int(seen.get["rows"])
 
+        frames = {name: with_defaults(df, name) for name, df in frames.items()}
         # The tables of one step are independent jobs; submitting them together
         # lets small tables share the cluster instead of running one after another.
         with ThreadPoolExecutor(max_workers=max(1, min(len(frames), MAX_CONCURRENT_WRITES))) as pool:
