@@ -8,6 +8,7 @@ import pytest
 from tests.conftest import as_multiset
 from tripledger.operators import reference_sql as R
 from tripledger.plans import catalog as C
+from tripledger.plans.gates import GateFailed
 
 QUERIES = {
     "valid_trips": C.valid_trips,
@@ -72,10 +73,8 @@ QUERIES = {
     "column_defaults": C.column_defaults,
     "medallion_run": C.medallion_run,
 }
-# Queries that run the layer jobs into a new warehouse; compared on one scale to keep the suite short.
-JOBS = {"parquet_sink", "csv_sink", "delimited_export", "source_row_count", "stage_sources", "load_trips_parquet",
-        "bronze_load", "bronze_gate", "silver_transform", "silver_gate", "trip_surrogate_keys", "gold_build",
-        "gold_gate", "column_defaults", "medallion_run"}
+# Jobs that a gate must stop on the irregular tables, whose trips lack timestamps.
+GATED = {"bronze_gate", "medallion_run"}
 # Columns a statement cannot state: run timestamps and generated ids.
 UNSTATED = ("updated_at", "route_id")
 STATEMENTS = {**R.REFERENCE_SQL, **R.MART_SQL}
@@ -91,9 +90,11 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_query_equals_statement(spark, data_dir, name, scale):
-    if scale == "odd" and name in JOBS:
-        pytest.skip("layer jobs are compared on sf0.01; their failure paths are tested on built rows")
     folder = f"{data_dir}/{scale}"
+    if scale == "odd" and name in GATED:
+        with pytest.raises(GateFailed, match="null_timestamps"):
+            QUERIES[name](spark, folder)
+        return
     df = QUERIES[name](spark, folder)
     df = df.drop(*[c for c in UNSTATED if c in df.columns])
     rel = duck(folder).sql(STATEMENTS[name])
