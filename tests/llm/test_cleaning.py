@@ -1,6 +1,7 @@
 """Line rules, document figures against plain Python, and the verdict."""
 
 import re
+from pydoc_data.topics import topics
 
 import pytest
 
@@ -20,6 +21,18 @@ def test_line_rules(line, fault):
     assert line_fault(line) == fault
 
 
+def test_long_lines_fail_for_repetition_only(documents):
+    words = " ".join(topics[name] for name in sorted(topics)).split()[:20000]
+    assert len(words) == 20000 and len(set(words)) < 0.3 * len(words)
+    manual = " ".join(words)
+    assert line_fault(manual) is None
+    passage = " ".join(words[:400])
+    assert line_fault(" ".join([passage] * 20)) == "repetition"
+    assert line_fault("to be or not to be " * 3000) == "repetition"
+    row = clean_lines(documents([manual])).first()
+    assert row.kept and row.n_kept_words == 20000 and row.clean_text == manual
+
+
 def plain(text):
     words = WORD.findall(text)
     grams = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ CLOSING = frozenset(".!?:;,\"'”’»)]…。！？")
 SEPARATORS = "|»›•"
 SYMBOLS = "#*$%&<>{}=~^\\"
 WORD = re.compile("[^\x20\x09-\x0D]+")
+STRETCH_WORDS = 200
+PHRASE_WORDS = 8
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 
@@ -46,6 +49,21 @@ class CleaningRules:
     least_distinct_share: float = 0.3
 
 
+def _repetitive(words: list[str], least_distinct: float) -> bool:
+    """Whether too few words are distinct in stretches of a fixed length, or too few phrases in the whole line.
+
+    The distinct share of single words falls in any text as it grows, so it's only taken within stretches.
+    Phrases of several words hardly recur in good text of any length; they show long passages said again.
+    """
+    n = len(words)
+    if len(set(words)) >= least_distinct * n:
+        return False
+    if sum(len(set(words[i:i + STRETCH_WORDS])) for i in range(0, n, STRETCH_WORDS)) < least_distinct * n:
+        return True
+    phrases = np.fromiter(map(hash, zip(*[islice(words, k, None) for k in range(PHRASE_WORDS)])), np.int64)
+    return len(np.unique(phrases)) < least_distinct * len(phrases)
+
+
 def line_fault(line: str, rules: CleaningRules = CleaningRules()) -> str | None:
     """Why a line fails, or None: boilerplate, navigation, symbols, shouting, repetition or punctuation.
 
@@ -66,7 +84,7 @@ def line_fault(line: str, rules: CleaningRules = CleaningRules()) -> str | None:
         return "symbols"
     if n >= 5 and sum(map(str.isupper, words)) > rules.most_capital_share * n:
         return "shouting"
-    if n >= 10 and len(set(words)) < rules.least_distinct_share * n:
+    if n >= 10 and _repetitive(words, rules.least_distinct_share):
         return "repetition"
     if n < 4 and line.rstrip()[-1] not in CLOSING:
         return "punctuation"
