@@ -29,9 +29,16 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
-    copies = near_duplicates(docs).where("not kept")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each near-duplicate group, also if several rows have the same doc_id."""
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        rows = docs.withColumn("_row", F.col("doc_id"))
+    else:
+        # Rows are told apart by their place in the order of doc_id, so that the smallest still stays.
+        order = ["doc_id", F.xxhash64("text")]
+        rows = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows = written(rows.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    copies = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("not kept")
+    return rows.join(copies.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -37,3 +37,12 @@ def test_stages(spark, folder):
     assert text.text.endswith("Write to <EMAIL> now.") and text.n_chars == len(text.text)
     packed = corpus_pipeline.run(spark, folder).collect()
     assert {r.doc_id for r in packed} == {0, 2, 7}
+
+
+def test_rows_with_the_same_id(spark):
+    """Copies go whatever their ids; other texts stay even if they share an id with a copy."""
+    texts = [(5, story("a")), (5, story("a")), (5, story("b")), (7, story("a")), (7, story("c")), (8, None), (3, story("d"))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in left.collect()} == {texts[i] for i in (0, 2, 4, 5, 6)} and left.count() == 5
