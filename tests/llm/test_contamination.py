@@ -65,3 +65,15 @@ def test_documents(documents, spark):
         assert all(r.coverage == 1 for r in found)
     assert contaminated(documents([]), bench).collect() == []
     assert contaminated(documents(texts), bench.limit(0)).collect() == []
+
+
+def test_short_items_and_scripts_without_spaces(documents, spark):
+    chinese, japanese, thai = "长江是亚洲最长的河流，流经十一个省份。", "富士山は日本で一番高い山です", "แม่น้ำเจ้าพระยาไหลผ่านกรุงเทพ"
+    items = [chinese, japanese, thai, "Who wrote Hamlet?", "seven tall grey herons stood—quite still—there", "河流", "..."]
+    bench = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    texts = [f"很久以前有人说过{chinese}后来大家都忘记了。", f"昔の人は{japanese}と言いました。", f"เขาบอกว่า{thai}ทุกวัน",
+             "They asked: “who wrote Hamlet”, and who wrote Hamlet first.", "Seven tall grey herons stood – quite still – there.",
+             "Hamlet wrote: who?", "who wrote Hamlet", "没有别的", None]
+    rows = contaminated(documents(texts), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(0, 0), (0, 5), (1, 1), (2, 2), (3, 3), (4, 4), (6, 3)]
+    assert all(r.coverage == 1 for r in rows)

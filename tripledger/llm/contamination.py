@@ -13,11 +13,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripledger.llm.blocks import text_blocks, windows
+from tripledger.llm.blocks import TextBlock, text_blocks, windows
 from tripledger.llm.tables import written
 
 SEED_WORDS = 5
@@ -28,6 +29,18 @@ _FILTER_BITS = 1 << 20
 # ASCII bytes that are no letters or digits part words, so that punctuation and quotes don't matter.
 NOT_ALNUM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
+# Scripts that put no spaces between words (each character is a word), and other marks that part words.
+_APART = (r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
+          r"|[^\x00-\x7F\pL\pM\pN\pC]")
+
+
+def _word_blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
+    """Blocks of text in which ASCII bytes alone part the words of every script."""
+    at = batch.schema.get_field_index("text")
+    for rows, _ in text_blocks(batch):
+        apart = pc.replace_substring_regex(rows.column(at).cast(pa.large_string()), _APART, r" \1 ")
+        yield from text_blocks(rows.set_column(at, "text", apart))
+
 
 def tiles(text_at: np.ndarray, item_at: np.ndarray, seed: int, item_words: int) -> list[tuple[int, int, int]]:
     """Greedy tiling of one document and one item from their shared seeds (places in text and in item).
@@ -65,23 +78,12 @@ def tiles(text_at: np.ndarray, item_at: np.ndarray, seed: int, item_words: int)
     return found
 
 
-class _Seeds:
-    """Hashed windows of some items, with the item and place of each."""
+class _Windows:
+    """Hashed windows of one size from some items, with the item and place of each."""
 
-    def __init__(self, texts: list[str | None], seed: int):
-        batch = pa.record_batch({"text": pa.array([(t or "").lower() for t in texts], pa.string())})
-        hashes, items, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        self.words: list[int] = []
-        for _, block in text_blocks(batch):
-            words = block.runs(NOT_ALNUM)
-            grams, bounds = windows(words.hashes(), words.bounds, seed)
-            counts = np.diff(bounds)
-            hashes.append(grams)
-            items.append(np.repeat(np.arange(len(counts)) + len(self.words), counts))
-            places.append(np.arange(len(grams)) - np.repeat(bounds[:-1], counts))
-            self.words += np.diff(words.bounds).tolist()
-        order = np.argsort(np.concatenate(hashes))
-        self.hashes, self.items, self.places = (np.concatenate(x)[order] for x in (hashes, items, places))
+    def __init__(self, hashes: np.ndarray, items: np.ndarray, places: np.ndarray):
+        order = np.argsort(hashes)
+        self.hashes, self.items, self.places = hashes[order], items[order], places[order]
         self.filter = np.zeros(_FILTER_BITS, bool)
         self.filter[(self.hashes & np.uint64(_FILTER_BITS - 1)).astype(np.int64)] = True
 
@@ -94,6 +96,26 @@ class _Seeds:
         return np.repeat(at, count), self.items[which], self.places[which]
 
 
+class _Seeds:
+    """Windows of the seed length from all items that have one, and each shorter item as a window of its own length."""
+
+    def __init__(self, texts: list[str | None], seed: int):
+        batch = pa.record_batch({"text": pa.array([(t or "").lower() for t in texts], pa.string())})
+        found: dict[int, list[tuple[np.ndarray, ...]]] = {}
+        self.words: list[int] = []
+        for _, block in _word_blocks(batch):
+            words = block.runs(NOT_ALNUM)
+            hashes, sizes = words.hashes(), np.diff(words.bounds)
+            for size in np.unique(np.minimum(sizes[sizes > 0], seed)).tolist():
+                grams, bounds = windows(hashes, words.bounds, size)
+                item = np.repeat(np.arange(len(sizes)), np.diff(bounds))
+                own = np.minimum(sizes[item], seed) == size
+                places = np.arange(len(grams)) - bounds[:-1][item]
+                found.setdefault(size, []).append((grams[own], item[own] + len(self.words), places[own]))
+            self.words += sizes.tolist()
+        self.by_size = {size: _Windows(*map(np.concatenate, zip(*parts))) for size, parts in found.items()}
+
+
 COUNTS = ("item_words", "covered_words", "longest_tile", "tiles")
 
 
@@ -104,23 +126,27 @@ def _against_block(docs: DataFrame, items: list, item_type: T.StructField, seed:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds, names = table.value
         for batch in batches:
-            for rows, block in text_blocks(batch):
+            for rows, block in _word_blocks(batch):
                 words = block.runs(NOT_ALNUM)
-                grams, bounds = windows(words.hashes(), words.bounds, seed)
-                at, item, place = seeds.hits(grams)
-                doc = np.searchsorted(bounds, at, "right") - 1
-                order = np.lexsort((item, doc))
-                doc, item, at, place = doc[order], item[order], at[order] - bounds[doc[order]], place[order]
-                heads = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(item) != 0))[:len(doc)])
-                out = []
-                for h, e in zip(heads, np.append(heads[1:], len(doc))):
-                    total = seeds.words[item[h]]
-                    if len(np.unique(place[h:e])) * min(seed, total) < least * total:
-                        continue  # even tiles that never touch could not cover enough
-                    found = tiles(at[h:e], place[h:e], seed, total)
-                    covered = sum(t[2] for t in found)
-                    if covered >= least * total:
-                        out.append((int(doc[h]), names[item[h]], total, covered, found[0][2], len(found)))
+                hashes, out = words.hashes(), []
+                for size, known in seeds.by_size.items():
+                    grams, bounds = windows(hashes, words.bounds, size)
+                    at, item, place = known.hits(grams)
+                    doc = np.searchsorted(bounds, at, "right") - 1
+                    order = np.lexsort((item, doc))
+                    doc, item, at, place = doc[order], item[order], at[order] - bounds[doc[order]], place[order]
+                    heads = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(item) != 0))[:len(doc)])
+                    if size < seed:  # one window is the whole item
+                        out += [(int(doc[h]), names[item[h]], size, size, size, 1) for h in heads]
+                        continue
+                    for h, e in zip(heads, np.append(heads[1:], len(doc))):
+                        total = seeds.words[item[h]]
+                        if len(np.unique(place[h:e])) * seed < least * total:
+                            continue  # even tiles that never touch could not cover enough
+                        found = tiles(at[h:e], place[h:e], seed, total)
+                        covered = sum(t[2] for t in found)
+                        if covered >= least * total:
+                            out.append((int(doc[h]), names[item[h]], total, covered, found[0][2], len(found)))
                 columns = list(zip(*out)) or [()] * 6
                 yield pa.record_batch([
                     rows.column("doc_id").take(pa.array(columns[0], pa.int64())), pa.array(columns[1], item_kind),
@@ -137,8 +163,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, seed: int = SEED_WORDS,
     """Pairs of a document and a benchmark item (item_id, text) of which it holds a large enough share.
 
     Returns doc_id, item_id, item_words, covered_words, longest_tile, tiles and coverage, one row per pair; repeated
-    rows of either table give repeated pairs. Case and punctuation don't count. NULL and empty texts match nothing,
-    and an item shorter than a seed matches only a document that consists of the same words.
+    rows of either table give repeated pairs. Case and punctuation don't count; in scripts without spaces each
+    character is a word. NULL and empty texts match nothing. An item shorter than a seed matches every document that
+    holds all its words in a row.
 
     The benchmark is held against all documents in blocks of about ``block_bytes``, so what each task holds is
     bounded however large the benchmark is; one pass over the documents is made for each block.
