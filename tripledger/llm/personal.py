@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import product
 
 import ahocorasick
 import pyarrow as pa
@@ -20,18 +21,26 @@ from pyspark.sql import types as T
 from tripledger.llm.blocks import text_blocks
 
 # In the order in which spans with the same start are listed.
-KINDS = ("email", "ip", "card", "phone", "login", "password", "key", "account")
+KINDS = ("email", "ip", "card", "phone", "login", "password", "key", "account", "secret")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED_NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 SPACED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@[^\s/@]+")
-SECRET = re.compile(r"[^\s\"',;&]{6,}")
+ASSIGNED = re.compile(r"""(?:\\?["'`])?[ \t]{0,20}(?P<sign>=>|:=|={1,3}|:)[ \t]{0,20}(?P<quote>\\?["'`])?""")
+PASSWORD = re.compile(r"[^\s\"',;&]{6,}")
+PASSWORD_WITH_DIGIT = re.compile(r"(?=[^\s\"',;&0-9]{0,64}[0-9])[^\s\"',;&]{6,}")
+QUOTED_PASSWORD = {q: re.compile(rf"[^\s{q}][^\n{q}]{{4,126}}[^\s\\{q}](?=\\?{q})") for q in "\"'`"}
+# Long, with letters and digits, and no call or index: names of variables and functions in code are no secrets.
+SECRET = re.compile(r"(?=[A-Za-z_+/~-]*[0-9])(?=[0-9_+/~-]*[A-Za-z])[A-Za-z0-9_+/~-]{16,}+(?:\.[A-Za-z0-9_-]++)*+=*+(?![(\[])")
 ACCESS_KEY = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
 BANK_ACCOUNT = re.compile(r"[ :#]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
-CUES = {"@": "@", "+": "+", "://": "scheme", "password=": "password", "passwd=": "password", "pwd=": "password",
-        "AKIA": "key", "ASIA": "key", "IBAN": "account"} | {str(d): "digit" for d in range(10)}
+CUES = {"@": "@", "+": "+", "://": "scheme", "AKIA": "key", "ASIA": "key", "IBAN": "account"} | {
+    str(d): "digit" for d in range(10)}
+# Names of credentials that are assigned a value, found in any case.
+ASSIGNED_CUES = {"password": "password", "passwd": "password", "pwd": "password", "token": "secret", "secret": "secret",
+                 "key": "secret"}
 
 
 def luhn_valid(digits: str) -> bool:
@@ -51,10 +60,30 @@ def _automaton() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for cue, name in CUES.items():
         automaton.add_word(cue, name)
+    for cue, name in ASSIGNED_CUES.items():
+        for letters in product(*zip(cue, cue.upper())):
+            automaton.add_word("".join(letters), name)
     automaton.make_automaton()
     return automaton
 
 
+def _assigned(text: str, at: int, kind: str) -> tuple[int, int] | None:
+    """The place of the credential that is assigned to the name ending before ``at``.
+
+    A password without quotes after a colon needs a digit, since prose follows colons too.
+    """
+    sign = ASSIGNED.match(text, at)
+    if not sign:
+        return None
+    if kind == "secret":
+        value = SECRET.match(text, sign.end())
+    else:
+        value = QUOTED_PASSWORD[sign["quote"][-1]].match(text, sign.end()) if sign["quote"] else None
+        prose = sign["sign"] == ":" and not sign["quote"]
+        value = value or (PASSWORD_WITH_DIGIT if prose else PASSWORD).match(text, sign.end())
+    return value and value.span()
+
+
 def find_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of personal data in code points, end exclusive, by start and then kind.
 
@@ -63,7 +92,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     phones a plus sign and 10 to 15 digits.
     """
     found = []
-    email_end = dotted_end = digits_end = 0
+    email_end = dotted_end = digits_end = assigned_end = 0
     for last, cue in _automaton().iter(text):
         if cue == "digit":
             if last >= dotted_end:
@@ -95,9 +124,10 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         elif cue == "scheme":
             if login := LOGIN.match(text, last + 1):
                 found.append(("login", *login.span()))
-        elif cue == "password":
-            if secret := SECRET.match(text, last + 1):
-                found.append(("password", *secret.span()))
+        elif cue in ("password", "secret"):
+            if last >= assigned_end and (value := _assigned(text, last + 1, cue)):
+                assigned_end = value[1]
+                found.append((cue, *value))
         elif cue == "key":
             if (key := ACCESS_KEY.match(text, last + 1)) and not text[max(last - 4, 0):last - 3].isalnum():
                 found.append(("key", last - 3, key.end()))
