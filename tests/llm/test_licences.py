@@ -1,4 +1,4 @@
-"""Licence notices are found in lines, paragraphs and whole texts, with the coefficient of a plain count."""
+"""Licence notices are found wherever they stand in a text, with the coefficient of a plain count."""
 
 import re
 
@@ -25,3 +25,14 @@ def test_notices(documents):
     assert by_doc[5].dice == 1
     assert abs(by_doc[6].dice - plain_dice(near, long)) < 1e-12
     assert licence_notices(documents([])).collect() == []
+
+
+def test_notices_within_a_line(documents):
+    prose = " ".join(f"the story of part {i} in this book" for i in range(3000))
+    long = NOTICES["MIT"][2]
+    texts = ["Copyright 2024 Jane Doe. Licensed under the MIT License.", f"{prose} {long} {prose}",
+             f"{prose} (Licensed under CC BY-SA 4.0.) {prose} Released under CC0 1.0. {prose}", prose]
+    rows = licence_notices(documents(texts)).collect()
+    assert sorted((r.doc_id, r.licence, r.dice, r.notice) for r in rows) == [
+        (0, "MIT", 1, "Licensed under the MIT License."), (1, "MIT", 1, long),
+        (2, "CC-BY-SA-4.0", 1, "(Licensed under CC BY-SA 4.0.)"), (2, "CC0-1.0", 1, "Released under CC0 1.0.")]

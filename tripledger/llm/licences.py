@@ -1,13 +1,15 @@
 """Licence notices in text, by the Dice coefficient of word bigrams with known notices.
 
-Texts are normalised to lower-case words. Lines, paragraphs of several lines, and whole texts are compared
-with every template whose size allows the wanted coefficient. Shared bigrams are counted for all lines at
-once first, so that only lines that can reach it are compared.
+Texts are normalised to lower-case words. Runs of words of about a template's size are compared with it,
+wherever they stand in a text. Bigrams that the templates know are counted for all runs at once first, so
+that only runs that can reach the wanted coefficient are compared.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -67,83 +69,121 @@ def dice(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class Templates:
-    """Notices as bigram sets in order of size."""
+    """Notices as bigram sets, searched for at every place of a text."""
 
     def __init__(self, notices: Mapping[str, Sequence[str]], least_dice: float):
         rows = [(name, text.lower()) for name, texts in notices.items() for text in texts]
-        sets = [s for _, block in text_blocks(pa.record_batch({"text": [t for _, t in rows]})) for s in bigram_sets(block)]
-        order = sorted(range(len(rows)), key=lambda i: len(sets[i]))
-        self.names, self.sets = [rows[i][0] for i in order], [sets[i] for i in order]
-        self.sizes = np.array([len(s) for s in self.sets])
+        self.names, self.sets, lengths = [name for name, _ in rows], [], []
+        for _, block in text_blocks(pa.record_batch({"text": [t for _, t in rows]})):
+            self.sets += bigram_sets(block)
+            lengths += np.maximum(np.diff(block.runs(NOT_ALNUM).bounds) - 1, 1).tolist()
+        self.lengths = lengths
         self.known = np.unique(np.concatenate(self.sets))
+        self.member = np.stack([np.isin(self.known, s, assume_unique=True) for s in self.sets])
         self.least = least_dice
         # With sizes a and b the coefficient is at most 2 min(a, b) / (a + b).
         self.ratio = least_dice / (2 - least_dice)
 
-    def best(self, grams: np.ndarray) -> tuple[float, str] | None:
-        """The closest notice, if its coefficient is high enough; of equal ones the smaller template."""
-        low = np.searchsorted(self.sizes, len(grams) * self.ratio - 1e-9)
-        high = np.searchsorted(self.sizes, len(grams) / self.ratio + 1e-9, "right")
-        scores = [(dice(grams, self.sets[i]), -i) for i in range(low, high)]
-        top = max(scores, default=(0, 0))
-        return (top[0], self.names[-top[1]]) if scores and top[0] >= self.least else None
-
-    def search(self, units: TextBlock) -> list[tuple[int, str, float]]:
-        """(unit, notice, coefficient) of each unit of text that is close to a notice."""
-        words = units.runs(NOT_ALNUM)
+    def _closest_run(self, grams: np.ndarray, template: int) -> tuple[int, int]:
+        """The part of a short run of bigrams that agrees best with a template.
+
+        The coefficient reaches ``least`` where the sum of 2 for each shared bigram less ``least`` for each bigram
+        reaches ``least`` times the template's size, so the part with the largest sum is wanted.
+        """
+        _, first = np.unique(grams, return_index=True)
+        gain = np.full(len(grams), -self.least)
+        gain[first[np.isin(grams[first], self.sets[template], assume_unique=True)]] += 2
+        sums = np.append(0, np.cumsum(gain))
+        lowest = np.minimum.accumulate(sums)
+        end = int(np.argmax(sums - lowest))
+        return int(np.argmin(sums[:end + 1])), end
+
+    def search(self, texts: TextBlock) -> list[Found]:
+        """Places in texts that are close to a notice; where several overlap, only the one that explains most words."""
+        words = texts.runs(NOT_ALNUM)
         grams, bounds = windows(words.hashes(), words.bounds, 2)
         place = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
-        shared = np.diff(np.append(0, np.cumsum(self.known[place] == grams))[bounds])
-        # A unit that is close enough shares at least this many bigrams with the smallest template in its range.
-        able = shared >= np.maximum(self.ratio * self.sizes[0], 1)
-        found = []
-        for i in np.flatnonzero(able).tolist():
-            own = np.unique(grams[bounds[i]:bounds[i + 1]])
-            if close := self.best(own):
-                found.append((i, close[1], close[0]))
-        return found
-
-
-def _units(block: TextBlock) -> Iterator[tuple[TextBlock, np.ndarray]]:
-    """Lines, paragraphs of several lines and texts of several lines, each with the text it belongs to."""
-    line_ends = np.flatnonzero(block.data == 0x0A) + 1
-    ends = np.unique(np.concatenate([line_ends, block.bounds]))
-    yield TextBlock(block.data, ends), np.searchsorted(block.bounds, ends[:-1], "right") - 1
-    blank = line_ends[1:][np.diff(line_ends) == 1]
-    for ends in (np.unique(np.concatenate([blank, block.bounds])), np.unique(block.bounds)):
-        lines = np.diff(np.searchsorted(line_ends, ends))
-        keep = np.flatnonzero(lines > 1)
-        if len(keep):
-            spans = np.stack([ends[:-1][keep], ends[1:][keep]], axis=1)
-            data = np.concatenate([block.data[a:b] for a, b in spans])
-            yield (TextBlock(data, np.append(0, np.cumsum(spans[:, 1] - spans[:, 0]))),
-                   np.searchsorted(block.bounds, spans[:, 0], "right") - 1)
+        at = np.flatnonzero(self.known[place] == grams)
+        place, owner = place[at], np.searchsorted(bounds, at, "right") - 1
+        found = set()
+        for k, (size, length) in enumerate(zip(map(len, self.sets), self.lengths)):
+            own = self.member[k][place]
+            hits, texts_hit = at[own], owner[own]
+            # Shared bigrams in the run of the template's length that starts at each of them.
+            shared = np.searchsorted(hits, np.minimum(hits + length, bounds[texts_hit + 1])) - np.arange(len(hits))
+            able = np.flatnonzero(shared >= self.ratio * size - 1e-9)
+            # The fullest run of every stretch as long as the template.
+            able = able[np.lexsort((-shared[able], hits[able] // length, texts_hit[able]))]
+            stretch = np.stack([texts_hit[able], hits[able] // length])
+            for i in able[np.append(True, (np.diff(stretch) != 0).any(axis=0))[:len(able)]].tolist():
+                text = int(texts_hit[i])
+                low = max(int(hits[i]) - length // 2, int(bounds[text]))
+                near = grams[low:min(int(hits[i]) + length + length // 2 + 1, int(bounds[text + 1]))]
+                start, end = self._closest_run(near, k)
+                part = np.unique(near[start:end])
+                score = dice(part, self.sets[k])
+                if score >= self.least:
+                    # Shared bigrams less those that only one side has.
+                    weight = round((1.5 * score - 1) * (len(part) + size))
+                    found.add(Found(text, -weight, -score, low + start, low + end, k))
+        chosen: list[Found] = []
+        taken: dict[int, list[tuple[int, int]]] = {}
+        for f in sorted(found):
+            spans = taken.setdefault(f.text, [])
+            i = bisect(spans, (f.start, f.end))
+            if (not i or spans[i - 1][1] < f.start) and (i == len(spans) or f.end < spans[i][0]):
+                spans.insert(i, (f.start, f.end))
+                chosen.append(f)
+        first_word = words.bounds[:-1] - bounds[:-1]
+        return [f._replace(start=int(words.starts[f.start + first_word[f.text]]),
+                           end=int(words.ends[min(f.end + first_word[f.text], words.bounds[f.text + 1] - 1)])) for f in chosen]
+
+
+class Found(NamedTuple):
+    """A place close to a notice; the best come first in order. Places are bigrams while searching, then bytes."""
+
+    text: int
+    weight: int
+    dice: float
+    start: int
+    end: int
+    template: int
+
+
+def _notice(block: TextBlock, start: int, end: int, text: int) -> str:
+    """The text of some words with the marks that touch them."""
+    low, high = int(block.bounds[text]), int(block.bounds[text + 1])
+    while start > low and block.data[start - 1] > 0x20:
+        start -= 1
+    while end < high and block.data[end] > 0x20:
+        end += 1
+    return block.data[start:end].tobytes().decode("utf-8", "replace")
 
 
 def licence_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES,
                     least_dice: float = LEAST_DICE) -> DataFrame:
     """Licences whose notice stands in a document: doc_id, licence, dice, notice (the text found), one row per pair.
 
-    Of several places with the same licence, the one with the highest coefficient is returned, and of equal
-    ones the first. A NULL or empty text has none. Repeated rows are searched one by one.
+    A notice is found wherever it stands, also within a line. Of several places with the same licence, the one
+    with the highest coefficient is returned, and of equal ones the first. A NULL or empty text has none.
+    Repeated rows are searched one by one.
     """
     templates = Templates(notices, least_dice)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, block in text_blocks(batch):
-                best: dict[tuple[int, str], tuple[float, str]] = {}
-                for units, owner in _units(block):
-                    for unit, licence, score in templates.search(units.lower_ascii()):
-                        key = (int(owner[unit]), licence)
-                        if key not in best or score > best[key][0]:
-                            best[key] = (score, units.text(unit).strip())
+                best: dict[tuple[int, str], Found] = {}
+                for f in templates.search(block.lower_ascii()):
+                    key = (f.text, templates.names[f.template])
+                    if key not in best or (f.dice, f.start) < (best[key].dice, best[key].start):
+                        best[key] = f
                 pairs = sorted(best)
                 yield pa.record_batch({
                     "doc_id": rows.column("doc_id").take(pa.array([d for d, _ in pairs], pa.int64())),
                     "licence": pa.array([x for _, x in pairs], pa.string()),
-                    "dice": pa.array([best[p][0] for p in pairs], pa.float64()),
-                    "notice": pa.array([best[p][1] for p in pairs], pa.string())})
+                    "dice": pa.array([-best[p].dice for p in pairs], pa.float64()),
+                    "notice": pa.array([_notice(block, best[p].start, best[p].end, p[0]) for p in pairs], pa.string())})
 
     schema = T.StructType([docs.schema["doc_id"], T.StructField("licence", T.StringType()),
                            T.StructField("dice", T.DoubleType()), T.StructField("notice", T.StringType())])
