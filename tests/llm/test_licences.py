@@ -36,3 +36,20 @@ def test_notices_within_a_line(documents):
     assert sorted((r.doc_id, r.licence, r.dice, r.notice) for r in rows) == [
         (0, "MIT", 1, "Licensed under the MIT License."), (1, "MIT", 1, long),
         (2, "CC-BY-SA-4.0", 1, "(Licensed under CC BY-SA 4.0.)"), (2, "CC0-1.0", 1, "Released under CC0 1.0.")]
+
+
+def test_close_relatives_get_their_own_name(documents):
+    header = ("{} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+              "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    expected = {header.format(work, name, version): licence for work in ("This program", "This library", "Foobar")
+                for name, version, licence in [
+                    ("General", "2", "GPL-2.0"), ("General", "3", "GPL-3.0"), ("Lesser General", "2.1", "LGPL-2.1"),
+                    ("Lesser General", "3", "LGPL-3.0"), ("Affero General", "3", "AGPL-3.0"), ("General", "1", None)]}
+    for licence in ("GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"):
+        expected |= {f"Copyright 2024 Jane Doe\n\n{NOTICES[licence][-1]}\n\nThe end.": licence}
+    paragraphs = NOTICES["BSD-3-Clause"][-1].replace("met: 1.", "met:\n\n*").replace(" 2. ", "\n\n* ").replace(" 3. ", "\n\n* ")
+    expected |= {paragraphs: "BSD-3-Clause"}
+    found = {}
+    for r in licence_notices(documents(list(expected))).collect():
+        found.setdefault(r.doc_id, []).append(r.licence)
+    assert [found.get(i) for i in range(len(expected))] == [[x] if x else None for x in expected.values()]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect
 from collections.abc import Iterator, Mapping, Sequence
+from importlib.resources import files
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,58 @@ from tripledger.llm.contamination import NOT_ALNUM
 
 LEAST_DICE = 0.8
 
+
+def _gnu(name: str, version: str) -> tuple[str, ...]:
+    """Short notice and standard headers of a GNU licence."""
+    headers = [f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+               f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+               "any later version." for work in ("program", "library")]
+    return (f"This work is licensed under the GNU {name}, version {version}.", *headers)
+
+
+def _full_text(licence: str) -> str:
+    return (files("tripledger.llm") / "licence_texts" / f"{licence}.txt").read_text(encoding="utf-8")
+
+
+def _affero_terms() -> str:
+    """The terms of AGPL-3.0: those of GPL-3.0 under another name and with another section 13."""
+    terms = _full_text("GPL-3.0").partition("TERMS AND CONDITIONS")[2]
+    before, _, after = terms.partition("13. Use with the GNU Affero General Public License.")
+    rename = lambda text: text.replace("GNU General Public", "GNU Affero General Public")
+    return rename(before) + _NETWORK_USE + rename(after[after.index("14. Revised Versions"):])
+
+
+_NETWORK_USE = """13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently
+offer all users interacting with it remotely through a computer network (if your version supports such interaction) an
+opportunity to receive the Corresponding Source of your version by providing access to the Corresponding Source from a
+network server at no charge, through some standard or customary means of facilitating copying of software.
+"""
+_BSD_START = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+              "following conditions are met:")
+_BSD_SOURCE = ("Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+               "disclaimer.")
+_BSD_BINARY = ("Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+               "disclaimer in the documentation and/or other materials provided with the distribution.")
+_BSD_CREDIT = ("All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+               "This product includes software developed by the organization.")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission.")
+_BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _bsd(*clauses: str) -> tuple[str, str]:
+    """The conditions of a BSD licence, without and with its disclaimer."""
+    conditions = " ".join([_BSD_START, *[f"{i}. {clause}" for i, clause in enumerate(clauses, 1)]])
+    return conditions, f"{conditions} {_BSD_WARRANTY}"
+
+
 # Notices by SPDX identifier.
 NOTICES: dict[str, tuple[str, ...]] = {
     "MIT": (
@@ -33,17 +86,17 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version."),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.",),
-    "BSD-2-Clause": (
-        "Licensed under the BSD 2-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met:"),
+    "GPL-3.0": (*_gnu("General Public License", "3"), _full_text("GPL-3.0")),
+    "GPL-2.0": (*_gnu("General Public License", "2"), _full_text("GPL-2.0")),
+    "LGPL-3.0": (*_gnu("Lesser General Public License", "3"), _full_text("LGPL-3.0")),
+    "LGPL-2.1": (*_gnu("Lesser General Public License", "2.1"), _full_text("LGPL-2.1")),
+    "LGPL-2.0": (*_gnu("Library General Public License", "2"), _full_text("LGPL-2.0")),
+    "AGPL-3.0": (*_gnu("Affero General Public License", "3"), _affero_terms()),
+    "BSD-4-Clause": _bsd(_BSD_SOURCE, _BSD_BINARY, _BSD_CREDIT, _BSD_NAMES),
+    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.", *_bsd(_BSD_SOURCE, _BSD_BINARY, _BSD_NAMES)),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", *_bsd(_BSD_SOURCE, _BSD_BINARY)),
+    # Without its clauses, the opening doesn't tell which of them it is.
+    "BSD-2-Clause OR BSD-3-Clause": (_BSD_START,),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC-BY-SA-4.0": (
@@ -80,6 +133,14 @@ class Templates:
         self.lengths = lengths
         self.known = np.unique(np.concatenate(self.sets))
         self.member = np.stack([np.isin(self.known, s, assume_unique=True) for s in self.sets])
+        # Bigrams that a template has and the closest one of a near relative has not: its name or version.
+        self.telling = []
+        for name, own in zip(self.names, self.sets):
+            close: dict[str, np.ndarray] = {}
+            for other, grams in zip(self.names, self.sets):
+                if other != name and abs(len(own) - len(grams)) <= 3 and dice(own, grams) >= least_dice:
+                    close[other] = min(close.get(other, own), np.setdiff1d(own, grams, assume_unique=True), key=len)
+            self.telling.append(list(close.values()))
         self.least = least_dice
         # With sizes a and b the coefficient is at most 2 min(a, b) / (a + b).
         self.ratio = least_dice / (2 - least_dice)
@@ -122,7 +183,7 @@ class Templates:
                 start, end = self._closest_run(near, k)
                 part = np.unique(near[start:end])
                 score = dice(part, self.sets[k])
-                if score >= self.least:
+                if score >= self.least and all(2 * np.isin(t, part).sum() >= len(t) for t in self.telling[k]):
                     # Shared bigrams less those that only one side has.
                     weight = round((1.5 * score - 1) * (len(part) + size))
                     found.add(Found(text, -weight, -score, low + start, low + end, k))
