@@ -31,3 +31,9 @@ def test_few_rows_and_none(spark):
     assert curve_shards(empty, "id", ["kind"], 4).collect() == []
     one = spark.createDataFrame([(1, None)], "id long, kind string")
     assert [(r.shard, r.slot) for r in curve_shards(one, "id", ["kind"], 4).collect()] == [(0, 0)]
+
+
+def test_texts_with_a_long_common_start_are_told_apart(spark):
+    rows = [(i, f"https://example.org/part/{i % 8}") for i in range(800)]
+    placed = curve_shards(spark.createDataFrame(rows, "id long, source string"), "id", ["source"], 8).toPandas()
+    assert (placed.groupby("shard")["source"].nunique() == 1).all()

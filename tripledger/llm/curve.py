@@ -55,14 +55,39 @@ def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return index
 
 
-def as_number(df: DataFrame, column: str) -> Column:
-    """A number in the column's own order: the value itself, or a text's first six bytes. NULL comes first."""
-    if isinstance(df.schema[column].dataType, T.StringType):
-        start = F.rpad(F.substring(F.hex(F.encode(column, "UTF-8")), 1, 12), 12, "0")
-        return F.coalesce(F.conv(start, 16, 10).cast("double"), F.lit(-1.0))
+def _is_text(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, T.StringType)
+
+
+def as_ordered(df: DataFrame, column: str) -> Column:
+    """A number, or a text of any length, in the column's own order. NULL comes first."""
+    if _is_text(df, column):
+        return F.coalesce(F.concat(F.lit("="), column), F.lit(""))
     return F.coalesce(F.col(column).cast("double"), F.lit(float("-inf")))
 
 
+def _starts(run: DataFrame, rows: Column) -> DataFrame:
+    """For each partition of a sorted table with _place: the rows in earlier ones (_start) and in all (_total)."""
+    # One row per partition of the sort, whatever the number of documents.
+    sizes = run.groupBy(F.shiftright("_place", ROW_BITS).alias("_partition")).agg(rows.alias("_rows"))
+    earlier = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select("_partition", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"),
+                        F.sum("_rows").over(Window.partitionBy()).alias("_total"))
+
+
+def _text_cuts(df: DataFrame, value: Column) -> np.ndarray:
+    """The texts at which each equal share of the rows ends; a text with several shares comes as often."""
+    values = df.groupBy(value.alias("value")).agg(F.count("*").alias("n"))
+    values = values.repartitionByRange("value").sortWithinPartitions("value")
+    values = written(values.withColumn("_place", F.monotonically_increasing_id()), "values")
+    so_far = Window.partitionBy("_partition").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    reached = values.withColumn("_partition", F.shiftright("_place", ROW_BITS)).join(
+        _starts(values, F.sum("n")), "_partition").withColumn("_end", F.col("_start") + F.sum("n").over(so_far))
+    shares = F.expr(f"(_end * {1 << BITS}) div _total - ((_end - n) * {1 << BITS}) div _total")
+    cuts = sorted((r["value"], r["shares"]) for r in reached.select("value", shares.alias("shares")).where("shares > 0").collect())
+    return np.repeat(np.array([v for v, _ in cuts], object), [n for _, n in cuts])[:(1 << BITS) - 1]
+
+
 def curve_shards(df: DataFrame, id_column: str, dimensions: Sequence[str], shards: int) -> DataFrame:
     """Order rows along the curve over ``dimensions`` and cut the order into runs of equal row counts.
 
@@ -71,27 +96,23 @@ def curve_shards(df: DataFrame, id_column: str, dimensions: Sequence[str], shard
     ordered by id, so a cell with any share of the rows is split over partitions and shards.
     """
     df = df.drop("curve", "shard", "slot", "_place")
-    numbers = [as_number(df, c) for c in dimensions]
+    values = [as_ordered(df, c) for c in dimensions]
     marks = [k / (1 << BITS) for k in range(1, 1 << BITS)]
-    limits = df.agg(*[F.percentile_approx(n, marks).alias(f"d{i}") for i, n in enumerate(numbers)]).first()
-    cuts = [np.array(limit or []) for limit in limits]
+    numbers = [F.percentile_approx(v, marks).alias(c) for c, v in zip(dimensions, values) if not _is_text(df, c)]
+    limits = df.agg(*numbers).first() if numbers else {}
+    cuts = [_text_cuts(df, v) if _is_text(df, c) else np.array(limits[c] or []) for c, v in zip(dimensions, values)]
 
     @F.pandas_udf("long")
     def place(*columns: pd.Series) -> pd.Series:
-        cells = [np.searchsorted(cut, c.to_numpy(np.float64)) for cut, c in zip(cuts, columns)]
+        cells = [np.searchsorted(cut, c.to_numpy(cut.dtype)) for cut, c in zip(cuts, columns)]
         return pd.Series(hilbert_index(np.stack(cells, axis=1)))
 
-    run = df.withColumn("curve", place(*numbers))
+    run = df.withColumn("curve", place(*values))
     run = run.repartitionByRange("curve", id_column).sortWithinPartitions("curve", id_column)
     run = written(run.withColumn("_place", F.monotonically_increasing_id()), "curve")
     partition = F.shiftright("_place", ROW_BITS)
-    # One row per partition of the sort, whatever the number of documents.
-    sizes = run.groupBy(partition.alias("_partition")).agg(F.count("*").alias("_rows"))
-    earlier = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_partition", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"),
-                          F.sum("_rows").over(Window.partitionBy()).alias("_total"))
     at = F.col("_start") + F.col("_place").bitwiseAND((1 << ROW_BITS) - 1)
-    cut = run.withColumn("_partition", partition).join(starts, "_partition").withColumn("_at", at)
+    cut = run.withColumn("_partition", partition).join(_starts(run, F.count("*")), "_partition").withColumn("_at", at)
     cut = cut.withColumn("shard", F.expr(f"cast((_at * {shards}) div _total as int)"))
     first = F.expr(f"(shard * _total + {shards - 1}) div {shards}")
     return cut.withColumn("slot", F.col("_at") - first).select(*df.columns, "curve", "shard", "slot")
