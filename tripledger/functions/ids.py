@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripledger.session import scratch_folder
+
 # Namespace of name-based run ids: the standard OID namespace of RFC 4122.
 RUN_ID_NAMESPACE = uuid.NAMESPACE_OID
 
@@ -37,55 +40,69 @@ def run_uuid_of(name: str | None, namespace: uuid.UUID = RUN_ID_NAMESPACE) -> st
     return str(uuid.uuid5(namespace, name)) if name else str(uuid.uuid4())
 
 
-# monotonically_increasing_id() puts the partition index above bit 33.
-_LOCAL_BITS = (1 << 33) - 1
-_PART, _LOCAL = "_rid_part", "_rid_local"
+# Columns that carry a stored row's place until it has an id.
+_FILE, _ROW, _OFFSET = "_rid_file", "_rid_row", "_rid_offset"
+# One row per file is broadcast up to this many files; beyond it, rows and offsets meet in a shuffle join.
+MAX_BROADCAST_FILES = 1_000_000
+
+
+def stored_rows(df: DataFrame) -> DataFrame:
+    """``df`` if every row comes from a known place in a Parquet file, else the rows written to such files.
+
+    Filters and projections of a file scan keep the place. Rows of joins, unions, streams or memory
+    have none and are written below the shared folder first.
+    """
+    try:
+        df.select("_metadata.file_path", "_metadata.row_index")
+        return df
+    except AnalysisException as error:
+        if not str(error.getCondition()).startswith(("UNRESOLVED_COLUMN", "FIELD_NOT_FOUND")):
+            raise
+    path = scratch_folder(df.sparkSession, "numbered-rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def partition_offsets(df: DataFrame, flags: dict[str, Column]) -> DataFrame:
-    """Per input partition, the id offset of each flagged subset: rows flagged in earlier partitions.
+def file_offsets(stored: DataFrame, flags: dict[str, Column] | None = None) -> DataFrame:
+    """Per file, the id offset of its rows and its count of each flagged subset; one row per file.
 
-    One pass over ``df`` counts every subset at once.  The result has one row
-    per input partition, so it stays small at any data size and is always
-    broadcast; the window that sums it runs over those few rows only.
+    The offset leaves room for every place up to the last row seen in each file before it by name.
     """
-    counts = df.select(F.spark_partition_id().alias(_PART), *[c.alias(n) for n, c in flags.items()]).groupBy(
-        _PART).agg(*[F.count_if(F.col(n)).alias(n) for n in flags])
-    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(_PART, *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(n) for n in flags])
+    flags = flags or {}
+    places = stored.select(F.col("_metadata.file_path").alias(_FILE), F.col("_metadata.row_index").alias(_ROW),
+                           *[c.alias(n) for n, c in flags.items()])
+    counts = places.groupBy(_FILE).agg((F.max(_ROW) + 1).alias(_ROW), *[F.count_if(F.col(n)).alias(n) for n in flags])
+    earlier = Window.orderBy(_FILE).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(_FILE, F.coalesce(F.sum(_ROW).over(earlier), F.lit(0)).alias(_OFFSET), *flags)
 
 
-def assign_ids(rows: DataFrame, offsets: DataFrame, subset: str, name: str, dtype: str = "int") -> DataFrame:
-    """Add ``name``: the partition's offset for ``subset`` plus the row's index within its partition.
+def assign_ids(stored: DataFrame, offsets: DataFrame, name: str, dtype: str = "int") -> DataFrame:
+    """Add ``name``: the offset of the row's file plus the row's place in it.
 
-    ``rows`` must be ``df`` of :func:`partition_offsets` filtered to that
-    subset with narrow transformations only, so partitions line up, and must
-    produce the same rows per partition when recomputed, as a file scan does.
-    An id beyond ``dtype`` fails the job rather than wrap.
+    ``stored`` may be a filter or projection of the rows that :func:`file_offsets` saw. An id depends only
+    on where its row is stored, so it stays the same however the scan is split into tasks, also when executors
+    come or go between the two passes. A file without an offset, or an id beyond ``dtype``, fails the job.
     """
-    tagged = rows.withColumn(_PART, F.spark_partition_id()).withColumn(
-        _LOCAL, F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)))
-    rid = (F.col(subset) + F.col(_LOCAL)).cast("decimal(20,0)")
+    placed = stored.select("*", F.col("_metadata.file_path").alias(_FILE), F.col("_metadata.row_index").alias(_ROW))
+    offsets = offsets.select(_FILE, _OFFSET)
+    if len(stored.inputFiles()) <= MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
+    rid = F.when(F.col(_OFFSET).isNull(), F.raise_error(F.concat(F.lit(f"{name}: no rows were counted in "), _FILE))
+                 .cast("long")).otherwise(F.col(_OFFSET) + F.col(_ROW))
     if dtype == "int":
         rid = F.when(rid <= 2**31 - 1, rid.cast("int")).otherwise(
             F.raise_error(F.lit(f"{name}: more rows than an int id can number")))
-    else:
-        rid = rid.cast(dtype)
-    return (
-        tagged.join(F.broadcast(offsets.select(_PART, subset)), _PART, "inner")
-        .withColumn(name, rid)
-        .drop(_PART, _LOCAL, subset)
-    )
+    return placed.join(offsets, _FILE, "left").withColumn(name, rid.cast(dtype)).drop(_FILE, _ROW, _OFFSET)
 
 
 def with_row_ids(df: DataFrame, name: str, dtype: str = "int") -> DataFrame:
-    """Append a column of distinct ids in no promised order: 0, 1, 2, ... or, as ``bigint``, with gaps.
+    """Append a column of distinct ids in no promised order.
 
-    ``bigint`` ids number any count of rows in a single pass.  For others, one pass counts rows per input partition; a second pass adds each row's
-    index within its partition to that partition's offset, so no global sort
-    or single-partition window touches the rows.
+    ``bigint`` ids number any count of rows in a single pass. For others, one pass finds the last row of each file
+    and a second adds each row's place in its file, so no global sort or single-partition window touches the
+    rows. Rows without a place in a file are written first (:func:`stored_rows`); their ids have no gaps.
     """
     if dtype == "bigint":
         return df.withColumn(name, F.monotonically_increasing_id())
-    offsets = partition_offsets(df, {"_rid_all": F.lit(True)})
-    return assign_ids(df, offsets, "_rid_all", name, dtype)
+    stored = stored_rows(df)
+    return assign_ids(stored, file_offsets(stored), name, dtype)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripledger import schemas as S
 from tripledger.functions import calendar as cal
 from tripledger.functions.codes import payment_type_label
-from tripledger.functions.ids import assign_ids, partition_offsets, with_row_ids
+from tripledger.functions.ids import assign_ids, file_offsets, stored_rows, with_row_ids
 from tripledger.functions.numeric import decimal_exact
 from tripledger.functions.text import row_to_json
 from tripledger.operators import rules as R
@@ -127,23 +127,22 @@ def split_silver(bronze: DataFrame, period=None, updated_at: dt.datetime | None
                  id_type: str = "int") -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """Clean trips and quarantine records of one bronze table, with ids from one counting pass.
 
-    Returns (clean trips, quarantine records, id offsets).  The offsets are a
-    small table (one row per bronze partition) shared by both outputs; cache it
-    when both are written, so bronze is counted once.  With ``id_type``
-    ``bigint`` there is no limit of 2^31 rows, no counting pass and no offsets.
+    Returns (clean trips, quarantine records, counts).  The counts are a small
+    table (one row per bronze file, with its ``clean`` and ``quarantined`` rows)
+    shared by both outputs; cache it when both are written, so bronze is counted
+    once.  ``int`` ids number at most 2^31 bronze rows.  With ``id_type``
+    ``bigint`` there is no limit, no counting pass and no counts.
     """
     if id_type == "bigint":
         clean = with_row_ids(clean_trips(bronze, period, updated_at, with_ids=False), "trip_id", id_type)
         issues = with_row_ids(quarantine_trips(bronze, period, updated_at, with_ids=False), "issue_id", id_type)
         return clean.select(*S.CLEAN_TRIP_SCHEMA.fieldNames()), issues.select(*S.ISSUE_SCHEMA.fieldNames()), None
-    rules = R.trip_rules(period)
-    ok = R.valid(rules)
-    offsets = partition_offsets(bronze, {"_clean_offset": ok, "_issue_offset": ~ok})
-    clean = assign_ids(valid_trips(bronze, period).select(*clean_columns(updated_at)), offsets,
-                       "_clean_offset", "trip_id").select(*S.CLEAN_TRIP_SCHEMA.fieldNames())
-    issues = assign_ids(quarantine_trips(bronze, period, updated_at, with_ids=False), offsets,
-                        "_issue_offset", "issue_id").select(*S.ISSUE_SCHEMA.fieldNames())
-    return clean, issues, offsets
+    bronze = stored_rows(bronze)
+    ok = R.valid(R.trip_rules(period))
+    counts = file_offsets(bronze, {CLEAN: ok, QUARANTINED: ~ok})
+    clean = assign_ids(clean_trips(bronze, period, updated_at, with_ids=False), counts, "trip_id")
+    issues = assign_ids(quarantine_trips(bronze, period, updated_at, with_ids=False), counts, "issue_id")
+    return clean.select(*S.CLEAN_TRIP_SCHEMA.fieldNames()), issues.select(*S.ISSUE_SCHEMA.fieldNames()), counts
 
 
 def parse_raw_data(issues: DataFrame) -> DataFrame:

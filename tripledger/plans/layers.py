@@ -24,6 +24,7 @@ from tripledger.operators.audit import audit_current_state
 from tripledger.operators.staging import fill_unknown, snake_case_columns
 from tripledger.session import scratch_folder
 from tripledger.sources.files import csv_scan, parquet_scan, save_frame, source_row_count, spread
+from tripledger.sources.versions import current_version, make_current, new_version
 from tripledger.sources.warehouse import Attempt, Warehouse, utc_now
 
 BRONZE_LOAD = "bronze_load"
@@ -69,18 +70,27 @@ def read_zones_source(spark: SparkSession, path: str) -> DataFrame:
 class StagedSources:
     """Where one staging run put the zone CSV and the trip Parquet."""
 
-    folder: str
     zones: str
     trips: str
 
+    @classmethod
+    def current(cls, spark: SparkSession, staging_dir: str) -> StagedSources:
+        """The files that the latest complete staging run left in a staging folder."""
+        return cls(*[current_version(spark, path) for path in _staged_paths(staging_dir)])
+
+
+def _staged_paths(staging_dir: str) -> tuple[str, str]:
+    folder = staging_dir.rstrip("/")
+    return f"{folder}/taxi_zones.csv", f"{folder}/taxi_trips.parquet"
+
 
 def stage_sources(spark: SparkSession, zones_path: str, trips_path: str, staging_dir: str,
                   trip_partitions: int | None = None) -> tuple[StagedSources, DataFrame]:
     """Stage delivered files: snake-case names, zone gaps filled with ``Unknown``.
 
-    Each run writes a new folder below ``staging_dir``, so earlier staged files
-    are superseded without being deleted.  Both sources are opened before
-    anything is written, so a missing file writes nothing.  ``trip_partitions``
+    They replace what was staged in ``staging_dir`` before, once both are
+    complete (:mod:`tripledger.sources.versions`).  Both sources are opened
+    before anything is written, so a missing file writes nothing.  ``trip_partitions``
     spreads a trip file that Spark can't split over so many tasks.  Returns the staged
     paths and one summary row per file (rows written, staged column names).
     """
@@ -88,14 +98,16 @@ def stage_sources(spark: SparkSession, zones_path: str, trips_path: str, staging
     trips = snake_case_columns(parquet_scan(spark, trips_path))
     if trip_partitions:
         trips = spread(trips, trip_partitions)
-    folder = f"{staging_dir.rstrip('/')}/staged-{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staged = StagedSources(folder, f"{folder}/taxi_zones.csv", f"{folder}/taxi_trips.parquet")
+    paths = _staged_paths(staging_dir)
+    staged = StagedSources(*map(new_version, paths))
     counts = {}
     for name, df, path, single in (("taxi_zones", zones, staged.zones, True),
                                    ("taxi_trips", trips, staged.trips, False)):
         seen = Observation(f"staged_{name}_{uuid.uuid4().hex[:8]}")
         save_frame(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, single_file=single)
         counts[name] = (int(seen.get["rows"]), ",".join(df.columns))
+    for path, version in zip(paths, (staged.zones, staged.trips)):
+        make_current(spark, path, version)
     summary = spark.createDataFrame(
         [(k, n, cols) for k, (n, cols) in counts.items()],
         "table_name string, rows_written bigint, column_names string",
@@ -255,20 +267,36 @@ def build_silver(warehouse: Warehouse, period=None, updated_at: dt.datetime | No
     """
     stamp_at = updated_at or utc_now()
     bronze_t = warehouse.read(S.BRONZE_TRIPS.name)
-    clean, issues, offsets = SV.split_silver(bronze_t, period, stamp_at, id_type)
+    clean, issues, counts = SV.split_silver(bronze_t, period, stamp_at, id_type)
+    expected = {}
     # One counting pass over bronze serves the ids of both outputs.
-    if offsets is not None:
-        offsets.cache().count()
+    if counts is not None:
+        counts.cache()
+        totals = counts.agg(F.sum(SV.CLEAN), F.sum(SV.QUARANTINED)).first()
+        expected = {S.CLEAN_TRIPS.name: totals[0] or 0, S.QUALITY_ISSUES.name: totals[1] or 0}
+
+    def checks(frames: dict[str, DataFrame]) -> None:
+        all_rows_written(frames, expected)
+        silver_constraints(frames)
+
     try:
         frames = {
             S.SILVER_ZONES.name: SV.zone_dimension(warehouse.read(S.BRONZE_ZONES.name), stamp_at),
             S.CLEAN_TRIPS.name: clean,
             S.QUALITY_ISSUES.name: issues,
         }
-        return warehouse.publish(frames, tag="silver", checks=silver_constraints)
+        return warehouse.publish(frames, tag="silver", checks=checks)
     finally:
-        if offsets is not None:
-            offsets.unpersist()
+        if counts is not None:
+            counts.unpersist()
+
+
+def all_rows_written(frames: Mapping[str, DataFrame], expected: Mapping[str, int]) -> None:
+    """Raise unless each table holds as many rows as its source was counted to give it."""
+    for name, rows in expected.items():
+        found = frames[name].count()
+        if found != rows:
+            raise ConstraintViolation(f"{name}: {found} rows written, but {rows} expected")
 
 
 def silver_transform(warehouse: Warehouse, run_id: str, period=None,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripledger.functions.text import MISSING_VALUE_TOKENS, null_if_token
+from tripledger.sources.versions import current_version, make_current, new_version
 
 
 class UnsupportedFormat(ValueError):
@@ -108,20 +109,42 @@ def save_frame(df: DataFrame, path: str, single_file: bool = False) -> str:
     return fmt
 
 
+def replace_frame(df: DataFrame, path: str, single_file: bool = False) -> str:
+    """Make a frame the whole content of a ``.parquet`` or ``.csv`` path, whatever was written there before.
+
+    Read the path back through :func:`current_version`. Earlier versions stay on disk, and a failed write
+    leaves the earlier content current. Returns the folder written.
+    """
+    _check_extension(path)
+    version = new_version(path)
+    save_frame(df, version, single_file)
+    make_current(df.sparkSession, path, version)
+    return version
+
+
 def parquet_sink(df: DataFrame, path: str) -> DataFrame:
-    """Write Parquet into a new folder and return the rows read back."""
-    save_frame(df, path)
-    return df.sparkSession.read.parquet(path)
+    """Replace the Parquet content of a path and return the rows read back."""
+    replace_frame(df, path)
+    return df.sparkSession.read.parquet(current_version(df.sparkSession, path))
 
 
 def csv_sink(df: DataFrame, path: str) -> DataFrame:
-    """Write a headed CSV to a new path and return the rows read back typed as the input."""
-    save_frame(df, path, single_file=True)
-    return csv_scan(df.sparkSession, path, schema=df.schema)
+    """Replace a path's content by one headed CSV file and return the rows read back typed as the input."""
+    replace_frame(df, path, single_file=True)
+    return csv_scan(df.sparkSession, current_version(df.sparkSession, path), schema=df.schema)
 
 
-def delimited_export(df: DataFrame, path: str, delimiter: str = "\t", null_marker: str = "\\N") -> None:
-    """Write headerless delimited text: NULL as the marker, decimals plain, times to the microsecond."""
+def delimited_export(df: DataFrame, path: str, delimiter: str = "\t", null_marker: str = "\\N",
+                     line_breaks: bool = False) -> None:
+    """Write headerless delimited text: NULL as the marker, decimals plain, times to the microsecond.
+
+    A line break inside a text fails the export, so that readers can split the files anywhere. With
+    ``line_breaks`` it is allowed, and each file is then read by one task.
+    """
+    if not line_breaks:
+        broken = {f.name: F.when(F.col(f.name).rlike("[\r\n]"), F.raise_error(F.lit(f"{f.name} holds a line break")))
+                  .otherwise(F.col(f.name)) for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+        df = df.withColumns(broken)
     (
         df.write.mode("errorifexists")
         .option("header", False)
@@ -144,8 +167,9 @@ def delimited_read(
     schema: T.StructType,
     delimiter: str = "\t",
     null_marker: str = "\\N",
+    line_breaks: bool = False,
 ) -> DataFrame:
-    """Read text written by :func:`delimited_export` back into typed rows."""
+    """Read text written by :func:`delimited_export`, with the same ``line_breaks``, back into typed rows."""
     return (
         spark.read.schema(schema)
         .option("header", False)
@@ -154,7 +178,7 @@ def delimited_read(
         .option("emptyValue", "")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

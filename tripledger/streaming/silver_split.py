@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger import schemas as S
+from tripledger.functions.ids import with_row_ids
 from tripledger.operators import silver as SV
 from tripledger.sources.warehouse import utc_now
 from tripledger.streaming.sinks import BatchTable
@@ -37,9 +38,12 @@ def start_silver_split(spark: SparkSession, bronze_source: str, clean_dir: str,
         # reads on the same rows without a second scan of its files.
         batch = batch.persist()
         try:
-            clean, issues, _ = SV.split_silver(batch, period, stamp_at)
+            clean = SV.clean_trips(batch, period, stamp_at, with_ids=False)
+            issues = SV.quarantine_trips(batch, period, stamp_at, with_ids=False)
             for df, out, id_col in ((clean, clean_out, "trip_id"), (issues, issues_out, "issue_id")):
-                out.write(_offset_ids(df, id_col, out.rows_before(batch_id)), batch_id)
+                # A batch has no files of its own, so its rows are written before they are numbered from 0.
+                rows = with_row_ids(df, id_col).select(id_col, *df.columns)
+                out.write(_offset_ids(rows, id_col, out.rows_before(batch_id)), batch_id)
         finally:
             batch.unpersist()
 
