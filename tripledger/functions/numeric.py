@@ -80,3 +80,16 @@ def zero_if_null(c: Column, dtype: T.DataType | None = None) -> Column:
     """An empty aggregate (NULL) becomes 0, optionally cast to a declared type."""
     filled = F.coalesce(c, F.lit(0))
     return filled.cast(dtype) if dtype is not None else filled
+
+
+def ratio_half_up(part: Column, whole: Column, dtype: T.DecimalType) -> Column:
+    """part / whole of whole numbers, neither negative, rounded once, half away from zero, to ``dtype``'s scale.
+
+    The rounding is done on whole numbers, so it is exact at any size. NULL when whole is 0.
+    """
+    integer = T.DecimalType(38, 0)
+    unit = 10 ** dtype.scale
+    doubled = (whole.cast("decimal(25,0)") * 2).cast(integer)
+    numerator = (part.cast("decimal(30,0)") * (2 * unit) + whole.cast("decimal(25,0)")).cast(integer)
+    steps = ((numerator - numerator % doubled) / doubled).cast("decimal(28,0)")
+    return F.when(whole > 0, (steps / unit).cast(dtype))

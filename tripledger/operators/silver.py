@@ -145,10 +145,15 @@ def split_silver(bronze: DataFrame, period=None, updated_at: dt.datetime | None
     return clean.select(*S.CLEAN_TRIP_SCHEMA.fieldNames()), issues.select(*S.ISSUE_SCHEMA.fieldNames()), counts
 
 
+def with_trip(issues: DataFrame) -> DataFrame:
+    """Quarantine records with the bronze row restored from their JSON as a struct column ``trip``."""
+    return issues.withColumn("trip", F.from_json("raw_data", S.BRONZE_TRIP_SCHEMA, {
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}))
+
+
 def parse_raw_data(issues: DataFrame) -> DataFrame:
     """Bronze rows restored from quarantine JSON."""
-    parsed = F.from_json("raw_data", S.BRONZE_TRIP_SCHEMA, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"})
-    return issues.select(parsed.alias("r")).select("r.*")
+    return with_trip(issues).select("trip.*")
 
 
 def zone_dimension(zones: DataFrame, updated_at: dt.datetime | None = None) -> DataFrame:

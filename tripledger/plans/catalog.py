@@ -9,6 +9,7 @@ new warehouse below the cluster's shared folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,16 @@ from tripledger import schemas as S
 from tripledger.functions import calendar as cal
 from tripledger.functions.codes import payment_type_label as label_of
 from tripledger.functions.numeric import decimal_exact, decimal_from_float
+from tripledger.operators import anomalies, fleet, forecast, reporting, revenue
 from tripledger.operators import audit as A
 from tripledger.operators import marts as M
 from tripledger.operators import quality as Q
 from tripledger.operators import reconcile as RC
 from tripledger.operators import silver as SV
 from tripledger.operators.merge import upsert
+from tripledger.operators.rules import DEFAULT_PERIOD
 from tripledger.operators import staging as ST
-from tripledger.plans import gates, layers, medallion
+from tripledger.plans import closing, corrections, gates, layers, medallion
 from tripledger.session import scratch_folder
 from tripledger.sources import files
 from tripledger.sources.conform import conform_schema, decode_binary, nullable_integers
@@ -35,6 +38,10 @@ INTEGER_COLUMNS = ("vendor_id", "passenger_count", "ratecode_id", "payment_type"
                    "dolocation_id")
 # Run name under which the job reports below audit their stage attempts.
 REPORT_RUN_NAME = "scheduled__2026-02-01T00:00:00+00:00"
+# The reporting period with the days around it whose trips are delivered with it.
+WIDER_PERIOD = (dt.date(2025, 12, 29), dt.date(2026, 2, 1))
+# The forecast learns from the days of the reporting period before this one.
+FORECAST_FROM = dt.date(2026, 1, 25)
 
 
 class Sources:
@@ -305,6 +312,34 @@ def zero_if_null(spark: SparkSession, folder: str) -> DataFrame:
     return M.zone_pickup_revenue(s.zones, s.clean)
 
 
+# Reports beyond the marts.
+
+def revenue_by_charge(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.revenue_by_charge(_src(spark, folder).bronze)
+
+
+def distance_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.distance_outliers(_src(spark, folder).clean)
+
+
+def zone_quality_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.zone_quality_drift(_src(spark, folder).bronze)
+
+
+def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.trips_under_way(_src(spark, folder).clean)
+
+
+def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return forecast.zone_demand_forecast(s.clean, s.zones, DEFAULT_PERIOD[0], FORECAST_FROM)
+
+
+def trips_with_zones(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return reporting.trips_with_zones(s.clean_with_ids, s.zones)
+
+
 # Checks and declared constraints.
 
 def _run_tables(s: Sources) -> dict[str, DataFrame]:
@@ -558,6 +593,24 @@ def gold_gate(spark: SparkSession, folder: str) -> DataFrame:
     return gates.gold_gate(wh, _run_id())
 
 
+def business_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    """The closing report of a run that built gold, as its log holds it."""
+    wh, _ = _gold(spark, folder, "business-analytics")
+    return closing.log_business_analytics(wh, _run_id())
+
+
+def quarantine_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined trips judged again after the reporting period is widened to the days around it."""
+    wh, _ = _silver(spark, folder, "quarantine-release")
+    return corrections.quarantine_release(wh, _run_id(), WIDER_PERIOD)
+
+
+def zone_revision_rollout(spark: SparkSession, folder: str) -> DataFrame:
+    """The revised zone lookup rolled out over a filled silver layer."""
+    wh, _ = _silver(spark, folder, "zone-revision")
+    return corrections.zone_revision_rollout(wh, _src(spark, folder).zone_updates, _run_id())
+
+
 def init_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Set up a filled warehouse again: bronze and audit rows stay, silver and gold end empty."""
     wh, _ = _gold(spark, folder, "init-tables")

@@ -13,11 +13,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +34,9 @@ _POINTER_SCHEMA = T.StructType([
 ])
 
 
+# How the folder of one day's rows is named, and of rows without a day.
+_DAY, _NO_DAY = "/day=", "__HIVE_DEFAULT_PARTITION__"
+
 # Tables of one publish written at the same time, at most.
 MAX_CONCURRENT_WRITES = 8
 
@@ -67,6 +71,11 @@ def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -
     return spark.range(1).select(F.inline(F.array(*structs)))
 
 
+def _day_of(path: str) -> str | None:
+    day = path.rsplit(_DAY, 1)[-1]
+    return None if day == _NO_DAY or _DAY not in path else day
+
+
 def with_defaults(df: DataFrame, table: str) -> DataFrame:
     """``df`` with the declared default of each column that it omits; columns that are there stay, NULLs too."""
     spec = S.TABLES.get(table)
@@ -152,11 +161,13 @@ class Warehouse:
         tag: str = "build",
         checks: Callable[[dict[str, DataFrame]], None] | None = None,
         append: Collection[str] = (),
+        once: bool = False,
     ) -> dict[str, int]:
         """Write tables as new versions, check them, then switch all of them at once.
 
         A table named in ``append`` keeps its current folders and gains the
-        new one, so appending never rewrites earlier rows.  Omitted columns get
+        new one, so appending never rewrites earlier rows.  With ``once``, the
+        new folder takes the place of one appended before under the same tag.  Omitted columns get
         their declared defaults.  Returns rows written
         per table, counted while writing.  If a write or a check raises, no
         pointer moves and the previous versions stay current.
@@ -181,12 +192,60 @@ class Warehouse:
                 counts[name] = future.result()
         for name in frames:
             earlier = current.get(name, []) if name in append else []
+            if once:
+                earlier = [p for p in earlier if not p.rsplit("/", 1)[-1].startswith(f"{tag}-")]
             written[name] = [*earlier, self.version_path(name, version)]
         if checks is not None:
             checks({name: self.spark.read.parquet(*p) for name, p in written.items()})
         self._commit(written)
         return counts
 
+    def replace_days(self, table: str, rows: DataFrame, day: Column, first: dt.date, last: dt.date) -> int:
+        """Put ``rows`` in the place of a table's rows of the days from ``first`` to ``last``.
+
+        The table is kept in one folder for each ``day`` (a date computed from
+        its columns), so other days' files aren't touched. Folders written
+        without days are laid out by day the first time. Rows without a day
+        stay. ``rows`` must lie in these days; returns how many were written.
+        """
+        within = lambda value: value is not None and first.isoformat() <= value <= last.isoformat()
+        paths = self.current().get(table, [])
+        mixed = [p for p in paths if _DAY not in p]
+        kept = [p for p in paths if _DAY in p and not within(_day_of(p))]
+        if mixed:
+            outside = F.coalesce(~day.between(F.lit(first), F.lit(last)), F.lit(True))
+            new = self.spark.read.parquet(*mixed).where(outside).unionByName(rows)
+        else:
+            new = rows
+        folder = self.version_path(table, f"days-{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+        # Rebalancing gathers a day's rows in few files and splits a day that is too large for one.
+        new.withColumn("day", day.cast("string")).hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+        # One row for each day.
+        written = self.spark.read.schema("day string").parquet(folder).select("day").distinct().collect()
+        paths = [*kept, *[f"{folder}{_DAY}{r['day'] or _NO_DAY}" for r in written]]
+        if paths:
+            self._commit({table: paths})
+        else:
+            self.publish({table: rows.limit(0)}, tag="empty")
+        return self.read_days(table, first, last).count()
+
+    def read_days(self, table: str, first: dt.date, last: dt.date) -> DataFrame:
+        """A table's rows of some days, read from those days' folders only; :meth:`replace_days` must have laid it out."""
+        paths = [p for p in self.current()[table] if first.isoformat() <= (_day_of(p) or "") <= last.isoformat()]
+        return self.spark.read.parquet(*paths) if paths else self.read(table).limit(0)
+
+    @contextmanager
+    def together(self) -> Iterator[Warehouse]:
+        """A view of this warehouse whose changes take effect at once, when the block ends without an error.
+
+        Inside the block the view reads its own changes; everyone else, and a later run after a failure, reads
+        the tables as they were before.
+        """
+        draft = _Draft(self)
+        yield draft
+        if draft.changed:
+            self._commit(draft.changed)
+
     def _commit(self, written: Mapping[str, list[str]]) -> None:
         now = utc_now()
         commit = uuid.uuid4().hex
@@ -213,6 +272,19 @@ class Warehouse:
         return AuditLog(self.spark, f"{self.root}/audit/load_audit_events")
 
 
+class _Draft(Warehouse):
+    """Changes of several tables that aren't published yet."""
+
+    def __init__(self, base: Warehouse):
+        super().__init__(base.spark, base.root)
+        self._current = base.current()
+        self.changed: dict[str, list[str]] = {}
+
+    def _commit(self, written: Mapping[str, list[str]]) -> None:
+        self.changed.update(written)
+        self._current.update(written)
+
+
 @dataclass
 class Attempt:
     """One stage attempt being audited."""
