@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tripledger.llm import archives
 from tripledger.llm.cleaning import clean_lines
+from tripledger.llm.clustering import cluster_vectors
 from tripledger.llm.contamination import contaminated
 from tripledger.llm.curve import curve_shards
 from tripledger.llm.duplicates import near_duplicates
+from tripledger.llm.entropy import through_token_files
 from tripledger.llm.lengths import context_limits, length_histogram
 from tripledger.llm.licences import licence_notices
 from tripledger.llm.markov import score_documents
@@ -22,6 +24,7 @@ from tripledger.llm.packing import pack, token_pieces
 from tripledger.llm.personal import personal_data, spans_as_text
 from tripledger.llm.tables import written
 from tripledger.llm.tokens import read_vocabulary
+from tripledger.llm.whitening import whiten
 from tripledger.session import share_package
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -108,3 +111,26 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     return personal_data(table(spark, folder, "documents")).select(
         "doc_id", *[count(kind) for kind in BASE_KINDS],
         F.sha2(spans_as_text("spans", BASE_KINDS), 256).alias("base_sha256"), spans_as_text("spans").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 leading principal components, scaled to unit variance: a row for each component."""
+    rows, model = whiten(table(spark, folder, "embeddings"), components=16)
+    shares = F.array(*[F.lit(float(x)) for x in model.explained]) if model else F.array().cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows if model else 0).cast("long").alias("n"),
+        "deviation", "whitened", F.get(shares, F.col("at")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster among 16, with its squared distance and the inertia of cluster and whole."""
+    centroid = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256")
+    return cluster_vectors(table(spark, folder, "embeddings"), clusters=16, rounds=3).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid)
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The token ids of all documents, written to compact files and read back: place, number and checksum."""
+    return through_token_files(table(spark, folder, "documents"), vocabulary(spark)).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
