@@ -64,8 +64,10 @@ def test_documents_read_back_equal_their_tokens(spark, tmp_path):
 
 
 def test_many_small_files_and_repeated_or_missing_ids(spark, tmp_path):
-    rows = [(i % 5 or None, np.full(i, i, "<u4").tobytes()) for i in range(40)]
-    tokens = spark.createDataFrame(rows, "doc_id long, ids binary").repartition(5)
+    rows = [(i % 5 or None, np.full(i, i + (i % 3 << 16), "<u4").tobytes()) for i in range(40)]
+    halves = [(d, *[np.frombuffer(ids, "<u2")[k::2].tobytes() for k in (0, 1)]) for d, ids in rows]
+    halves = [(d, low, high if any(high) else None) for d, low, high in halves]
+    tokens = spark.createDataFrame(halves, "doc_id long, ids binary, upper binary").repartition(5)
     points = written(entropy.write_token_files(tokens, str(tmp_path / "files"), block_tokens=30, file_bytes=100), "points")
     assert points.count() > 10 and points.select("file").distinct().count() > 5
     out = sorted(entropy.read_token_files(points).collect(), key=lambda r: (r["start"], len(r["ids"])))
@@ -75,6 +77,6 @@ def test_many_small_files_and_repeated_or_missing_ids(spark, tmp_path):
 
 
 def test_no_documents(spark, tmp_path):
-    tokens = spark.createDataFrame([], "doc_id long, ids binary")
+    tokens = spark.createDataFrame([], "doc_id long, ids binary, upper binary")
     points = written(entropy.write_token_files(tokens, str(tmp_path / "none")), "points")
     assert entropy.read_token_files(points).count() == 0

@@ -138,24 +138,36 @@ def decode_block(table: FrequencyTable, raw: bytes) -> tuple[pa.Array, np.ndarra
 
 
 def document_tokens(docs: DataFrame, vocabulary: str, end_id: int = 0) -> DataFrame:
-    """Each document's doc_id and its token ids with one ``end_id`` after them, as little-endian 32-bit numbers."""
+    """Each document's doc_id and its token ids with one ``end_id`` after them.
+
+    ``ids`` holds the lower 16 bits of each id, and ``upper`` the others, or NULL if all of them are 0: most
+    vocabularies fit into 16 bits, which halves what is stored and shuffled.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = block_encoder(vocabulary)
         for batch in batches:
             for rows, block in text_blocks(batch):
                 ids, bounds = encoder.encode(block)
-                ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
-                places = ((bounds + np.arange(len(bounds))) * 4).astype(np.int32)
-                yield pa.record_batch({"doc_id": rows.column("doc_id").cast(pa.int64()), "ids": pa.Array.from_buffers(
-                    pa.binary(), len(block), [None, pa.py_buffer(places), pa.py_buffer(ids)])})
+                ids = np.insert(ids, bounds[1:], end_id)
+                places = pa.py_buffer(((bounds + np.arange(len(bounds))) * 2).astype(np.int32))
+                half = lambda values: pa.Array.from_buffers(
+                    pa.binary(), len(block), [None, places, pa.py_buffer(values.astype("<u2"))])
+                upper = half(ids >> 16) if ids.max(initial=0) >> 16 else pa.nulls(len(block), pa.binary())
+                yield pa.record_batch({"doc_id": rows.column("doc_id").cast(pa.int64()), "ids": half(ids & 0xFFFF),
+                                       "upper": upper})
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary, upper binary")
 
 
-def _ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a binary column in a row, and how many each value holds."""
-    lengths = pc.binary_length(column).to_numpy().astype(np.int64) // 4
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4"), lengths
+def _ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a batch of :func:`document_tokens` in a row, and how many each document has."""
+    lengths = pc.binary_length(batch.column("ids")).to_numpy().astype(np.int64) // 2
+    ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u2").astype(np.uint32)
+    if batch.column("upper").null_count < batch.num_rows:
+        zeros = bytes(2 * int(lengths.max(initial=0)))
+        upper = [u if u is not None else zeros[:2 * n] for u, n in zip(batch.column("upper").to_pylist(), lengths.tolist())]
+        ids |= np.frombuffer(b"".join(upper), "<u2").astype(np.uint32) << 16
+    return ids, lengths
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -168,7 +180,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[tuple[pa
                 np.concatenate([i for _, _, i in held]))
 
     for batch in batches:
-        ids, lengths = _ids(batch.column("ids"))
+        ids, lengths = _ids(batch)
         ends = np.append(0, np.cumsum(lengths))
         at = 0
         while at < len(lengths):
@@ -188,21 +200,21 @@ def count_tokens(tokens: DataFrame) -> FrequencyTable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            more = np.bincount(_ids(batch.column("ids"))[0])
+            more = np.bincount(_ids(batch)[0])
             if len(more) > len(counts):
                 counts, more = more, counts
             counts[:len(more)] += more
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"id": pa.array(seen, pa.int64()), "count": pa.array(counts[seen], pa.int64())})
 
-    rows = tokens.select("ids").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+    rows = tokens.select("ids", "upper").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
     found = rows.orderBy("id").toPandas()
     return FrequencyTable.of_counts(found["id"].to_numpy(np.int64), found["count"].to_numpy(np.int64))
 
 
 def write_token_files(tokens: DataFrame, folder: str, block_tokens: int = BLOCK_TOKENS,
                       file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Write documents (doc_id, ids) in ascending doc_id order to token files, and return their checkpoints.
+    """Write documents (:func:`document_tokens`) in ascending doc_id order to token files, and return their checkpoints.
 
     ``tokens`` is read three times, so pass a written table. NULL ids of documents come first. Beside each
     ``.tok`` file lies ``.checkpoints.jsonl`` with the rows returned for it. A repeated task writes files of
@@ -240,13 +252,14 @@ def write_token_files(tokens: DataFrame, folder: str, block_tokens: int = BLOCK_
     # Equal ids of documents are told apart by their content, so that no key has to stay in one range.
     order = ["doc_id", F.xxhash64("ids")]
     ordered = tokens.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.select("doc_id", "ids").mapInArrow(write, CHECKPOINTS)
+    return ordered.select("doc_id", "ids", "upper").mapInArrow(write, CHECKPOINTS)
 
 
 def read_token_files(checkpoints: DataFrame) -> DataFrame:
-    """Every document of the files that written ``checkpoints`` list: doc_id, start (ids before it), and ids.
+    """Every document of the files that written ``checkpoints`` list: doc_id, start (ids before it), and all its ids.
 
-    Blocks are decoded apart from one another, in any task. A damaged block raises.
+    Ids are little-endian 32-bit numbers. Blocks are decoded apart from one another, in any task. A damaged block
+    raises.
     """
     files = checkpoints.groupBy("file").agg(
         F.sum("tokens").alias("tokens"), F.min_by("first", "offset").alias("first"), F.max_by("last", "offset").alias("last"))
