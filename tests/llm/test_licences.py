@@ -53,3 +53,32 @@ def test_close_relatives_get_their_own_name(documents):
     for r in licence_notices(documents(list(expected))).collect():
         found.setdefault(r.doc_id, []).append(r.licence)
     assert [found.get(i) for i in range(len(expected))] == [[x] if x else None for x in expected.values()]
+
+
+def test_versions_and_variants_are_never_confused(documents):
+    commons = "This work is licensed under a Creative Commons Attribution{} License."
+    expected = {
+        commons.format("-NonCommercial-ShareAlike 4.0 International"): "CC-BY-NC-SA-4.0",
+        commons.format("-NonCommercial-NoDerivatives 4.0 International"): "CC-BY-NC-ND-4.0",
+        commons.format("-NoDerivatives 4.0 International"): "CC-BY-ND-4.0", commons.format("-ShareAlike 3.0 Unported"): "CC-BY-SA-3.0",
+        commons.format(" 3.0 Unported"): "CC-BY-3.0", commons.format(" 2.5 Generic"): None,
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0", "Licensed under the Apache License, Version 1.1.": "Apache-1.1",
+        "This is not licensed under the MIT License.": None, "This isn't licensed under the MIT License.": None,
+        "SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: Apache-2.0\nint x;": "Apache-2.0",
+        "SPDX-License-Identifier: Zlib": None, "Licensed under the ISC License.": "ISC", "Licensed under the GPL version 2.": "GPL-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense", NOTICES["MPL-1.1"][0]: "MPL-1.1",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "version 2 as published by the Free Software Foundation.": "GPL-2.0"}
+    found = {}
+    for r in licence_notices(documents([f"Title.\n{text}\nThe story begins." for text in expected])).collect():
+        found.setdefault(r.doc_id, []).append(r.licence)
+    assert [found.get(i) for i in range(len(expected))] == [[x] if x else None for x in expected.values()]
+
+
+def test_every_notice_names_its_own_licence(documents):
+    notices = [(name, text) for name, texts in NOTICES.items() for text in texts]
+    found = {}
+    for r in licence_notices(documents([text for _, text in notices])).collect():
+        found.setdefault(r.doc_id, {})[r.licence] = r.dice
+    for i, (name, text) in enumerate(notices):
+        assert found[i].get(name, 0) > 0.999, (name, text[:80])

@@ -23,12 +23,30 @@ from tripledger.llm.contamination import NOT_ALNUM
 LEAST_DICE = 0.8
 
 
-def _gnu(name: str, version: str) -> tuple[str, ...]:
-    """Short notice and standard headers of a GNU licence."""
+def _gnu(name: str, short: str, version: str) -> tuple[str, ...]:
+    """Short notices and standard headers of a GNU licence, with later versions allowed and without."""
     headers = [f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
                f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
                "any later version." for work in ("program", "library")]
-    return (f"This work is licensed under the GNU {name}, version {version}.", *headers)
+    only = (f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name} "
+            f"version {version} as published by the Free Software Foundation.")
+    return (f"This work is licensed under the GNU {name}, version {version}.", f"Licensed under the {short} version {version}.",
+            *headers, only)
+
+
+# Marks of Creative Commons licences, and how their notices spell them out.
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def _creative_commons(version: str, reach: str) -> dict[str, tuple[str, ...]]:
+    """Notices of all Creative Commons licences of a version."""
+    spell = lambda words: words if version == "4.0" else words.replace("NoDerivatives", "NoDerivs")
+    return {f"CC-{mark}-{version}": (
+        f"Licensed under CC {mark} {version}.",
+        f"This work is licensed under a Creative Commons {spell(words)} {version} {reach} License.")
+        for mark, words in CREATIVE_COMMONS.items()}
 
 
 def _full_text(licence: str) -> str:
@@ -86,27 +104,37 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    "GPL-3.0": (*_gnu("General Public License", "3"), _full_text("GPL-3.0")),
-    "GPL-2.0": (*_gnu("General Public License", "2"), _full_text("GPL-2.0")),
-    "LGPL-3.0": (*_gnu("Lesser General Public License", "3"), _full_text("LGPL-3.0")),
-    "LGPL-2.1": (*_gnu("Lesser General Public License", "2.1"), _full_text("LGPL-2.1")),
-    "LGPL-2.0": (*_gnu("Library General Public License", "2"), _full_text("LGPL-2.0")),
-    "AGPL-3.0": (*_gnu("Affero General Public License", "3"), _affero_terms()),
+    "GPL-3.0": (*_gnu("General Public License", "GPL", "3"), _full_text("GPL-3.0")),
+    "GPL-2.0": (*_gnu("General Public License", "GPL", "2"), _full_text("GPL-2.0")),
+    "LGPL-3.0": (*_gnu("Lesser General Public License", "LGPL", "3"), _full_text("LGPL-3.0")),
+    "LGPL-2.1": (*_gnu("Lesser General Public License", "LGPL", "2.1"), _full_text("LGPL-2.1")),
+    "LGPL-2.0": (*_gnu("Library General Public License", "LGPL", "2"), _full_text("LGPL-2.0")),
+    "AGPL-3.0": (*_gnu("Affero General Public License", "AGPL", "3"), _affero_terms()),
     "BSD-4-Clause": _bsd(_BSD_SOURCE, _BSD_BINARY, _BSD_CREDIT, _BSD_NAMES),
     "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.", *_bsd(_BSD_SOURCE, _BSD_BINARY, _BSD_NAMES)),
     "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", *_bsd(_BSD_SOURCE, _BSD_BINARY)),
     # Without its clauses, the opening doesn't tell which of them it is.
     "BSD-2-Clause OR BSD-3-Clause": (_BSD_START,),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "MPL-1.1": (
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use "
+        "this file except in compliance with the License.",),
+    "Apache-1.1": ("Licensed under the Apache License, Version 1.1.",),
+    "ISC": (
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    **_creative_commons("4.0", "International"),
+    **_creative_commons("3.0", "Unported"),
     "CC0-1.0": ("Released under CC0 1.0.", "This work is dedicated to the public domain under CC0 1.0 Universal."),
 }
+# The one-line form that source files use, for each identifier.
+NOTICES = {name: (*texts, *([] if " " in name else [f"SPDX-License-Identifier: {name}"])) for name, texts in NOTICES.items()}
+# A notice after one of these words and at most one other says that the licence doesn't hold ("isn't" ends in the word t).
+NEGATIONS = ("not", "never", "t")
+# Up to this many bigrams that tell close relatives apart are all needed; of more, half is enough.
+FEW_BIGRAMS = 8
 
 
 def bigram_sets(block: TextBlock) -> list[np.ndarray]:
@@ -133,14 +161,18 @@ class Templates:
         self.lengths = lengths
         self.known = np.unique(np.concatenate(self.sets))
         self.member = np.stack([np.isin(self.known, s, assume_unique=True) for s in self.sets])
-        # Bigrams that a template has and the closest one of a near relative has not: its name or version.
+        # Bigrams that a template has and a near relative has not: its name or version. Relatives are near when
+        # what they share is enough to reach the coefficient.
         self.telling = []
         for name, own in zip(self.names, self.sets):
             close: dict[str, np.ndarray] = {}
             for other, grams in zip(self.names, self.sets):
-                if other != name and abs(len(own) - len(grams)) <= 3 and dice(own, grams) >= least_dice:
+                shared = len(np.intersect1d(own, grams, assume_unique=True))
+                if other != name and abs(len(own) - len(grams)) <= 3 and 2 * shared >= least_dice * (shared + len(own)):
                     close[other] = min(close.get(other, own), np.setdiff1d(own, grams, assume_unique=True), key=len)
-            self.telling.append(list(close.values()))
+            self.telling.append([(t, len(t) if len(t) <= FEW_BIGRAMS else len(t) / 2) for t in close.values()])
+        for _, block in text_blocks(pa.record_batch({"text": [" ".join(NEGATIONS)]})):
+            self.negations = set(block.runs(NOT_ALNUM).hashes().tolist())
         self.least = least_dice
         # With sizes a and b the coefficient is at most 2 min(a, b) / (a + b).
         self.ratio = least_dice / (2 - least_dice)
@@ -162,7 +194,9 @@ class Templates:
     def search(self, texts: TextBlock) -> list[Found]:
         """Places in texts that are close to a notice; where several overlap, only the one that explains most words."""
         words = texts.runs(NOT_ALNUM)
-        grams, bounds = windows(words.hashes(), words.bounds, 2)
+        hashes = words.hashes()
+        grams, bounds = windows(hashes, words.bounds, 2)
+        first_word = words.bounds[:-1] - bounds[:-1]
         place = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
         at = np.flatnonzero(self.known[place] == grams)
         place, owner = place[at], np.searchsorted(bounds, at, "right") - 1
@@ -183,7 +217,10 @@ class Templates:
                 start, end = self._closest_run(near, k)
                 part = np.unique(near[start:end])
                 score = dice(part, self.sets[k])
-                if score >= self.least and all(2 * np.isin(t, part).sum() >= len(t) for t in self.telling[k]):
+                first = low + start + first_word[text]
+                if not self.negations.isdisjoint(hashes[max(first - 2, words.bounds[text]):first].tolist()):
+                    continue
+                if score >= self.least and all(np.isin(t, part).sum() >= needed for t, needed in self.telling[k]):
                     # Shared bigrams less those that only one side has.
                     weight = round((1.5 * score - 1) * (len(part) + size))
                     found.add(Found(text, -weight, -score, low + start, low + end, k))
@@ -195,7 +232,6 @@ class Templates:
             if (not i or spans[i - 1][1] < f.start) and (i == len(spans) or f.end < spans[i][0]):
                 spans.insert(i, (f.start, f.end))
                 chosen.append(f)
-        first_word = words.bounds[:-1] - bounds[:-1]
         return [f._replace(start=int(words.starts[f.start + first_word[f.text]]),
                            end=int(words.ends[min(f.end + first_word[f.text], words.bounds[f.text + 1] - 1)])) for f in chosen]
 
