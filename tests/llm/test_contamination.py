@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tripledger.llm.contamination import contaminated, tiles
+from tripledger.llm.contamination import contaminated, repetitive_tiles, tiles
 
 ITEMS = "item_id long, text string"
 
@@ -49,6 +49,26 @@ def test_tiles_follow_the_greedy_rule(text, item):
         assert len(words) == len(set(words))
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text("abc", max_size=25), st.text("abc", min_size=2, max_size=15))
+def test_tiling_by_words_follows_the_greedy_rule(text, item):
+    found = repetitive_tiles(list(text), list(item), 2)
+    assert [n for _, _, n in found][:1] == plain_tiles(text, item, 2)[:1]
+    assert all(text[t:t + n] == item[i:i + n] for t, i, n in found)
+    used = [{f[side] + k for f in found for k in range(f[2])} for side in (0, 1)]
+    assert len(used[0]) == len(used[1]) == sum(n for _, _, n in found)
+    left = [(t, i) for t in range(len(text) - 1) for i in range(len(item) - 1) if text[t:t + 2] == item[i:i + 2]
+            and not {t, t + 1} & used[0] and not {i, i + 1} & used[1]]
+    assert not left
+
+
+def test_tables_of_equal_numbers(documents, spark):
+    bench = spark.createDataFrame([(1, "0 " * 900), (2, "0 1 " * 450 + "end of it all now"), (3, "0 " * 300 + "7 8 9 " * 300)], ITEMS)
+    texts = ["0 " * 1_000_000, "0 1 " * 30_000, "0 " * 50]
+    rows = contaminated(documents(texts), bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.covered_words, r.tiles) for r in rows) == [(0, 1, 900, 1), (1, 2, 900, 1)]
+
+
 def test_documents(documents, spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefghij", k=6))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ SEED_WORDS = 5
 LEAST_COVERAGE = 0.6
 BENCHMARK_BLOCK_BYTES = 8 << 20
 _FILTER_BITS = 1 << 20
+# Shared windows held at once. A document and an item that share more are tiled word by word.
+SHARED_WINDOWS = 1 << 20
 
 # ASCII bytes that are no letters or digits part words, so that punctuation and quotes don't matter.
 NOT_ALNUM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -78,6 +81,67 @@ def tiles(text_at: np.ndarray, item_at: np.ndarray, seed: int, item_words: int)
     return found
 
 
+def repetitive_tiles(text: list[int], item: list[int], seed: int) -> list[tuple[int, int, int]]:
+    """The greedy tiling of :func:`tiles` from the words themselves, for texts that repeat themselves a lot.
+
+    Their shared seeds can be as many as the product of both lengths. Here each pass reads the text once
+    through a suffix automaton of the item, finds the longest matches and marks those that don't overlap, so
+    memory grows with the sum of the lengths.
+    """
+    text, item, found = list(text), list(item), []
+    while True:
+        # States of the automaton: length, link, next states by word, and where the state's words first end.
+        states: list[list] = [[0, -1, {}, -1]]
+        last = 0
+        for at, word in enumerate(item):
+            if word is None:
+                last = 0
+                continue
+            if word in states[last][2] and states[states[last][2][word]][0] == states[last][0] + 1:
+                last = states[last][2][word]
+                continue
+            new, p = len(states), last
+            states.append([states[last][0] + 1, 0, {}, at])
+            while p >= 0 and word not in states[p][2]:
+                states[p][2][word] = new
+                p = states[p][1]
+            if p >= 0:
+                q = states[p][2][word]
+                if states[q][0] != states[p][0] + 1:
+                    states.append([states[p][0] + 1, states[q][1], dict(states[q][2]), states[q][3]])
+                    copy = len(states) - 1
+                    while p >= 0 and states[p][2].get(word) == q:
+                        states[p][2][word] = copy
+                        p = states[p][1]
+                    states[q][1] = copy
+                    q = copy
+                if states[new][0] == states[q][0]:
+                    last = q
+                    continue
+                states[new][1] = q
+            last = new
+        best, ends, state, size = seed, [], 0, 0
+        for at, word in enumerate(text):
+            while state and word not in states[state][2]:
+                state = states[state][1]
+                size = states[state][0]
+            if word is not None and word in states[state][2]:
+                state, size = states[state][2][word], size + 1
+                if size >= best:
+                    if size > best:
+                        best, ends = size, []
+                    ends.append((at, states[state][3]))
+        if not ends:
+            return found
+        for text_end, item_end in ends:
+            t, i = text_end - best + 1, item_end - best + 1
+            # A tile of the same length that overlaps covers one of the ends.
+            if None in (text[t], text[text_end], item[i], item[item_end]):
+                continue
+            found.append((t, i, best))
+            text[t:text_end + 1] = item[i:item_end + 1] = [None] * best
+
+
 class _Windows:
     """Hashed windows of one size from some items, with the item and place of each."""
 
@@ -87,13 +151,55 @@ class _Windows:
         self.filter = np.zeros(_FILTER_BITS, bool)
         self.filter[(self.hashes & np.uint64(_FILTER_BITS - 1)).astype(np.int64)] = True
 
-    def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every pair of equal windows: place in ``grams``, item, place in item."""
+    def hits(self, grams: np.ndarray, bounds: np.ndarray) -> Iterator[_Hits]:
+        """Documents and items that share windows, a bounded number of shared windows at a time.
+
+        Equal windows of a document count once here, so a text that says the same again and again costs no more
+        than one that says it once.
+        """
         at = np.flatnonzero(self.filter[(grams & np.uint64(_FILTER_BITS - 1)).astype(np.int64)])
-        low, high = (np.searchsorted(self.hashes, grams[at], side) for side in ("left", "right"))
+        doc = np.searchsorted(bounds, at, "right") - 1
+        order = np.lexsort((at, grams[at], doc))
+        at, doc = at[order], doc[order]
+        first = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(grams[at]) != 0))[:len(at)])
+        times = np.diff(np.append(first, len(at)))
+        low, high = (np.searchsorted(self.hashes, grams[at[first]], side) for side in ("left", "right"))
         count = high - low
-        which = np.arange(int(count.sum())) + np.repeat(low - np.cumsum(count) + count, count)
-        return np.repeat(at, count), self.items[which], self.places[which]
+        # Cut between documents, where the shared windows so far pass another multiple of the limit.
+        ends = np.append(np.flatnonzero(np.diff(doc[first])) + 1, len(first))
+        ends = ends[np.append(np.diff(np.append(0, np.cumsum(count))[ends] // SHARED_WINDOWS) != 0, True)[:len(ends)]]
+        begin = 0
+        for end in ends.tolist():
+            part = slice(begin, end)
+            which = np.repeat(np.arange(begin, end), count[part])
+            known = np.arange(len(which)) + np.repeat(low[part] - np.cumsum(count[part]) + count[part], count[part])
+            item, place = self.items[known], self.places[known]
+            by_pair = np.lexsort((item, doc[first[which]]))
+            yield _Hits(at, first, times, doc[first[which]][by_pair], item[by_pair], place[by_pair], which[by_pair])
+            begin = end
+
+
+class _Hits(NamedTuple):
+    """Shared windows by document and item: the place in the item, and the window, whose places in the block are
+    ``at[first[window]:first[window] + times[window]]``."""
+
+    at: np.ndarray
+    first: np.ndarray
+    times: np.ndarray
+    doc: np.ndarray
+    item: np.ndarray
+    place: np.ndarray
+    window: np.ndarray
+
+    def pairs(self) -> Iterator[tuple[int, int]]:
+        heads = np.flatnonzero(np.append(True, (np.diff(self.doc) != 0) | (np.diff(self.item) != 0))[:len(self.doc)])
+        return zip(heads.tolist(), np.append(heads[1:], len(self.doc)).tolist())
+
+    def seeds(self, head: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """All places in the block and in the item that share a window."""
+        times, first = self.times[self.window[head:end]], self.first[self.window[head:end]]
+        each = np.arange(int(times.sum())) + np.repeat(first - np.cumsum(times) + times, times)
+        return self.at[each], np.repeat(self.place[head:end], times)
 
 
 class _Seeds:
@@ -103,6 +209,7 @@ class _Seeds:
         batch = pa.record_batch({"text": pa.array([(t or "").lower() for t in texts], pa.string())})
         found: dict[int, list[tuple[np.ndarray, ...]]] = {}
         self.words: list[int] = []
+        self.hashes: list[np.ndarray] = []
         for _, block in _word_blocks(batch):
             words = block.runs(NOT_ALNUM)
             hashes, sizes = words.hashes(), np.diff(words.bounds)
@@ -113,6 +220,7 @@ class _Seeds:
                 places = np.arange(len(grams)) - bounds[:-1][item]
                 found.setdefault(size, []).append((grams[own], item[own] + len(self.words), places[own]))
             self.words += sizes.tolist()
+            self.hashes += np.split(hashes, words.bounds[1:-1])
         self.by_size = {size: _Windows(*map(np.concatenate, zip(*parts))) for size, parts in found.items()}
 
 
@@ -131,22 +239,24 @@ def _against_block(docs: DataFrame, items: list, item_type: T.StructField, seed:
                 hashes, out = words.hashes(), []
                 for size, known in seeds.by_size.items():
                     grams, bounds = windows(hashes, words.bounds, size)
-                    at, item, place = known.hits(grams)
-                    doc = np.searchsorted(bounds, at, "right") - 1
-                    order = np.lexsort((item, doc))
-                    doc, item, at, place = doc[order], item[order], at[order] - bounds[doc[order]], place[order]
-                    heads = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(item) != 0))[:len(doc)])
-                    if size < seed:  # one window is the whole item
-                        out += [(int(doc[h]), names[item[h]], size, size, size, 1) for h in heads]
-                        continue
-                    for h, e in zip(heads, np.append(heads[1:], len(doc))):
-                        total = seeds.words[item[h]]
-                        if len(np.unique(place[h:e])) * seed < least * total:
-                            continue  # even tiles that never touch could not cover enough
-                        found = tiles(at[h:e], place[h:e], seed, total)
-                        covered = sum(t[2] for t in found)
-                        if covered >= least * total:
-                            out.append((int(doc[h]), names[item[h]], total, covered, found[0][2], len(found)))
+                    for hits in known.hits(grams, bounds):
+                        for head, end in hits.pairs():
+                            doc, item = int(hits.doc[head]), int(hits.item[head])
+                            if size < seed:  # one window is the whole item
+                                out.append((doc, names[item], size, size, size, 1))
+                                continue
+                            total = seeds.words[item]
+                            if (end - head) * seed < least * total:
+                                continue  # even tiles that never touch could not cover enough
+                            if int(hits.times[hits.window[head:end]].sum()) <= SHARED_WINDOWS:
+                                at, place = hits.seeds(head, end)
+                                found = tiles(at - bounds[doc], place, seed, total)
+                            else:
+                                text = hashes[words.bounds[doc]:words.bounds[doc + 1]]
+                                found = repetitive_tiles(text.tolist(), seeds.hashes[item].tolist(), seed)
+                            covered = sum(t[2] for t in found)
+                            if covered >= least * total:
+                                out.append((doc, names[item], total, covered, found[0][2], len(found)))
                 columns = list(zip(*out)) or [()] * 6
                 yield pa.record_batch([
                     rows.column("doc_id").take(pa.array(columns[0], pa.int64())), pa.array(columns[1], item_kind),
