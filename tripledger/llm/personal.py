@@ -7,6 +7,7 @@ allows and validates the result. Text without cues costs nothing but the pass.
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections.abc import Iterator
 from functools import cache
@@ -21,7 +22,8 @@ from pyspark.sql import types as T
 from tripledger.llm.blocks import text_blocks
 
 # In the order in which spans with the same start are listed.
-KINDS = ("email", "ip", "card", "phone", "login", "password", "key", "account", "secret")
+KINDS = ("email", "ip", "card", "phone", "login", "password", "key", "account", "secret", "private", "ssn", "ipv6")
+HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED_NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)*")
@@ -35,9 +37,23 @@ QUOTED_PASSWORD = {q: re.compile(rf"[^\s{q}][^\n{q}]{{4,126}}[^\s\\{q}](?=\\?{q}
 # Long, with letters and digits, and no call or index: names of variables and functions in code are no secrets.
 SECRET = re.compile(r"(?=[A-Za-z_+/~-]*[0-9])(?=[0-9_+/~-]*[A-Za-z])[A-Za-z0-9_+/~-]{16,}+(?:\.[A-Za-z0-9_-]++)*+=*+(?![(\[])")
 ACCESS_KEY = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
-BANK_ACCOUNT = re.compile(r"[ :#]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
-CUES = {"@": "@", "+": "+", "://": "scheme", "AKIA": "key", "ASIA": "key", "IBAN": "account"} | {
-    str(d): "digit" for d in range(10)}
+BANK_ACCOUNT = re.compile(r"[ :#]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])", re.IGNORECASE)
+PRIVATE_KEY = re.compile(r"[A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----")
+KEY_LINES = re.compile(r"(?:\s|\\[rn]|[A-Za-z0-9+/=]{16,}+)*")
+# Longest private key block whose end is looked for.
+MOST_KEY_CHARACTERS = 20_000
+KEY_END = re.compile(r"-----END [A-Z0-9 ]{0,60}-----")
+BEARER = re.compile(r"[ \t]{1,8}(?=[A-Za-z_.~+/-]*[0-9])([A-Za-z0-9_.~+/-]{16,}=*)")
+# Access tokens by their fixed beginning, and the least number of characters that follow it.
+TOKEN_STARTS = {"ghp_": 36, "gho_": 36, "ghs_": 36, "ghu_": 36, "github_pat_": 22, "glpat-": 20, "xoxb-": 20, "xoxp-": 20,
+                "sk_live_": 16, "AIza": 35}
+TOKEN_REST = re.compile(r"[A-Za-z0-9_-]*")
+SOCIAL_SECURITY = re.compile(r"[^0-9\n]{0,24}?((?!000|666|9)[0-9]{3}([ -])(?!00)[0-9]{2}\2(?!0000)[0-9]{4})(?![0-9])")
+ADDRESS_V6 = re.compile(r"[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,8}(?![0-9A-Za-z_:])")
+CUES = {"@": "@", "+": "+", "://": "scheme", "AKIA": "key", "ASIA": "key", "-----BEGIN ": "private", ":": "colon"} | {
+    str(d): "digit" for d in range(10)} | dict.fromkeys(TOKEN_STARTS, "token")
+# Words that announce personal data, found in any case.
+SPOKEN_CUES = {"iban": "account", "bearer": "bearer", "ssn": "ssn", "social security": "ssn"}
 # Names of credentials that are assigned a value, found in any case.
 ASSIGNED_CUES = {"password": "password", "passwd": "password", "pwd": "password", "token": "secret", "secret": "secret",
                  "key": "secret"}
@@ -63,6 +79,9 @@ def _automaton() -> ahocorasick.Automaton:
     for cue, name in ASSIGNED_CUES.items():
         for letters in product(*zip(cue, cue.upper())):
             automaton.add_word("".join(letters), name)
+    for cue, name in SPOKEN_CUES.items():
+        for spelling in (cue, cue.upper(), cue.title(), cue.capitalize()):
+            automaton.add_word(spelling, name)
     automaton.make_automaton()
     return automaton
 
@@ -84,6 +103,27 @@ def _assigned(text: str, at: int, kind: str) -> tuple[int, int] | None:
     return value and value.span()
 
 
+def _address_v6(text: str, colon: int) -> tuple[tuple[int, int] | None, int]:
+    """The version 6 address around a colon, if there is one, and where to look for the next.
+
+    An address holds a digit and at least three groups, or two around an omission: ``a::b`` in code isn't one.
+    """
+    start = colon
+    while start > 0 and colon - start < 4 and text[start - 1] in HEX_DIGITS:
+        start -= 1
+    match = ADDRESS_V6.match(text, start)
+    if not match or (start and (text[start - 1].isalnum() or text[start - 1] in "_:")):
+        return None, colon + 1
+    address = match[0]
+    groups = [g for g in address.split(":") if g]
+    try:
+        ipaddress.IPv6Address(address)
+    except ValueError:
+        return None, match.end()
+    telling = len(groups) >= 3 or (len(groups) == 2 and max(map(len, groups)) >= 3)
+    return (match.span() if telling and any(map(str.isdigit, address)) else None), match.end()
+
+
 def find_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of personal data in code points, end exclusive, by start and then kind.
 
@@ -92,7 +132,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     phones a plus sign and 10 to 15 digits.
     """
     found = []
-    email_end = dotted_end = digits_end = assigned_end = 0
+    email_end = dotted_end = digits_end = assigned_end = private_end = colon_end = token_end = 0
     for last, cue in _automaton().iter(text):
         if cue == "digit":
             if last >= dotted_end:
@@ -131,7 +171,31 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         elif cue == "key":
             if (key := ACCESS_KEY.match(text, last + 1)) and not text[max(last - 4, 0):last - 3].isalnum():
                 found.append(("key", last - 3, key.end()))
-        elif (account := BANK_ACCOUNT.match(text, last + 1)) and bank_account_valid(account[1].replace(" ", "")):
+        elif cue == "colon":
+            if last >= colon_end:
+                address, colon_end = _address_v6(text, last)
+                if address:
+                    found.append(("ipv6", *address))
+        elif cue == "token":
+            if last >= token_end:
+                start = next(last + 1 - len(t) for t in TOKEN_STARTS if text.endswith(t, 0, last + 1))
+                token_end = TOKEN_REST.match(text, last + 1).end()
+                if token_end - last > TOKEN_STARTS[text[start:last + 1]] and not text[max(start - 1, 0):start].isalnum():
+                    found.append(("key", start, token_end))
+        elif cue == "private":
+            if last >= private_end and (head := PRIVATE_KEY.match(text, last + 1)):
+                close = text.find("-----END ", head.end(), head.end() + MOST_KEY_CHARACTERS)
+                tail = KEY_END.match(text, close) if close >= 0 else None
+                # A block that was cut off ends with its last full line.
+                private_end = tail.end() if tail else KEY_LINES.match(text, head.end()).end()
+                found.append(("private", last - 10, private_end))
+        elif cue == "bearer":
+            if token := BEARER.match(text, last + 1):
+                found.append(("secret", *token.span(1)))
+        elif cue == "ssn":
+            if number := SOCIAL_SECURITY.match(text, last + 1):
+                found.append(("ssn", *number.span(1)))
+        elif (account := BANK_ACCOUNT.match(text, last + 1)) and bank_account_valid(account[1].replace(" ", "").upper()):
             found.append(("account", *account.span(1)))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
