@@ -19,14 +19,33 @@ from pyspark.sql import types as T
 
 from tripledger.llm.blocks import TextBlock, mix, text_blocks, windows
 
-# Words that menus, buttons and footers are made of.
-NAVIGATION_WORDS = frozenset("""about account back cart categories category comments contact faq forum help home login
-logout menu next page previous print privacy profile register reply search settings share sign sitemap skip subscribe
-tags top""".split())
-BOILERPLATE = re.compile(
-    r"lorem ipsum|enable javascript|javascript is (?:disabled|required)|cookies? (?:policy|settings|preferences)"
-    r"|we use cookies|all rights reserved|terms of (?:use|service)|privacy policy|click here to|subscribe to our"
-    r"|page not found|access denied", re.IGNORECASE)
+# Words that menus, buttons and footers are made of, by language.
+NAVIGATION = {
+    "en": """about account back cart categories category comments contact faq forum help home login logout menu next page
+        previous print privacy profile register reply search settings share sign sitemap skip subscribe tags top""",
+    "de": """abmelden anmelden datenschutz drucken hilfe impressum kategorien konto kontakt menü nächste registrieren
+        startseite suche teilen übersicht vorherige warenkorb weiter zurück""",
+    "es": """ayuda buscar carrito categorías compartir contacto cuenta imprimir iniciar inicio menú página privacidad
+        registrarse siguiente volver anterior""",
+    "fr": """accueil aide compte connexion contact imprimer inscription menu panier partager plan précédent recherche
+        retour suivant catégories confidentialité""",
+}
+NAVIGATION_WORDS = frozenset(" ".join(NAVIGATION.values()).split())
+# Phrases of notices that sites repeat, by language.
+NOTICES = {
+    "en": r"lorem ipsum|(?:enable|activate) javascript|javascript is (?:disabled|required)|cookies? (?:policy|settings|preferences)"
+          r"|we use cookies|all rights reserved|terms of (?:use|service)|privacy policy|click here to|subscribe to our"
+          r"|page not found|access denied",
+    "de": r"(?:wir verwenden|verwendet) cookies|cookie-(?:einstellungen|richtlinie)|alle rechte vorbehalten"
+          r"|allgemeine geschäftsbedingungen|javascript aktivieren|datenschutzerklärung|nutzungsbedingungen|seite nicht gefunden"
+          r"|zugriff verweigert|newsletter abonnieren",
+    "es": r"(?:utilizamos|usamos|utiliza|usa) cookies|política de (?:cookies|privacidad)|todos los derechos reservados"
+          r"|(?:términos|condiciones) de (?:uso|servicio)|(?:active|activar|habilite) javascript|haga clic aquí"
+          r"|página no encontrada|acceso denegado",
+    "fr": r"(?:nous utilisons des|utilise des) cookies|politique de (?:cookies|confidentialité)|tous droits réservés"
+          r"|conditions (?:générales|d'utilisation)|activer javascript|cliquez ici|page introuvable|accès refusé",
+}
+BOILERPLATE = re.compile("|".join(NOTICES.values()), re.IGNORECASE)
 CLOSING = frozenset(".!?:;,\"'”’»)]…。！？")
 SEPARATORS = "|»›•"
 SYMBOLS = "#*$%&<>{}=~^\\"
@@ -47,6 +66,7 @@ class CleaningRules:
     most_symbol_share: float = 0.25
     most_capital_share: float = 0.6
     least_distinct_share: float = 0.3
+    most_notice_share: float = 0.25
 
 
 def _repetitive(words: list[str], least_distinct: float) -> bool:
@@ -73,7 +93,8 @@ def line_fault(line: str, rules: CleaningRules = CleaningRules()) -> str | None:
     n = len(words)
     if not n:
         return None
-    if n <= 40 and BOILERPLATE.search(line):
+    # A sentence may speak of a privacy policy; a notice consists of little else.
+    if n <= 40 and sum(len(m.split()) for m in BOILERPLATE.findall(line)) > rules.most_notice_share * n:
         return "boilerplate"
     bars = sum(line.count(mark) for mark in SEPARATORS)
     if bars >= 3 and 4 * bars >= n:
