@@ -3,6 +3,8 @@
 import gzip
 import json
 
+from pyspark.sql import functions as F
+
 from tripledger.llm.archives import (archive_folder, normalise_archives, page_records, payload_digest, read_records,
                                      record_bytes, write_archives)
 from tripledger.llm.tables import written
@@ -41,3 +43,22 @@ def test_pages_come_back_whole(spark):
 
 def test_no_pages(spark):
     assert round_trip(spark.createDataFrame([], PAGES))[2].collect() == []
+
+
+def test_a_hot_payload_is_spread_over_tasks(spark):
+    """Copies of one payload, made up for the test, are joined with their holder in several tasks."""
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40KB", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "40KB", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        html = F.when(F.col("id") % 10 < 6, F.lit("the same page")).otherwise(F.sha2(F.col("id").cast("string"), 256))
+        url = F.sha2((-F.col("id")).cast("string"), 256)
+        pages = spark.range(0, 20_000, 1, 12).select(F.col("id").alias("page_id"), url.alias("url"), html.alias("html"))
+        rows = written(page_records(pages).withColumn("task", F.spark_partition_id()), "tasks")
+        counts = [r["count"] for r in rows.groupBy("task").count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(counts) == 20_000 and max(counts) < 6000

@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.llm.tables import written
 from tripledger.session import scratch_folder
 
 ARCHIVE_BYTES = 256 << 20
@@ -96,7 +97,9 @@ class _Inflated:
     """Reads a gzip file of one or more members as one stream of bytes."""
 
     def __init__(self, source):
-        self.source, self.engine, self.held = source, zlib.decompressobj(31), b""
+        self.source, self.engine = source, zlib.decompressobj(31)
+        # Bytes that are inflated but not taken yet start at ``at``, so that taking some copies no others.
+        self.held, self.at = b"", 0
 
     def _more(self) -> bool:
         while True:
@@ -109,25 +112,28 @@ class _Inflated:
                 raise ValueError("the archive ends inside a gzip stream")
             got = self.engine.decompress(raw, CHUNK)
             if got:
-                self.held += got
+                self.held, self.at = self.held[self.at:] + got, 0
                 return True
 
+    def _take(self, end: int) -> bytes:
+        got = self.held[self.at:end]
+        self.at += len(got)
+        return got
+
     def until(self, mark: bytes) -> bytes:
         """Bytes up to and including ``mark``, or what is left at the end."""
-        start = 0
-        while (at := self.held.find(mark, start)) < 0:
-            start = max(len(self.held) - len(mark) + 1, 0)
+        searched = 0
+        while (found := self.held.find(mark, self.at + searched)) < 0:
+            searched = max(len(self.held) - self.at - len(mark) + 1, 0)
             if not self._more():
-                at = len(self.held)
-                break
-        got, self.held = self.held[:at + len(mark)], self.held[at + len(mark):]
-        return got
+                return self._take(len(self.held))
+        return self._take(found + len(mark))
 
     def exactly(self, size: int) -> Iterator[bytes]:
         while size:
-            if not self.held and not self._more():
+            if self.at == len(self.held) and not self._more():
                 raise ValueError("the archive ends inside a record")
-            got, self.held = self.held[:size], self.held[size:]
+            got = self._take(self.at + size)
             size -= len(got)
             yield got
 
@@ -227,12 +233,13 @@ def page_records(pages: DataFrame) -> DataFrame:
     """Records of pages (page_id, url, html): of equal payloads the largest page_id holds it, others refer to it.
 
     A NULL html is an empty payload. Rows that repeat the largest page_id all hold the payload. The payload's
-    group may hold any share of the pages: only its key and largest id are gathered, and the join splits it.
+    group may hold any share of the pages: only its key and largest id are gathered. They are written before
+    the join, since Spark splits a large group only if neither side comes straight from an aggregation.
     """
     name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
     held = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     held = held.withColumn("digest", F.sha1("payload"))
-    holders = held.groupBy("digest").agg(F.max("page_id").alias("holder"))
+    holders = written(held.groupBy("digest").agg(F.max("page_id").alias("holder")), "holders")
     return held.join(holders, "digest").select(
         name("page_id").alias("record_id"), F.col("url").alias("target_uri"), "payload",
         F.when(~F.col("page_id").eqNullSafe(F.col("holder")), name("holder")).alias("refers_to"))
