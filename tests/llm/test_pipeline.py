@@ -1,6 +1,10 @@
 """The whole preparation on a few documents: what each stage removes, hides and keeps."""
 
+import os
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tripledger.llm import queries
@@ -35,8 +39,22 @@ def test_stages(spark, folder):
     assert kept == [[0, 1, 2, 4, 7], [0, 2, 4, 7], [0, 2, 7], [0, 2, 7]]
     text = {r.doc_id: r for r in docs.collect()}[2]
     assert text.text.endswith("Write to <EMAIL> now.") and text.n_chars == len(text.text)
+    expected = {r.doc_id: r.text for r in docs.collect()}
     packed = corpus_pipeline.run(spark, folder).collect()
     assert {r.doc_id for r in packed} == {0, 2, 7}
+    # The sequences hold their pieces' tokens without gaps, and the tokens give back the prepared texts.
+    sequences, pieces = {}, {}
+    for r in packed:
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        sequences.setdefault(r.sequence_id, []).append((r.offset, ids))
+        pieces.setdefault(r.doc_id, []).append((r.start, ids))
+    for parts in sequences.values():
+        ends = np.cumsum([0, *[len(ids) for _, ids in sorted(parts)]]).tolist()
+        assert [at for at, _ in sorted(parts)] == ends[:-1] and ends[-1] <= 1024
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = {i: [x for _, ids in sorted(parts) for x in ids] for i, parts in pieces.items()}
+    assert all(ids[-1] == 2 for ids in texts.values())
+    assert {i: tokenizer.decode(ids[:-1]) for i, ids in texts.items()} == expected
 
 
 def test_rows_with_the_same_id(spark):

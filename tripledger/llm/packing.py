@@ -175,3 +175,15 @@ def pack(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, pieces_per_partit
     for frame in settled:
         current = current.unionByName(frame)
     return current.select(*names, "sequence_id", "offset")
+
+
+def pack_documents(docs: DataFrame, vocabulary: str, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Training sequences: every token piece of the documents with its ids and its place in a sequence.
+
+    Columns are those of :func:`token_pieces` with sequence_id and offset. A sequence's pieces lie in a row, in
+    one partition, so that a reader gets its tokens by joining their ids. Only lengths go through the packing.
+    """
+    pieces = written(token_pieces(docs, vocabulary, max_tokens).withColumn("_piece", F.monotonically_increasing_id()),
+                     "token-pieces")
+    places = pack(pieces.select("doc_id", "piece", "length", "_piece"), max_tokens).select("_piece", "sequence_id", "offset")
+    return pieces.join(places, "_piece").drop("_piece").repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
