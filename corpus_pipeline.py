@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from tripledger.llm.cleaning import clean_documents
 from tripledger.llm.contamination import contaminated
 from tripledger.llm.duplicates import near_duplicates
-from tripledger.llm.packing import pack
+from tripledger.llm.packing import pack_documents
 from tripledger.llm.personal import mask_personal_data
-from tripledger.llm.queries import piece_digests, table, vocabulary
+from tripledger.llm.queries import table, vocabulary
 from tripledger.llm.tables import written
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """n_chars follows the text."""
+    """n_chars follows the text, where documents have it."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -53,8 +55,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack token pieces into sequences of at most 1024 tokens."""
-    return pack(piece_digests(docs, vocabulary(spark)))
+    """Training sequences of at most 1024 tokens: each token piece with its ids and its place."""
+    return pack_documents(docs, vocabulary(spark))
 
 
 STAGES = [
