@@ -36,7 +36,8 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     total_tokens, and truncated_tokens (tokens left when each document is cut at the limit). Between two
     neighbouring lengths truncated_tokens is linear, so the rows answer every limit.
 
-    Lengths are summed in blocks first, so that only one row per block is ordered in one place.
+    Lengths are summed in blocks first, so that only one row per block is ordered in one place. The histogram is
+    read twice, so write it first if it is costly to compute.
     """
     block = F.floor(F.col("length") / LENGTHS_PER_BLOCK)
     rows = histogram.select("length", "documents", (F.col("length") * F.col("documents")).alias("tokens"),

@@ -102,7 +102,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """What each context limit keeps and cuts of all documents."""
-    return context_limits(length_histogram(table(spark, folder, "documents"), vocabulary(spark)))
+    return context_limits(written(length_histogram(table(spark, folder, "documents"), vocabulary(spark)), "lengths"))
 
 
 def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
