@@ -45,7 +45,8 @@ NOTICES = {
     "fr": r"(?:nous utilisons des|utilise des) cookies|politique de (?:cookies|confidentialité)|tous droits réservés"
           r"|conditions (?:générales|d'utilisation)|activer javascript|cliquez ici|page introuvable|accès refusé",
 }
-BOILERPLATE = re.compile("|".join(NOTICES.values()), re.IGNORECASE)
+# Searched in lower-case lines, from the start of a word on: both spare most attempts.
+BOILERPLATE = re.compile(rf"\b(?:{'|'.join(NOTICES.values())})")
 CLOSING = frozenset(".!?:;,\"'”’»)]…。！？")
 SEPARATORS = "|»›•"
 SYMBOLS = "#*$%&<>{}=~^\\"
@@ -94,7 +95,7 @@ def line_fault(line: str, rules: CleaningRules = CleaningRules()) -> str | None:
     if not n:
         return None
     # A sentence may speak of a privacy policy; a notice consists of little else.
-    if n <= 40 and sum(len(m.split()) for m in BOILERPLATE.findall(line)) > rules.most_notice_share * n:
+    if n <= 40 and sum(len(m.split()) for m in BOILERPLATE.findall(line.lower())) > rules.most_notice_share * n:
         return "boilerplate"
     bars = sum(line.count(mark) for mark in SEPARATORS)
     if bars >= 3 and 4 * bars >= n:
