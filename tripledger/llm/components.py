@@ -29,5 +29,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             joined.withColumnsRenamed({"at": "b", "to": "y"}), "b")
         edges = written(ends.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
         step += 1
-    smallest = labels.groupBy("at").agg(F.min("node").alias("component"))
+    # Written before the join, so that Spark can split the rows of a large component.
+    smallest = written(labels.groupBy("at").agg(F.min("node").alias("component")), "smallest")
     return labels.join(smallest, "at").select("node", "component")

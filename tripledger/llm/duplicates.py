@@ -194,7 +194,8 @@ def _links(docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> Da
     band = lambda i: F.substring("sketch", i * width + 1, width)
     keys = F.array(*[F.xxhash64(F.lit(i), band(i)) for i in range(bands)])
     rows = sketches.select("doc_id", "n_shingles", F.explode(keys).alias("key"))
-    shared = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    # Sides of joins that come from an aggregation are written first, so that Spark can split the rows of a hot key.
+    shared = written(rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "shared")
     buckets = written(rows.join(shared, "key"), "buckets")
     # The document with the most company stands nearest to the middle of its group.
     company = buckets.groupBy("doc_id").agg(F.sum("size").alias("company"))
@@ -212,7 +213,7 @@ def _links(docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> Da
         mixed = state.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
             F.max(F.struct("company", "doc_id")).alias("middle")).where("low != high")
-        state = state.join(mixed.select("key", F.col("middle.doc_id").alias("middle")), "key")
+        state = state.join(written(mixed.select("key", F.col("middle.doc_id").alias("middle")), "mixed"), "key")
         if step == 0:
             leads = F.col("doc_id") == F.col("middle")
         else:
