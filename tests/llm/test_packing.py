@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tripledger.llm.packing import best_fit_decreasing, pack, sequences_needed, token_pieces
+from tripledger.llm.packing import best_fit_decreasing, halved_ids, pack, sequences_needed, token_pieces, whole_ids
 
 
 def fewest_sequences(lengths, capacity):
@@ -67,3 +67,15 @@ def test_exchange_lowers_the_count(spark):
 
 def test_no_documents(documents, vocabulary):
     assert pack(token_pieces(documents([]), vocabulary)).collect() == []
+
+
+def test_ids_of_any_size_survive_being_halved(spark):
+    """Ids of more than 16 bits in some pieces, in none, and pieces without ids."""
+    for numbers in ([[1, 65535], [65536, 7, 2**32 - 1], [], [0]], [[5], [65535, 0]], [[]]):
+        rows = [(i, bytearray(np.array(ids, "<u4").tobytes()), "x") for i, ids in enumerate(numbers)]
+        pieces = spark.createDataFrame(rows, "doc_id long, ids binary, source string").coalesce(1)
+        half = halved_ids(pieces)
+        assert [len(r.ids) for r in half.collect()] == [2 * len(ids) for ids in numbers]
+        assert whole_ids(half).columns == pieces.columns
+        assert [tuple(r) for r in whole_ids(half).collect()] == rows
+    assert whole_ids(halved_ids(pieces.limit(0))).collect() == []

@@ -177,13 +177,52 @@ def pack(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, pieces_per_partit
     return current.select(*names, "sequence_id", "offset")
 
 
+def halved_ids(pieces: DataFrame) -> DataFrame:
+    """Pieces whose ``ids`` hold the lower 16 bits of each id, and ``upper`` the others, or NULL if all of them are 0.
+
+    Most vocabularies fit into 16 bits, which halves what is stored and shuffled.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("ids").to_pylist()
+            halves = np.frombuffer(b"".join(column), "<u2").reshape(-1, 2)
+            places = pa.py_buffer((np.cumsum([0, *map(len, column)]) // 2).astype(np.int32))
+            half = lambda values: pa.Array.from_buffers(
+                pa.binary(), len(column), [None, places, pa.py_buffer(np.ascontiguousarray(values))])
+            upper = half(halves[:, 1]) if halves[:, 1].any() else pa.nulls(len(column), pa.binary())
+            at = batch.schema.get_field_index("ids")
+            yield batch.set_column(at, "ids", half(halves[:, 0])).append_column("upper", upper)
+
+    return pieces.mapInArrow(run, T.StructType([*pieces.schema, T.StructField("upper", T.BinaryType())]))
+
+
+def whole_ids(pieces: DataFrame) -> DataFrame:
+    """Undo :func:`halved_ids`. Rows keep their order and partition."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column, upper = batch.column("ids").to_pylist(), batch.column("upper")
+            ends = np.cumsum([0, *map(len, column)])
+            halves = np.zeros((ends[-1] // 2, 2), "<u2")
+            halves[:, 0] = np.frombuffer(b"".join(column), "<u2")
+            if upper.null_count < len(upper):
+                filled = (u if u is not None else bytes(len(c)) for u, c in zip(upper.to_pylist(), column))
+                halves[:, 1] = np.frombuffer(b"".join(filled), "<u2")
+            ids = pa.Array.from_buffers(pa.binary(), len(column), [
+                None, pa.py_buffer((ends * 2).astype(np.int32)), pa.py_buffer(halves)])
+            batch = batch.set_column(batch.schema.get_field_index("ids"), "ids", ids)
+            yield batch.select([c for c in batch.schema.names if c != "upper"])
+
+    return pieces.mapInArrow(run, T.StructType([f for f in pieces.schema if f.name != "upper"]))
+
+
 def pack_documents(docs: DataFrame, vocabulary: str, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Training sequences: every token piece of the documents with its ids and its place in a sequence.
 
     Columns are those of :func:`token_pieces` with sequence_id and offset. A sequence's pieces lie in a row, in
     one partition, so that a reader gets its tokens by joining their ids. Only lengths go through the packing.
     """
-    pieces = written(token_pieces(docs, vocabulary, max_tokens).withColumn("_piece", F.monotonically_increasing_id()),
-                     "token-pieces")
+    pieces = halved_ids(token_pieces(docs, vocabulary, max_tokens))
+    pieces = written(pieces.withColumn("_piece", F.monotonically_increasing_id()), "token-pieces")
     places = pack(pieces.select("doc_id", "piece", "length", "_piece"), max_tokens).select("_piece", "sequence_id", "offset")
-    return pieces.join(places, "_piece").drop("_piece").repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    placed = pieces.join(places, "_piece").drop("_piece")
+    return whole_ids(placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset"))
