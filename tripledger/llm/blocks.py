@@ -1,7 +1,7 @@
 """Texts as byte blocks: words, word hashes and word windows computed for many documents at once.
 
-A Spark task hands over Arrow batches. Each batch is cut into blocks of a few megabytes, so memory
-stays bounded whatever the batch holds; a text longer than a block is a block of its own. Words are
+A Spark task hands over Arrow batches. Each batch is cut into blocks of half a megabyte, since
+the arrays made for a block take many times its size; a text longer than a block is a block of its own. Words are
 hashed to 64 bits with a polynomial over their UTF-8 bytes, which needs a fixed number of array
 operations per block instead of a Python step per word. The hash is the same in every process.
 """
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 EMPTY_WINDOW = np.uint64(0x9E3779B97F4A7C15)
 
 _BASE = 0xD6E8FEB86659FD93
