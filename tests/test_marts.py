@@ -106,8 +106,18 @@ def test_share_of_total(fixture):
 def test_marts_from_groups_equal_marts_from_trips(fixture):
     zones, clean = fixture
     groups = M.trip_groups(clean)
-    assert groups.count() == 3
+    # Three times, routes, pickup zones of a date and dropoff zones of a date.
+    assert sorted(r["count"] for r in groups.groupBy("grouping").count().collect()) == [3, 3, 3, 3]
     from_groups = M.build_marts(zones, groups, min_trips=1)
     for name, mart in M.build_marts(zones, clean, min_trips=1).items():
         assert from_groups[name].dtypes == mart.dtypes
         assert rows_of(from_groups[name]) == rows_of(mart)
+
+
+def test_groups_do_not_grow_with_the_combinations_of_their_keys(spark, bronze_frame):
+    # Every trip has a date, hour and zone pair of its own.
+    rows = [trip(dt.datetime(2026, 1, 1 + i % 5, i // 5 % 7), 600, 1 + i // 35 % 3, 1 + i // 105, 1, "2.000", "10.00", "2.00", "15.00")
+            for i in range(420)]
+    clean = SV.clean_trips(bronze_frame(rows))
+    assert M.trip_groups(clean).count() == 5 * 7 + 3 * 4 + 5 * 3 + 5 * 4
+    assert sum(r["total_trips"] for r in M.daily_trip_summary(M.trip_groups(clean)).collect()) == 420

@@ -27,23 +27,36 @@ APPROX_DISTINCT_RSD = 0.01
 # What the marts group trips by, and the measures that they sum.
 GROUP_KEYS = ("pickup_date", "pickup_hour", "pulocation_id", "dolocation_id", "payment_type_label")
 MEASURES = ("total_amount", "fare_amount", "tip_amount", "trip_distance", "trip_duration_minutes")
+# The groupings that the marts follow from. Grouping by all keys at once would give nearly a group for each trip.
+TIMES = ("pickup_date", "pickup_hour", "payment_type_label")
+ROUTES = ("pulocation_id", "dolocation_id")
+DAILY_PICKUPS = ("pickup_date", "pulocation_id")
+DAILY_DROPOFFS = ("pickup_date", "dolocation_id")
+
+
+def _grouping(keys: tuple[str, ...]) -> int:
+    """Spark's grouping id of some of the group keys: a bit is set for each key that is left out."""
+    return int("".join("0" if c in keys else "1" for c in GROUP_KEYS), 2)
 
 
 def trip_groups(clean: DataFrame) -> DataFrame:
-    """Clean trips summed by date, hour, zone pair and payment label; every mart follows from these rows.
+    """Clean trips summed by time and payment label, and by route, with each date's zones; all marts follow from these rows.
 
-    Each row has its number of trips and, per measure, the sum and (``_n``) the number of non-NULL values.
-    There are never more groups than combinations of keys, however many trips there are.
+    ``grouping`` tells the groupings apart. Rows by time or route have their number of trips and, per measure,
+    the sum and (``_n``) the number of non-NULL values; a date's zones have none, so that each trip counts once
+    beside them. However many trips there are, there are only as many rows as hours, routes and zones a date.
     """
-    return clean.groupBy(*GROUP_KEYS).agg(
-        F.count(F.lit(1)).alias("trips"), *[F.sum(c).alias(c) for c in MEASURES],
-        *[F.count(c).alias(f"{c}_n") for c in MEASURES])
+    groupings = (TIMES, ROUTES, DAILY_PICKUPS, DAILY_DROPOFFS)
+    summed = F.grouping_id().isin(_grouping(TIMES), _grouping(ROUTES))
+    figures = {"trips": F.count(F.lit(1)), **{c: F.sum(c) for c in MEASURES}, **{f"{c}_n": F.count(c) for c in MEASURES}}
+    return clean.groupingSets([[F.col(c) for c in keys] for keys in groupings], *GROUP_KEYS).agg(
+        F.grouping_id().alias("grouping"), *[F.when(summed, figure).alias(name) for name, figure in figures.items()])
 
 
-def _grouped(trips: DataFrame) -> DataFrame:
-    """Groups as they are; clean trips as groups of one trip each, without a shuffle."""
-    if "trips" in trips.columns:
-        return trips
+def _grouped(trips: DataFrame, *groupings: tuple[str, ...]) -> DataFrame:
+    """Of groups, those of the given groupings; clean trips as groups of one trip each, without a shuffle."""
+    if "grouping" in trips.columns:
+        return trips.where(F.col("grouping").isin(*map(_grouping, groupings)))
     return trips.select(*GROUP_KEYS, F.lit(1).cast("long").alias("trips"), *MEASURES,
                         *[F.col(c).isNotNull().cast("long").alias(f"{c}_n") for c in MEASURES])
 
@@ -62,7 +75,7 @@ def daily_trip_summary(clean: DataFrame, updated_at: dt.datetime | None = None)
     Distinct zones are counted from per-group sets, which stay as small as
     the zone dimension whatever the number of trips.
     """
-    return _grouped(clean).groupBy(F.col("pickup_date").alias("summary_date")).agg(
+    return _grouped(clean, TIMES, DAILY_PICKUPS, DAILY_DROPOFFS).groupBy(F.col("pickup_date").alias("summary_date")).agg(
         F.sum("trips").alias("total_trips"),
         _total("total_amount").alias("total_revenue"),
         _mean("fare_amount", "avg_fare"),
@@ -75,7 +88,7 @@ def daily_trip_summary(clean: DataFrame, updated_at: dt.datetime | None = None)
 
 def hourly_demand_summary(clean: DataFrame, updated_at: dt.datetime | None = None) -> DataFrame:
     """Per hour of day: mean and peak trips per date having trips in that hour, and revenue."""
-    per_date = _grouped(clean).groupBy("pickup_hour", "pickup_date").agg(
+    per_date = _grouped(clean, TIMES).groupBy("pickup_hour", "pickup_date").agg(
         F.sum("trips").alias("trips"), _total("total_amount").alias("revenue")
     )
     return per_date.groupBy(F.col("pickup_hour").alias("hour_slot")).agg(
@@ -91,7 +104,7 @@ def zone_activity(clean: DataFrame) -> DataFrame:
     Each row counts once for its pickup zone and once for its dropoff zone; amounts belong to the pickup.
     """
     measures = [c for m in ("total_amount", "fare_amount", "tip_amount") for c in (m, f"{m}_n")]
-    roles = _grouped(clean).select(F.inline(F.array(
+    roles = _grouped(clean, ROUTES).select(F.inline(F.array(
         F.struct(F.col("pulocation_id").alias("location_id"), F.lit(True).alias("is_pickup")),
         F.struct(F.col("dolocation_id").alias("location_id"), F.lit(False).alias("is_pickup")),
     )), "trips", *measures)
@@ -177,7 +190,7 @@ def zone_trip_join(zones: DataFrame, clean: DataFrame) -> DataFrame:
 
 def payment_behavior_summary(clean: DataFrame, updated_at: dt.datetime | None = None) -> DataFrame:
     """Per payment label: trips, revenue, exact mean tip (0 when all NULL) and share of all trips."""
-    per_label = _grouped(clean).groupBy("payment_type_label").agg(
+    per_label = _grouped(clean, TIMES).groupBy("payment_type_label").agg(
         F.sum("trips").alias("total_trips"),
         _total("total_amount").alias("revenue"),
         _mean("tip_amount", "tip_mean"),
@@ -204,7 +217,7 @@ def share_of_total(clean: DataFrame) -> DataFrame:
 
 def route_counts(clean: DataFrame) -> DataFrame:
     """Per directed (pickup, dropoff) zone pair: trips and the route means."""
-    return _grouped(clean).groupBy(
+    return _grouped(clean, ROUTES).groupBy(
         F.col("pulocation_id").alias("pickup_zone_id"), F.col("dolocation_id").alias("dropoff_zone_id")
     ).agg(
         F.sum("trips").alias("trip_count"),

@@ -152,8 +152,7 @@ def zone_revision_rollout(warehouse: Warehouse, revision: DataFrame, run_id: str
 
 
 def _borough_moves(before: DataFrame, after: DataFrame, groups: DataFrame) -> DataFrame:
-    starts = groups.groupBy(F.col("pulocation_id").alias("location_id")).agg(
-        F.sum("trips").alias("pickups"), F.sum("total_amount").alias("revenue"))
+    starts = M.zone_activity(groups).select("location_id", "pickups", F.col("revenue_sum").alias("revenue"))
     # One row for each zone and side.
     sides = [zones.join(starts, "location_id", "left").select("borough", F.lit(side).alias("side"), "pickups", "revenue")
              for side, zones in (("before", before), ("after", after))]
