@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset
 from tripledger.plans import layers
+from tripledger.session import COMPILED_METHOD_BYTES, compiled_conversions
 from tripledger.sources import files
 from tripledger.sources.versions import current_version
 
@@ -50,3 +51,12 @@ def test_delimited_text_with_line_breaks(spark, tmp_path):
     files.delimited_export(rows, str(tmp_path / "broken"), line_breaks=True)
     back = files.delimited_read(spark, str(tmp_path / "broken"), rows.schema, line_breaks=True)
     assert as_multiset(back.collect()) == as_multiset(rows.collect())
+
+
+def test_wide_conversions_run_as_short_methods_and_the_session_keeps_its_setting(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    with pytest.raises(ZeroDivisionError), compiled_conversions(spark):
+        assert int(spark.conf.get(name)) <= COMPILED_METHOD_BYTES
+        1 / 0
+    assert spark.conf.get(name) == before

@@ -22,7 +22,7 @@ from tripledger.operators import quality as Q
 from tripledger.operators import silver as SV
 from tripledger.operators.audit import audit_current_state
 from tripledger.operators.staging import fill_unknown, snake_case_columns
-from tripledger.session import scratch_folder
+from tripledger.session import compiled_conversions, scratch_folder
 from tripledger.sources.files import csv_scan, parquet_scan, save_frame, source_row_count, spread
 from tripledger.sources.versions import current_version, make_current, new_version
 from tripledger.sources.warehouse import Attempt, Warehouse, utc_now
@@ -143,7 +143,8 @@ def load_bronze(warehouse: Warehouse, zones: DataFrame | None, trips: DataFrame
     if trips is not None:
         frames[S.BRONZE_TRIPS.name] = SV.bronze_trips(trips)
     append = set(frames) if mode == "append" else set()
-    return warehouse.publish(frames, tag="bronze", checks=zone_key_checks, append=append)
+    with compiled_conversions(warehouse.spark):
+        return warehouse.publish(frames, tag="bronze", checks=zone_key_checks, append=append)
 
 
 def bronze_load(warehouse: Warehouse, zones_path: str, trips_path: str, run_id: str,

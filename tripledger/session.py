@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,25 @@ def build_session(app_name: str = "tripledger", master: str | None = None,
     return builder.getOrCreate()
 
 
+# The JVM never compiles longer methods, in bytes of bytecode, and interprets them instead.
+COMPILED_METHOD_BYTES = 8000
+
+
+@contextmanager
+def compiled_conversions(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, a query that converts many columns runs as several short methods, not as one that is too long.
+
+    Spark otherwise generates a single method for all columns, which the JVM interprets, several times slower.
+    """
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(int(before), COMPILED_METHOD_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def share_package(spark: SparkSession) -> None:
     """Let Python workers import this package from where the driver has it.
 
