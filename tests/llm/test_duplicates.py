@@ -98,3 +98,18 @@ def test_many_copies_just_under_the_threshold(documents):
     expected, _ = plain_groups(texts, 4, 80)
     rows = {r.doc_id: r.component_id for r in near_duplicates(documents(texts), 4).collect()}
     assert [rows[i] for i in range(len(texts))] == expected
+
+
+def test_few_links_are_joined_up_without_a_shuffle(spark, monkeypatch):
+    links = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 40), (60, 50), (70, 70)], "a long, b long")
+    expected = sorted([(i, 0) for i in range(31)] + [(i, 40) for i in (40, 50, 60)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = connected_components(links)
+        assert "hashpartitioning" not in found._jdf.queryExecution().toString()
+        assert sorted(map(tuple, found.collect())) == expected
+        monkeypatch.setattr("tripledger.llm.components.ONE_TASK_ROWS", 0)
+        assert sorted(map(tuple, connected_components(links).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
