@@ -79,3 +79,13 @@ def test_ids_of_any_size_survive_being_halved(spark):
         assert whole_ids(half).columns == pieces.columns
         assert [tuple(r) for r in whole_ids(half).collect()] == rows
     assert whole_ids(halved_ids(pieces.limit(0))).collect() == []
+
+
+def test_ids_are_halved_by_the_worker_that_makes_them(documents, vocabulary, capfd):
+    """A second Python worker for each task would hold the same ids once more."""
+    docs = documents([None, "a b c", "some words " * 900, *["x y"] * 600])
+    halved = token_pieces(docs, vocabulary, 64, halved=True)
+    halved.explain()
+    assert capfd.readouterr().out.count("MapInArrow") == 1
+    assert sorted(map(tuple, halved.collect())) == sorted(map(tuple, halved_ids(token_pieces(docs, vocabulary, 64)).collect()))
+    assert sorted(map(tuple, whole_ids(halved).collect())) == sorted(map(tuple, token_pieces(docs, vocabulary, 64).collect()))

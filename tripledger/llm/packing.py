@@ -8,7 +8,7 @@ sequences are exchanged, dealt anew over fewer partitions, and packed again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,14 +25,18 @@ END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 1024
 PIECES_PER_PARTITION = 250_000
 EXCHANGES = 3
+UPPER_HALVES = T.StructField("upper", T.BinaryType())
+# Ids are copied several times when they are halved or joined, so few pieces are taken at once.
+PIECES_AT_ONCE = 500
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, max_tokens: int = SEQUENCE_TOKENS, halved: bool = False) -> DataFrame:
     """Token ids of every document, in pieces of at most ``max_tokens``.
 
     A document is its ids and one end id; a NULL or empty text is the end id alone. Only longer
     documents are cut, so that every piece but the first is full. Returns doc_id, piece (from 0),
     start (the document's ids before the piece), length, and ids (little-endian unsigned 32-bit).
+    With ``halved`` they are stored as by :func:`halved_ids`, in the same pass and the same Python worker.
     Other columns of ``docs`` are not read.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +53,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, max_tokens: int = SEQUENCE_TO
                 end = totals[doc] - (pieces[doc] - 1 - piece) * max_tokens
                 start = np.maximum(end - max_tokens, 0)
                 places = np.append(bounds[:-1][doc] + start, bounds[-1]) * 4
-                yield pa.record_batch({
+                made = pa.record_batch({
                     "doc_id": rows.column("doc_id").take(pa.array(doc)),
                     "piece": pa.array(piece, pa.int32()),
                     "start": pa.array(start, pa.int64()),
@@ -57,10 +61,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, max_tokens: int = SEQUENCE_TO
                     "ids": pa.Array.from_buffers(pa.binary(), len(doc), [
                         None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(ids)]),
                 })
+                yield _halved(made) if halved else made
 
     schema = T.StructType([docs.schema["doc_id"], T.StructField("piece", T.IntegerType()),
                            T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
-                           T.StructField("ids", T.BinaryType())])
+                           T.StructField("ids", T.BinaryType()), *[UPPER_HALVES] * halved])
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
@@ -177,42 +182,51 @@ def pack(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, pieces_per_partit
     return current.select(*names, "sequence_id", "offset")
 
 
+def _halved(batch: pa.RecordBatch) -> pa.RecordBatch:
+    column = batch.column("ids").to_pylist()
+    halves = np.frombuffer(b"".join(column), "<u2").reshape(-1, 2)
+    places = pa.py_buffer((np.cumsum([0, *map(len, column)]) // 2).astype(np.int32))
+    half = lambda values: pa.Array.from_buffers(
+        pa.binary(), len(column), [None, places, pa.py_buffer(np.ascontiguousarray(values))])
+    upper = half(halves[:, 1]) if halves[:, 1].any() else pa.nulls(len(column), pa.binary())
+    at = batch.schema.get_field_index("ids")
+    return batch.set_column(at, "ids", half(halves[:, 0])).append_column("upper", upper)
+
+
+def _whole(batch: pa.RecordBatch) -> pa.RecordBatch:
+    column, upper = batch.column("ids").to_pylist(), batch.column("upper")
+    ends = np.cumsum([0, *map(len, column)])
+    halves = np.zeros((ends[-1] // 2, 2), "<u2")
+    halves[:, 0] = np.frombuffer(b"".join(column), "<u2")
+    if upper.null_count < len(upper):
+        filled = (u if u is not None else bytes(len(c)) for u, c in zip(upper.to_pylist(), column))
+        halves[:, 1] = np.frombuffer(b"".join(filled), "<u2")
+    ids = pa.Array.from_buffers(pa.binary(), len(column), [
+        None, pa.py_buffer((ends * 2).astype(np.int32)), pa.py_buffer(halves)])
+    batch = batch.set_column(batch.schema.get_field_index("ids"), "ids", ids)
+    return batch.select([c for c in batch.schema.names if c != "upper"])
+
+
+def _few_at_once(change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, PIECES_AT_ONCE):
+                yield change(batch.slice(at, PIECES_AT_ONCE))
+
+    return run
+
+
 def halved_ids(pieces: DataFrame) -> DataFrame:
     """Pieces whose ``ids`` hold the lower 16 bits of each id, and ``upper`` the others, or NULL if all of them are 0.
 
     Most vocabularies fit into 16 bits, which halves what is stored and shuffled.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column("ids").to_pylist()
-            halves = np.frombuffer(b"".join(column), "<u2").reshape(-1, 2)
-            places = pa.py_buffer((np.cumsum([0, *map(len, column)]) // 2).astype(np.int32))
-            half = lambda values: pa.Array.from_buffers(
-                pa.binary(), len(column), [None, places, pa.py_buffer(np.ascontiguousarray(values))])
-            upper = half(halves[:, 1]) if halves[:, 1].any() else pa.nulls(len(column), pa.binary())
-            at = batch.schema.get_field_index("ids")
-            yield batch.set_column(at, "ids", half(halves[:, 0])).append_column("upper", upper)
-
-    return pieces.mapInArrow(run, T.StructType([*pieces.schema, T.StructField("upper", T.BinaryType())]))
+    return pieces.mapInArrow(_few_at_once(_halved), T.StructType([*pieces.schema, UPPER_HALVES]))
 
 
 def whole_ids(pieces: DataFrame) -> DataFrame:
     """Undo :func:`halved_ids`. Rows keep their order and partition."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column, upper = batch.column("ids").to_pylist(), batch.column("upper")
-            ends = np.cumsum([0, *map(len, column)])
-            halves = np.zeros((ends[-1] // 2, 2), "<u2")
-            halves[:, 0] = np.frombuffer(b"".join(column), "<u2")
-            if upper.null_count < len(upper):
-                filled = (u if u is not None else bytes(len(c)) for u, c in zip(upper.to_pylist(), column))
-                halves[:, 1] = np.frombuffer(b"".join(filled), "<u2")
-            ids = pa.Array.from_buffers(pa.binary(), len(column), [
-                None, pa.py_buffer((ends * 2).astype(np.int32)), pa.py_buffer(halves)])
-            batch = batch.set_column(batch.schema.get_field_index("ids"), "ids", ids)
-            yield batch.select([c for c in batch.schema.names if c != "upper"])
-
-    return pieces.mapInArrow(run, T.StructType([f for f in pieces.schema if f.name != "upper"]))
+    return pieces.mapInArrow(_few_at_once(_whole), T.StructType([f for f in pieces.schema if f.name != "upper"]))
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -221,7 +235,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, max_tokens: int = SEQUENCE_
     Columns are those of :func:`token_pieces` with sequence_id and offset. A sequence's pieces lie in a row, in
     one partition, so that a reader gets its tokens by joining their ids. Only lengths go through the packing.
     """
-    pieces = halved_ids(token_pieces(docs, vocabulary, max_tokens))
+    pieces = token_pieces(docs, vocabulary, max_tokens, halved=True)
     pieces = written(pieces.withColumn("_piece", F.monotonically_increasing_id()), "token-pieces")
     places = pack(pieces.select("doc_id", "piece", "length", "_piece"), max_tokens).select("_piece", "sequence_id", "offset")
     placed = pieces.join(places, "_piece").drop("_piece")
